@@ -8,13 +8,18 @@ Jobs that publish or land data also write, then return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators import quality
-from leadlake.plans import auctions, cases, disputes, funnel, reports, sales, staging
+from leadlake.plans import auctions, cases, disputes, funnel, identity, reports, sales, staging
+from leadlake.schemas import raw_schema
+from leadlake.session import work_dir
+from leadlake.sources import publish
 from leadlake.sources.raw import RawTables
+from leadlake.streaming import landing, log_counts, passages, payments
 from leadlake.sources.seeds import action_rules, load_action_rules as _load_action_rules
 
 
@@ -263,3 +268,97 @@ def source_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Reference day for reports that compare deadlines with "today"; fixed so results are reproducible.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
+
+
+# ---- publishing ---------------------------------------------------------------------------------------
+
+def register_staging_view(spark: SparkSession, raw_dir: str, name: str = "stg_branches") -> DataFrame:
+    """Expose the branch staging view to SQL under ``name`` and select everything from it."""
+    publish.publish_view(stg_branches(spark, raw_dir), name)
+    return spark.sql(f"SELECT * FROM `{name}`")
+
+
+def publish_mart_table(spark: SparkSession, raw_dir: str, name: str = "recognized_sales",
+                       layer: str = "Mart") -> DataFrame:
+    """Publish the recognised sales mart as ``mart.recognized_sales`` and read it back."""
+    return publish.publish_table(recognized_sales(spark, raw_dir), name, layer=layer,
+                                 root=work_dir(spark, "warehouse"))
+
+
+# Decimal columns wider than the embedded database allows keep their scale at a narrower precision.
+WAREHOUSE_COLUMN_TYPES = {"valor": "DECIMAL(31,8)"}
+
+
+def warehouse_url(spark: SparkSession) -> str:
+    """The BI warehouse JDBC URL (``spark.leadlake.warehouse.url``); an in-process database by default."""
+    return spark.conf.get("spark.leadlake.warehouse.url", None) or f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def publish_marts_jdbc(spark: SparkSession, raw_dir: str, table: str = "RECOGNIZED_SALES") -> DataFrame:
+    """Deliver the recognised sales mart to the BI warehouse over JDBC and read it back."""
+    return publish.publish_jdbc(recognized_sales(spark, raw_dir), warehouse_url(spark), table,
+                                column_types=WAREHOUSE_COLUMN_TYPES, num_partitions=4)
+
+
+# ---- streaming ---------------------------------------------------------------------------------------
+
+def _table_glob(raw_dir: str, table: str) -> str:
+    # A one-alternative glob names exactly this table's file(s) as a stream source.
+    return f"{raw_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
+def stream_lead_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land the activity log as a stream into a raw table and return the landed rows."""
+    run = work_dir(spark, "stream_lead_log")
+    return landing.ingest_stream(spark, _table_glob(raw_dir, "tb_crm_log_clientes"), raw_schema("tb_crm_log_clientes"),
+                                 f"{run}/raw", f"{run}/checkpoint")
+
+
+def stream_first_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = work_dir(spark, "stream_first_payments")
+    return payments.stream_first_payments(spark, _table_glob(raw_dir, "tb_transacoes"), raw_schema("tb_transacoes"),
+                                          f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_log_action_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = work_dir(spark, "stream_log_action_counts")
+    return log_counts.stream_log_action_counts(
+        spark, _table_glob(raw_dir, "tb_crm_log_clientes"), raw_schema("tb_crm_log_clientes"), action_rules(spark),
+        f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_lead_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = work_dir(spark, "stream_lead_passages")
+    return passages.stream_lead_passages(
+        spark, _table_glob(raw_dir, "tb_crm_log_clientes"), raw_schema("tb_crm_log_clientes"), action_rules(spark),
+        f"{run}/out", f"{run}/checkpoint")
+
+
+# ---- identity ----------------------------------------------------------------------------------------
+
+def lead_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return identity.lead_identity_clusters(RawTables(spark, raw_dir).tb_crm_clientes)
+
+
+# ---- jobs over extra raw tables (customers, case events, price tables, payloads) ---------------------
+
+def attributed_sales_with(spark: SparkSession, raw_dir: str, tb_clientes: DataFrame) -> DataFrame:
+    """Sales credited to auctioned leads, given the raw customer table."""
+    raw = RawTables(spark, raw_dir)
+    classified = staging.stg_lead_log(raw.tb_crm_log_clientes, action_rules(spark))
+    return sales.attributed_sales(
+        _auction_outcomes(raw), staging.lead_dimension(staging.stg_leads(raw.tb_crm_clientes)),
+        funnel.leads_with_passages(classified), sales.stg_customers(tb_clientes, raw.tb_crm_clientes),
+        _recognized_sales(raw))
+
+
+def attribution_rate_by_branch_with(spark: SparkSession, raw_dir: str, tb_clientes: DataFrame) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return reports.attribution_rate_by_branch(_recognized_sales(raw), attributed_sales_with(spark, raw_dir, tb_clientes))
+
+
+def overdue_cases_with(spark: SparkSession, raw_dir: str, tb_processos_eventos: DataFrame,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open cases whose latest progress event has a deadline before ``as_of``, given the raw events."""
+    raw = RawTables(spark, raw_dir)
+    return cases.overdue_cases(_stg_cases(raw), cases.stg_case_events(tb_processos_eventos), as_of)

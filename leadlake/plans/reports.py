@@ -116,3 +116,13 @@ def approx_offer_quantiles(bids: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.percentile_approx("v", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("month", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
+
+
+def attribution_rate_by_branch(sales: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Per selling branch and month: sales, sales credited to auctioned leads, and their share."""
+    credited = attributed.select(F.col("id_processo").alias("_credited"))
+    s = sales.join(credited, F.col("id_processo") == F.col("_credited"), "left")
+    out = s.groupBy("id_sede", month_start(F.col("data_compra")).alias("month")).agg(
+        F.count(F.lit(1)).alias("sales"), F.count("_credited").alias("attributed_sales"),
+        F.sum(F.when(F.col("_credited").isNotNull(), F.col("valor"))).cast("decimal(38,8)").alias("attributed_valor"))
+    return out.withColumn("attribution_rate", F.col("attributed_sales").cast("double") / F.col("sales"))

@@ -209,3 +209,88 @@ def stg_lead_log(tb_crm_log_clientes: DataFrame, rules: list[tuple[int, str, str
     log = distinct_rows(tb_crm_log_clientes).select(
         "id", "id_usuario", F.col("id_cliente").alias("id_crm_cliente"), "data", "acao")
     return classify_by_patterns(log, "acao", rules, first_match=first_match)
+
+
+# ---- views over API payloads and small lookups -------------------------------------------------------
+
+VEHICLE_PATHS = {
+    "placa": ["placa"],
+    "marca": ["informacoes_veiculo", "marca"],
+    "modelo": ["informacoes_veiculo", "modelo"],
+    "valor": ["fipe", 0, "valor"],
+    "anomodelo": ["informacoes_veiculo", "ano_modelo"],
+    "uf": ["informacoes_veiculo", "uf"],
+    # The source labels are kept as the warehouse has them: chassi holds the segment and renavam the
+    # municipality.
+    "chassi": ["informacoes_veiculo", "segmento"],
+    "renavam": ["informacoes_veiculo", "municipio"],
+    "sub_segmento": ["informacoes_veiculo", "sub_segmento"],
+}
+
+
+def stg_vehicles(tb_response_api_fipe: DataFrame) -> DataFrame:
+    """Vehicle-valuation responses flattened into nine fields; payloads without a plate are dropped.
+
+    The JSON is parsed once per row; malformed payloads give NULL fields (and so are dropped).
+    """
+    from leadlake.functions.json import extract_paths
+
+    f = extract_paths(F.col("retorno"), VEHICLE_PATHS)
+    out = tb_response_api_fipe.select(*[
+        (f[k].try_cast("decimal(28,8)") if k == "valor" else f[k]).alias(k) for k in VEHICLE_PATHS])
+    return out.where(F.col("placa").isNotNull())
+
+
+def stg_receipts(niboreceipts: DataFrame) -> DataFrame:
+    """Finance receipts: typed date and amount, category object replaced by its name."""
+    from leadlake.functions.json import extract_paths
+
+    name = extract_paths(F.col("category"), {"name": ["name"]})["name"]
+    return niboreceipts.select(
+        "entryId", F.col("date").try_cast("date").alias("date"),
+        F.round(F.col("value").cast("decimal(28,8)"), 2).cast("decimal(19,2)").alias("value"),
+        name.alias("namecategory"), "reference", "identifier", "scheduleId", "description")
+
+
+def stg_authorities(tb_orgaos: DataFrame) -> DataFrame:
+    """Traffic authorities with upper-cased description and abbreviation."""
+    return tb_orgaos.select("id", F.upper("descricao").alias("descricao"), F.upper("abreviacao").alias("abreviacao"),
+                            "id_estado", "id_tipo", "status")
+
+
+def stg_origins(origem: DataFrame) -> DataFrame:
+    """Lead origins with upper-cased description and typed registration time."""
+    return origem.select("id", F.upper("descricao").alias("descricao"),
+                         F.col("data_cadastro").cast("timestamp_ntz").alias("data_cadastro"), "status")
+
+
+CONVERSION_PATHS = {
+    "tag_rdstation": ["leads", 0, "tags"],
+    "utm_source": ["leads", 0, "last_conversion", "source"],
+    "identificador": ["leads", 0, "last_conversion", "content", "identificador"],
+    "event_identifier": ["leads", 0, "last_conversion", "content", "event_identifier"],
+    "traffic_source": ["leads", 0, "last_conversion", "content", "traffic_source"],
+    "utm_camping": ["leads", 0, "last_conversion", "content", "__cdp__original_event", "payload",
+                    "conversion_identifier"],
+    "traffic_campaign": ["leads", 0, "last_conversion", "content", "__cdp__original_event", "payload",
+                         "traffic_campaign"],
+}
+
+
+def stg_conversions(tb_qualificacao_rds: DataFrame) -> DataFrame:
+    """Marketing-automation webhooks: the body kept, plus seven campaign fields of its first lead."""
+    from leadlake.functions.json import extract_paths
+
+    f = extract_paths(F.col("body"), CONVERSION_PATHS)
+    return tb_qualificacao_rds.select(
+        "id", "id_rds", "id_origem", "id_regra", "tag_bolsa", "sede_alvo", "valor_lance_inicial",
+        F.col("data_criacao").cast("timestamp_ntz").alias("data_criacao"), "body",
+        *[f[k].alias(k) for k in CONVERSION_PATHS], "observacoes", "acao_final_formulario")
+
+
+def stg_lead_services(tb_crm_servicos_clientes: DataFrame) -> DataFrame:
+    """Services quoted to CRM leads: the total renamed and the registration time typed."""
+    s = tb_crm_servicos_clientes
+    return s.select("id", "id_crm_cliente", "id_servico", "id_usuario", "qtd", "valor",
+                    F.col("somatorio").alias("valor_total"), "status",
+                    F.col("datacadastro").cast("timestamp_ntz").alias("data_cadastro"))
