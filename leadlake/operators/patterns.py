@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MATCH_FIELDS = ("rule_id", "rule_label")
 
+def _rule_conditions(text: Column, rules: list[tuple[int, str, str]]) -> list[tuple[int, str, Column]]:
+    lowered = F.lower(text)
+    return [(int(rid), label, F.coalesce(lowered.like(pattern), F.lit(False))) for rid, pattern, label in sorted(rules)]
 
-def rule_matches(text: Column, rules: list[tuple[int, str, str]]) -> Column:
-    """Array of (rule_id, rule_label) structs for every rule whose pattern matches the lower-cased text.
 
-    Each rule is one native LIKE test, so the whole classification stays inside whole-stage codegen
-    with no join. Rules are in ascending id order, so the first element is the lowest-numbered match.
-    """
-    lowered = F.lower(text)
-    candidates = [
-        F.when(lowered.like(pattern), F.struct(F.lit(rid).cast("int").alias("rule_id"), F.lit(label).alias("rule_label")))
-        for rid, pattern, label in sorted(rules)
-    ]
-    if not candidates:
-        return F.array().cast("array<struct<rule_id:int,rule_label:string>>")
-    return F.filter(F.array(*candidates), lambda m: m.isNotNull())
+def _match(rid: int, label: str) -> Column:
+    return F.struct(F.lit(rid).cast("int").alias("rule_id"), F.lit(label).alias("rule_label"))
 
 
 def classify_by_patterns(df: DataFrame, text_col: str, rules: list[tuple[int, str, str]],
@@ -33,16 +24,25 @@ def classify_by_patterns(df: DataFrame, text_col: str, rules: list[tuple[int, st
     Every matching rule gives one output row (a row matching two rules appears twice). With
     ``first_match`` only the lowest-numbered rule is kept, so rows are never duplicated. A row matching
     nothing, or with NULL text, gives one row with the default id and label.
+
+    Each rule is one native test evaluated once per row in a projection; the rows are then expanded with
+    a plain ``posexplode`` and filtered, so the whole classification stays in whole-stage codegen with
+    no join against the rule table.
     """
-    matches = rule_matches(F.col(text_col), rules)
-    if first_match:
-        first = F.get(matches, 0)
-        return df.withColumns({
-            id_col: F.coalesce(first.getField("rule_id"), F.lit(default_id)),
-            label_col: F.coalesce(first.getField("rule_label"), F.lit(default_label)),
-        })
-    exploded = df.select("*", F.explode_outer(matches).alias("_match"))
-    return exploded.withColumns({
-        id_col: F.coalesce(F.col("_match.rule_id"), F.lit(default_id)),
+    conds = _rule_conditions(F.col(text_col), rules)
+    names = [f"_r{i}" for i in range(len(conds))]
+    flagged = df.select("*", *[c.alias(n) for (_, _, c), n in zip(conds, names)])
+    if first_match or not conds:
+        chosen_id, chosen_label = F.lit(default_id), F.lit(default_label)
+        for (rid, label, _), n in reversed(list(zip(conds, names))):
+            chosen_id = F.when(F.col(n), F.lit(rid)).otherwise(chosen_id)
+            chosen_label = F.when(F.col(n), F.lit(label)).otherwise(chosen_label)
+        return flagged.withColumns({id_col: chosen_id.cast("int"), label_col: chosen_label}).drop(*names)
+    n_matches = sum((F.col(n).cast("int") for n in names), F.lit(0))
+    slots = F.array(*[F.when(F.col(n), _match(rid, label)) for (rid, label, _), n in zip(conds, names)])
+    exploded = flagged.select("*", n_matches.alias("_n"), F.posexplode(slots).alias("_pos", "_match"))
+    kept = exploded.where(F.col("_match").isNotNull() | ((F.col("_n") == 0) & (F.col("_pos") == 0)))
+    return kept.withColumns({
+        id_col: F.coalesce(F.col("_match.rule_id"), F.lit(default_id)).cast("int"),
         label_col: F.coalesce(F.col("_match.rule_label"), F.lit(default_label)),
-    }).drop("_match")
+    }).drop(*names, "_n", "_pos", "_match")

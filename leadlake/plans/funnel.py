@@ -87,7 +87,8 @@ def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS)
     entries = funnel_entries(classified, rules).select(
         "id_crm_cliente", F.col("e_data").alias("t"), F.lit(0).alias("kind"), F.col("e_id").alias("eid"),
         F.col("e_rule").alias("rule"), F.col("acao_entrada").alias("label"))
-    exits = funnel_exits(classified, rules).select(
+    # An exit without a lead closes nothing (entries without a lead still get their own numbering).
+    exits = funnel_exits(classified, rules).where(F.col("x_lead").isNotNull()).select(
         F.col("x_lead").alias("id_crm_cliente"), F.col("x_data").alias("t"), F.lit(1).alias("kind"),
         F.col("x_id").alias("eid"), F.col("x_rule").alias("rule"), F.col("x_label").alias("label"))
     stream = entries.unionByName(exits)

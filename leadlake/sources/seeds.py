@@ -32,11 +32,22 @@ def load_action_rules(spark: SparkSession, path: str = ACTION_RULES_PATH) -> Dat
     return read_seed(spark, path, ACTION_RULES_SCHEMA)
 
 
+_RULES_CACHE: dict[tuple[str, float], list[tuple[int, str, str]]] = {}
+
+
 def action_rules(spark: SparkSession, path: str = ACTION_RULES_PATH) -> list[tuple[int, str, str]]:
     """The rules as a short list, ordered by id, for building classification expressions.
 
-    The seed is bounded (checked against MAX_SEED_ROWS), so bringing it to the driver is safe.
+    The seed is bounded (checked against MAX_SEED_ROWS), so bringing it to the driver is safe. A local
+    seed file is read once per version of the file.
     """
+    key = (path, os.path.getmtime(path) if os.path.exists(path) else 0.0)
+    if key not in _RULES_CACHE:
+        _RULES_CACHE[key] = _collect_rules(spark, path)
+    return list(_RULES_CACHE[key])
+
+
+def _collect_rules(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     rows = load_action_rules(spark, path).orderBy("id_acao").limit(MAX_SEED_ROWS + 1).collect()
     if len(rows) > MAX_SEED_ROWS:
         raise ValueError(f"rule seed {path} has more than {MAX_SEED_ROWS} rows")
