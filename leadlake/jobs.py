@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators import quality
-from leadlake.plans import auctions, cases, disputes, funnel, identity, reports, sales, staging
+from leadlake.plans import auctions, cases, disputes, funnel, identity, propensity, refresh, reports, sales, staging
 from leadlake.schemas import raw_schema
 from leadlake.session import work_dir
 from leadlake.sources import publish
@@ -362,3 +362,21 @@ def overdue_cases_with(spark: SparkSession, raw_dir: str, tb_processos_eventos:
     """Open cases whose latest progress event has a deadline before ``as_of``, given the raw events."""
     raw = RawTables(spark, raw_dir)
     return cases.overdue_cases(_stg_cases(raw), cases.stg_case_events(tb_processos_eventos), as_of)
+
+
+# ---- models ------------------------------------------------------------------------------------------
+
+def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open first-exit passages scored by a model trained on closed passages."""
+    raw = RawTables(spark, raw_dir)
+    classified = staging.stg_lead_log(raw.tb_crm_log_clientes, action_rules(spark))
+    return propensity.lead_win_propensity(funnel.lead_passages_first_exit(classified), classified,
+                                          raw.tb_crm_clientes, raw.tb_bol_lances_grupo)
+
+
+# ---- refresh -----------------------------------------------------------------------------------------
+
+def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Scheduled full refresh into a fresh warehouse folder; one row per published mart."""
+    return refresh.refresh_warehouse(spark, raw_dir, action_rules(spark), work_dir(spark, "warehouse"),
+                                     as_of=DEFAULT_AS_OF)
