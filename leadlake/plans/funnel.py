@@ -43,11 +43,13 @@ def funnel_exits(classified: DataFrame, rules: Business = BUSINESS) -> DataFrame
     )
 
 
-def _passage_key(lead: Column, ordinal: Column) -> Column:
-    return F.concat(lead.cast("string"), ordinal.cast("string"))
+def _passage_key(lead: Column, ordinal: Column, sep: str = "") -> Column:
+    """The text key: lead id and ordinal, joined by ``sep``. With no separator keys can collide
+    (lead 1 ordinal 11 and lead 11 ordinal 1 both give '111'), so upserts key on the two columns."""
+    return F.concat(lead.cast("string"), F.lit(sep), ordinal.cast("string"))
 
 
-def lead_passages(classified: DataFrame, rules: Business = BUSINESS) -> DataFrame:
+def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str = "") -> DataFrame:
     """Every entry paired with every strictly later exit of its lead (or with none).
 
     Pairs are ordered by entry (time, id, rule) then exit (time, id, rule). ``data_saida`` is the least
@@ -74,10 +76,10 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS) -> DataFram
         ordinal.alias("ordem_passagem"),
         F.coalesce(F.min("x_label").over(upto_here), F.lit(OPEN_STATUS)).alias("status"),
     )
-    return out.withColumn("chave_unica", _passage_key(F.col("id_crm_cliente"), F.col("ordem_passagem")))
+    return out.withColumn("chave_unica", _passage_key(F.col("id_crm_cliente"), F.col("ordem_passagem"), sep))
 
 
-def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS) -> DataFrame:
+def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS, sep: str = "") -> DataFrame:
     """One passage per entry, closed by the lead's first exit strictly after it (no pairwise fan-out).
 
     Entries and exits of a lead are merged into one stream sorted newest first; at equal times entries
@@ -116,7 +118,7 @@ def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS)
         "ordem_passagem",
         F.coalesce(F.col("_exit.label"), F.lit(OPEN_STATUS)).alias("status"),
     )
-    return out.withColumn("chave_unica", _passage_key(F.col("id_crm_cliente"), F.col("ordem_passagem")))
+    return out.withColumn("chave_unica", _passage_key(F.col("id_crm_cliente"), F.col("ordem_passagem"), sep))
 
 
 def leads_with_passages(classified: DataFrame, rules: Business = BUSINESS) -> DataFrame:
