@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators import quality
+from leadlake.operators.patterns import classify_by_patterns
 from leadlake.plans import auctions, cases, disputes, funnel, identity, propensity, refresh, reports, sales, staging
 from leadlake.schemas import raw_schema
 from leadlake.session import work_dir
@@ -136,12 +137,16 @@ def paid_volume_by_platform(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- funnel ------------------------------------------------------------------------------------------
 
+def _funnel_actions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return funnel.funnel_actions(RawTables(spark, raw_dir).tb_crm_log_clientes, action_rules(spark))
+
+
 def lead_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return funnel.lead_passages(stg_lead_log(spark, raw_dir))
+    return funnel.lead_passages(_funnel_actions(spark, raw_dir))
 
 
 def lead_passages_first_exit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return funnel.lead_passages_first_exit(stg_lead_log(spark, raw_dir))
+    return funnel.lead_passages_first_exit(_funnel_actions(spark, raw_dir))
 
 
 def funnel_outcomes_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -153,7 +158,10 @@ def passage_duration_by_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def log_actions_by_user_day(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.log_actions_by_user_day(stg_lead_log_first_match(spark, raw_dir))
+    log = RawTables(spark, raw_dir).tb_crm_log_clientes.select(
+        "id", "id_usuario", F.col("id_cliente").alias("id_crm_cliente"), "data", "acao")
+    classified = classify_by_patterns(log, "acao", action_rules(spark), first_match=True).drop("acao", "descricao_acao")
+    return reports.log_actions_by_user_day(classified)
 
 
 def top_log_authors(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -345,10 +353,10 @@ def lead_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 def attributed_sales_with(spark: SparkSession, raw_dir: str, tb_clientes: DataFrame) -> DataFrame:
     """Sales credited to auctioned leads, given the raw customer table."""
     raw = RawTables(spark, raw_dir)
-    classified = staging.stg_lead_log(raw.tb_crm_log_clientes, action_rules(spark))
+    actions = funnel.funnel_actions(raw.tb_crm_log_clientes, action_rules(spark))
     return sales.attributed_sales(
         _auction_outcomes(raw), staging.lead_dimension(staging.stg_leads(raw.tb_crm_clientes)),
-        funnel.leads_with_passages(classified), sales.stg_customers(tb_clientes, raw.tb_crm_clientes),
+        funnel.leads_with_passages(actions), sales.stg_customers(tb_clientes, raw.tb_crm_clientes),
         _recognized_sales(raw))
 
 
@@ -369,9 +377,10 @@ def overdue_cases_with(spark: SparkSession, raw_dir: str, tb_processos_eventos:
 def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Open first-exit passages scored by a model trained on closed passages."""
     raw = RawTables(spark, raw_dir)
-    classified = staging.stg_lead_log(raw.tb_crm_log_clientes, action_rules(spark))
-    return propensity.lead_win_propensity(funnel.lead_passages_first_exit(classified), classified,
-                                          raw.tb_crm_clientes, raw.tb_bol_lances_grupo)
+    rules = action_rules(spark)
+    classified = staging.classified_actions(raw.tb_crm_log_clientes, rules)
+    passages = funnel.lead_passages_first_exit(funnel.funnel_actions(raw.tb_crm_log_clientes, rules))
+    return propensity.lead_win_propensity(passages, classified, raw.tb_crm_clientes, raw.tb_bol_lances_grupo)
 
 
 # ---- refresh -----------------------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.constants import BUSINESS, Business
+from leadlake.operators.patterns import classify_by_patterns
 
 PASSAGE_COLUMNS = ["id_crm_cliente", "acao_entrada", "data_entrada", "data_saida", "ordem_passagem", "status",
                    "chave_unica"]
@@ -24,6 +25,23 @@ def _exit_label(rule: Column, rules: Business) -> Column:
     return label
 
 
+def funnel_actions(log: DataFrame, action_rules: list[tuple[int, str, str]], rules: Business = BUSINESS) -> DataFrame:
+    """The dated entry and exit actions of the raw log, clustered by lead, ready for the passage plans.
+
+    Only the funnel's rules are tested and only small (lead, log id, time, rule, label) tuples are kept,
+    so the free text never reaches a shuffle. Repeated rows give identical tuples and are dropped after
+    one repartition by lead, which also serves the self-join and the per-lead window downstream: the
+    whole passage plan shuffles once.
+    """
+    wanted = set(rules.entry_actions) | {rid for rid, _ in rules.exit_labels}
+    funnel_rules = [r for r in action_rules if r[0] in wanted]
+    dated = log.where(F.col("data").isNotNull()).select("id", "id_cliente", "data", "acao")
+    classified = classify_by_patterns(dated, "acao", funnel_rules)
+    tuples = classified.where(F.col("id_acao").isin(*wanted)).select(
+        F.col("id_cliente").alias("id_crm_cliente"), "id", "data", "id_acao", "descricao_acao")
+    return tuples.repartition("id_crm_cliente").dropDuplicates()
+
+
 def funnel_entries(classified: DataFrame, rules: Business = BUSINESS) -> DataFrame:
     """Dated entry actions: (lead, time, log id, rule, entry label)."""
     return classified.where(F.col("id_acao").isin(*rules.entry_actions) & F.col("data").isNotNull()).select(
@@ -82,18 +100,19 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
 def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS, sep: str = "") -> DataFrame:
     """One passage per entry, closed by the lead's first exit strictly after it (no pairwise fan-out).
 
-    Entries and exits of a lead are merged into one stream sorted newest first; at equal times entries
-    come first so that an exit at exactly the entry's time does not close it. The last exit seen before
-    an entry is then its first later exit (lowest id and rule on ties).
+    Entries and exits of a lead form one stream sorted newest first; at equal times entries come first
+    so that an exit at exactly the entry's time does not close it. The last exit seen before an entry is
+    then its first later exit (lowest id and rule on ties). Both come from the same frame, so the
+    window reuses its partitioning by lead.
     """
-    entries = funnel_entries(classified, rules).select(
-        "id_crm_cliente", F.col("e_data").alias("t"), F.lit(0).alias("kind"), F.col("e_id").alias("eid"),
-        F.col("e_rule").alias("rule"), F.col("acao_entrada").alias("label"))
+    exit_ids = [rid for rid, _ in rules.exit_labels]
+    actions = classified.where(F.col("data").isNotNull() & F.col("id_acao").isin(*rules.entry_actions, *exit_ids))
+    is_entry_rule = F.col("id_acao").isin(*rules.entry_actions)
     # An exit without a lead closes nothing (entries without a lead still get their own numbering).
-    exits = funnel_exits(classified, rules).where(F.col("x_lead").isNotNull()).select(
-        F.col("x_lead").alias("id_crm_cliente"), F.col("x_data").alias("t"), F.lit(1).alias("kind"),
-        F.col("x_id").alias("eid"), F.col("x_rule").alias("rule"), F.col("x_label").alias("label"))
-    stream = entries.unionByName(exits)
+    stream = actions.where(is_entry_rule | F.col("id_crm_cliente").isNotNull()).select(
+        "id_crm_cliente", F.col("data").alias("t"), F.when(is_entry_rule, 0).otherwise(1).alias("kind"),
+        F.col("id").alias("eid"), F.col("id_acao").alias("rule"),
+        F.when(is_entry_rule, F.col("descricao_acao")).otherwise(_exit_label(F.col("id_acao"), rules)).alias("label"))
     newest_first = Window.partitionBy("id_crm_cliente").orderBy(
         F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc())
     before = newest_first.rowsBetween(Window.unboundedPreceding, -1)

@@ -76,8 +76,13 @@ def paid_volume_by_platform(transactions: DataFrame, rules: Business = BUSINESS)
 
 
 def log_actions_by_user_day(classified_first: DataFrame) -> DataFrame:
-    """Classified CRM actions and distinct leads per author, day and action."""
-    return classified_first.groupBy("id_usuario", F.to_date("data").alias("day"), "id_acao").agg(
+    """Classified CRM actions and distinct leads per author, day and action.
+
+    The rows are partitioned once by the report's key, so removing repeated rows and the distinct-lead
+    count reuse that partitioning instead of shuffling again.
+    """
+    keyed = classified_first.withColumn("day", F.to_date("data")).repartition("id_usuario", "day", "id_acao")
+    return keyed.dropDuplicates().groupBy("id_usuario", "day", "id_acao").agg(
         F.count(F.lit(1)).alias("actions"), F.count_distinct("id_crm_cliente").alias("leads"))
 
 

@@ -199,6 +199,19 @@ def stg_payments(tb_processos_tipopgto: DataFrame, bundles: DataFrame, rules: Bu
     )
 
 
+def classified_actions(tb_crm_log_clientes: DataFrame, rules: list[tuple[int, str, str]],
+                       first_match: bool = False) -> DataFrame:
+    """The classified log without its free text: (id, id_usuario, id_crm_cliente, data, id_acao, descricao_acao).
+
+    Rows are classified where they are read and repeated rows are dropped afterwards on these small
+    tuples (copies classify alike), so the text never reaches a shuffle. For reports and features that
+    do not need ``acao``.
+    """
+    log = tb_crm_log_clientes.select("id", "id_usuario", F.col("id_cliente").alias("id_crm_cliente"), "data", "acao")
+    classified = classify_by_patterns(log, "acao", rules, first_match=first_match)
+    return classified.drop("acao").dropDuplicates()
+
+
 def stg_lead_log(tb_crm_log_clientes: DataFrame, rules: list[tuple[int, str, str]],
                  first_match: bool = False) -> DataFrame:
     """Lead activity log classified against the action rules.
