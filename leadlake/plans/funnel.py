@@ -26,12 +26,11 @@ def _exit_label(rule: Column, rules: Business) -> Column:
 
 
 def funnel_actions(log: DataFrame, action_rules: list[tuple[int, str, str]], rules: Business = BUSINESS) -> DataFrame:
-    """The dated entry and exit actions of the raw log, clustered by lead, ready for the passage plans.
+    """The dated entry and exit actions of the raw log, ready for the passage plans.
 
     Only the funnel's rules are tested and only small (lead, log id, time, rule, label) tuples are kept,
-    so the free text never reaches a shuffle. Repeated rows give identical tuples and are dropped after
-    one repartition by lead, which also serves the self-join and the per-lead window downstream: the
-    whole passage plan shuffles once.
+    so the free text never reaches a shuffle. Repeated rows give identical tuples and are dropped with a
+    map-side partial aggregation first, so even a row copied many times is reduced before it moves.
     """
     wanted = set(rules.entry_actions) | {rid for rid, _ in rules.exit_labels}
     funnel_rules = [r for r in action_rules if r[0] in wanted]
@@ -39,7 +38,7 @@ def funnel_actions(log: DataFrame, action_rules: list[tuple[int, str, str]], rul
     classified = classify_by_patterns(dated, "acao", funnel_rules)
     tuples = classified.where(F.col("id_acao").isin(*wanted)).select(
         F.col("id_cliente").alias("id_crm_cliente"), "id", "data", "id_acao", "descricao_acao")
-    return tuples.repartition("id_crm_cliente").dropDuplicates()
+    return tuples.dropDuplicates()
 
 
 def funnel_entries(classified: DataFrame, rules: Business = BUSINESS) -> DataFrame:
@@ -67,6 +66,27 @@ def _passage_key(lead: Column, ordinal: Column, sep: str = "") -> Column:
     return F.concat(lead.cast("string"), F.lit(sep), ordinal.cast("string"))
 
 
+def _action_stream(classified: DataFrame, rules: Business) -> DataFrame:
+    """Entries (kind 0) and exits (kind 1) of each lead as one stream with its label.
+
+    An exit without a lead closes nothing; entries without a lead still get their own numbering.
+    """
+    exit_ids = [rid for rid, _ in rules.exit_labels]
+    actions = classified.where(F.col("data").isNotNull() & F.col("id_acao").isin(*rules.entry_actions, *exit_ids))
+    is_entry_rule = F.col("id_acao").isin(*rules.entry_actions)
+    return actions.where(is_entry_rule | F.col("id_crm_cliente").isNotNull()).select(
+        "id_crm_cliente", F.col("data").alias("t"), F.when(is_entry_rule, 0).otherwise(1).alias("kind"),
+        F.col("id").alias("eid"), F.col("id_acao").alias("rule"),
+        F.when(is_entry_rule, F.col("descricao_acao")).otherwise(_exit_label(F.col("id_acao"), rules)).alias("label"))
+
+
+def _newest_first() -> Window:
+    # Newest first; at equal times entries come before exits, so an exit at exactly an entry's time is
+    # not "after" it. Among entries this is the reverse of their (time, id, rule) order.
+    return Window.partitionBy("id_crm_cliente").orderBy(
+        F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc())
+
+
 def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str = "") -> DataFrame:
     """Every entry paired with every strictly later exit of its lead (or with none).
 
@@ -74,25 +94,57 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
     exit time over this pair and all later pairs, else the next pair's entry time; ``status`` is the
     alphabetically least exit label over this pair and later pairs, else 'Aberto'.
 
-    "From this row to the end" is computed as a running aggregate over the reversed order, so each
-    lead is sorted once and scanned once (a frame ending at the partition's end would be quadratic).
+    The pairwise output is quadratic per lead by definition, so no window runs over it. Windows run over
+    the linear entry/exit stream of each lead and annotate every entry and exit; each pair's values are
+    then plain expressions of its two sides:
+
+    * the later pairs' exits are the entry's own exits after this one plus every exit strictly after
+      the next entry's time, so ``data_saida = least(exit time, first exit after the next entry)`` and
+      ``status = least(least label from this exit on, least label after the next entry)``;
+    * the ordinal is the pairs of earlier entries plus this exit's rank among the entry's exits.
     """
-    entries = funnel_entries(classified, rules)
-    exits = funnel_exits(classified, rules)
+    stream = _action_stream(classified, rules)
+    w = _newest_first()
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
+    exit_count = is_exit.cast("int")
+    first = stream.select(
+        "*",
+        F.coalesce(F.sum(exit_count).over(before), F.lit(0)).alias("n_after"),
+        F.last(F.when(is_exit, F.col("t")), ignorenulls=True).over(before).alias("first_after"),
+        F.min(F.when(is_exit, F.col("label"))).over(before).alias("label_after"),
+        F.min(F.when(is_exit, F.col("label"))).over(upto_here).alias("suf_label"),
+        F.sum(exit_count).over(whole).alias("n_exits"),
+        F.sum(exit_count).over(upto_here).alias("exits_from_end"),
+    )
+    pairs_of = F.when(is_entry, F.greatest(F.lit(1), F.col("n_after")))
+    annotated = first.select(
+        "*",
+        F.last(F.when(is_entry, F.struct(F.col("t").alias("t"), F.col("first_after").alias("first_after"),
+                                         F.col("label_after").alias("label_after"))),
+               ignorenulls=True).over(before).alias("next_entry"),
+        (F.sum(pairs_of).over(whole) - F.sum(pairs_of).over(upto_here)).alias("pairs_before"),
+    )
+    entries = annotated.where(is_entry).select(
+        "id_crm_cliente", F.col("t").alias("e_data"), F.col("label").alias("acao_entrada"), "pairs_before",
+        (F.col("n_exits") - F.col("n_after")).alias("exits_upto"), "next_entry")
+    exits = annotated.where(is_exit).select(
+        F.col("id_crm_cliente").alias("x_lead"), F.col("t").alias("x_data"), "suf_label",
+        (F.col("n_exits") - F.col("exits_from_end") + 1).alias("exit_index"))
     pairs = entries.join(
         exits, (F.col("id_crm_cliente") == F.col("x_lead")) & (F.col("x_data") > F.col("e_data")), "left")
-    backwards = Window.partitionBy("id_crm_cliente").orderBy(
-        F.col("e_data").desc(), F.col("e_id").desc(), F.col("e_rule").desc(),
-        F.col("x_data").desc_nulls_last(), F.col("x_id").desc_nulls_last(), F.col("x_rule").desc_nulls_last())
-    upto_here = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinal = (F.count(F.lit(1)).over(whole) - F.row_number().over(backwards) + 1).cast("int")
+    has_exit = F.col("x_lead").isNotNull()
+    ordinal = F.col("pairs_before") + F.when(has_exit, F.col("exit_index") - F.col("exits_upto")).otherwise(F.lit(1))
     out = pairs.select(
         "id_crm_cliente", "acao_entrada",
         F.col("e_data").alias("data_entrada"),
-        F.coalesce(F.min("x_data").over(upto_here), F.lag("e_data", 1).over(backwards)).alias("data_saida"),
-        ordinal.alias("ordem_passagem"),
-        F.coalesce(F.min("x_label").over(upto_here), F.lit(OPEN_STATUS)).alias("status"),
+        F.when(has_exit, F.least(F.col("x_data"), F.col("next_entry.first_after")))
+        .otherwise(F.col("next_entry.t")).alias("data_saida"),
+        ordinal.cast("int").alias("ordem_passagem"),
+        F.when(has_exit, F.least(F.col("suf_label"), F.col("next_entry.label_after")))
+        .otherwise(F.lit(OPEN_STATUS)).alias("status"),
     )
     return out.withColumn("chave_unica", _passage_key(F.col("id_crm_cliente"), F.col("ordem_passagem"), sep))
 
@@ -100,24 +152,14 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
 def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS, sep: str = "") -> DataFrame:
     """One passage per entry, closed by the lead's first exit strictly after it (no pairwise fan-out).
 
-    Entries and exits of a lead form one stream sorted newest first; at equal times entries come first
-    so that an exit at exactly the entry's time does not close it. The last exit seen before an entry is
-    then its first later exit (lowest id and rule on ties). Both come from the same frame, so the
-    window reuses its partitioning by lead.
+    In the newest-first stream of a lead's entries and exits, the last exit seen before an entry is its
+    first later exit (lowest id and rule on ties), and the last entry seen is the next entry.
     """
-    exit_ids = [rid for rid, _ in rules.exit_labels]
-    actions = classified.where(F.col("data").isNotNull() & F.col("id_acao").isin(*rules.entry_actions, *exit_ids))
-    is_entry_rule = F.col("id_acao").isin(*rules.entry_actions)
-    # An exit without a lead closes nothing (entries without a lead still get their own numbering).
-    stream = actions.where(is_entry_rule | F.col("id_crm_cliente").isNotNull()).select(
-        "id_crm_cliente", F.col("data").alias("t"), F.when(is_entry_rule, 0).otherwise(1).alias("kind"),
-        F.col("id").alias("eid"), F.col("id_acao").alias("rule"),
-        F.when(is_entry_rule, F.col("descricao_acao")).otherwise(_exit_label(F.col("id_acao"), rules)).alias("label"))
-    newest_first = Window.partitionBy("id_crm_cliente").orderBy(
-        F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc())
-    before = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    upto_here = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stream = _action_stream(classified, rules)
+    w = _newest_first()
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_entry = F.col("kind") == 0
     exit_seen = F.last(F.when(~is_entry, F.struct(F.col("t").alias("t"), F.col("label").alias("label"))),
                        ignorenulls=True).over(before)

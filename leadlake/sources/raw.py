@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlake.schemas import RAW_DDL
+
 
 def raw_path(raw_dir: str, table: str) -> str:
     return f"{raw_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_source(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """Scan a named raw table. Column pruning and filters reach the Parquet reader."""
-    return spark.read.parquet(raw_path(raw_dir, table))
+    """Scan a named raw table under its declared schema (no footer reads to infer one).
+
+    Column pruning and filters reach the Parquet reader. Tables without a declared schema are inferred.
+    """
+    path = raw_path(raw_dir, table)
+    if table in RAW_DDL:
+        return spark.read.schema(RAW_DDL[table]).parquet(path)
+    return spark.read.parquet(path)
 
 
 class RawTables:
