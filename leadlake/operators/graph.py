@@ -39,14 +39,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct()
     for _ in range(max_iterations):
-        proposed = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
-        merged = labels.unionByName(proposed).groupBy("id").agg(F.min("label").alias("label"))
+        proposed = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
+            F.col("src").alias("id"), "label", F.lit(None).cast("bigint").alias("_old"))
+        current = labels.select("id", "label", F.col("label").alias("_old"))
+        merged = current.unionByName(proposed).groupBy("id").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old"))
         parent = merged.select(F.col("id").alias("_p"), F.col("label").alias("_pl"))
         jumped = merged.join(parent, F.col("label") == F.col("_p"), "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
+            "id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old")
         jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        labels = jumped.select("id", "label")
+        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_iterations} rounds")

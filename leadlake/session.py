@@ -60,3 +60,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
+    """Shuffle and scan sizing for a cluster run over ``input_bytes`` of raw data.
+
+    Enough shuffle partitions that each holds about ``target_partition_bytes`` (AQE coalesces the
+    excess and splits skewed ones), at least three waves of tasks, and scan splits that keep every core
+    busy without producing tiny tasks.
+    """
+    partitions = max(3 * total_cores, input_bytes // target_partition_bytes)
+    split = max(32 * 1024 ** 2, min(256 * 1024 ** 2, input_bytes // max(1, 3 * total_cores)))
+    return {
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(int(split)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_partition_bytes)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(int(4 * target_partition_bytes)),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
