@@ -25,10 +25,10 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_batch_version(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch_version(df: DataFrame, root: str, batch_id: int, extra_partitions: tuple = ()) -> None:
     """Write one micro-batch's rows as its own partition of a change log (idempotent on replay)."""
     df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(root)
+        "partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL, *extra_partitions).parquet(root)
 
 
 def latest_rows(spark: SparkSession, root: str, key: list[str], columns: list[str]) -> DataFrame:

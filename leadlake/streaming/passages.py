@@ -10,25 +10,32 @@ from leadlake.plans.funnel import PASSAGE_COLUMNS, lead_passages
 from leadlake.plans.staging import stg_lead_log
 from leadlake.streaming.common import BATCH_COL, file_stream, latest_rows, run_available, write_batch_version
 
+BUCKET_COL = "lead_bucket"
+
 
 def stream_lead_passages(spark: SparkSession, source: str, schema: str, rules: list[tuple[int, str, str]],
                          out_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                         business: Business = BUSINESS) -> DataFrame:
+                         business: Business = BUSINESS, lead_buckets: int = 64) -> DataFrame:
     """Keep ``lead_passages`` current: every micro-batch restates the passages of the leads it touches.
 
     Each batch first lands its rows in a log store (its own partition, so a replay overwrites rather
-    than duplicates), then recomputes the passages of the touched leads from all their landed rows. A
+    than duplicates), then recomputes the passages of the touched leads from all their landed rows. The
+    store is partitioned by a hash bucket of the lead, so a batch reads only the buckets it touched. A
     late row can renumber or re-close earlier passages of its lead, and the restated rows replace the
     lead's previous version in the change log.
     """
     store = f"{out_root}/log"
     changes = f"{out_root}/passages"
+    bucket = F.pmod(F.xxhash64("id_cliente"), F.lit(lead_buckets)).cast("int")
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        write_batch_version(batch, store, batch_id)
-        touched = batch.select(F.col("id_cliente").alias("id_crm_cliente")).distinct()
-        landed = spark.read.parquet(store).drop(BATCH_COL)
-        relevant = landed.join(touched, landed["id_cliente"].eqNullSafe(touched["id_crm_cliente"]), "left_semi")
+        write_batch_version(batch.withColumn(BUCKET_COL, bucket), store, batch_id, (BUCKET_COL,))
+        touched = batch.select(F.col("id_cliente").alias("id_crm_cliente"), bucket.alias("_b")).distinct()
+        landed = spark.read.parquet(store)
+        # Joining on the bucket as well lets dynamic partition pruning read only the touched buckets.
+        relevant = landed.join(
+            touched, (landed[BUCKET_COL] == touched["_b"]) & landed["id_cliente"].eqNullSafe(touched["id_crm_cliente"]),
+            "left_semi").drop(BATCH_COL, BUCKET_COL)
         passages = lead_passages(stg_lead_log(relevant, rules), business)
         # Touched leads that still have no passage get a marker row so older versions stop counting.
         have = passages.select(F.col("id_crm_cliente").alias("_have")).distinct()
