@@ -80,53 +80,130 @@ def _action_stream(classified: DataFrame, rules: Business) -> DataFrame:
         F.when(is_entry_rule, F.col("descricao_acao")).otherwise(_exit_label(F.col("id_acao"), rules)).alias("label"))
 
 
-def _newest_first() -> Window:
-    # Newest first; at equal times entries come before exits, so an exit at exactly an entry's time is
-    # not "after" it. Among entries this is the reverse of their (time, id, rule) order.
-    return Window.partitionBy("id_crm_cliente").orderBy(
+def _annotate(stream: DataFrame, bucket: str | None) -> DataFrame:
+    """Annotate a newest-first stream of entries (kind 0) and exits (kind 1) with, per row, aggregates
+    over all rows before it in its lead (the later actions) and lead totals.
+
+    This is a two-level scan so that no lead has to fit in one task: rows are processed in windows per
+    (lead, time bucket), each bucket is summarised in one small row, a per-lead window over the bucket
+    summaries gives each bucket the carry of all later buckets, and the carries are joined back. With
+    ``bucket=None`` a lead is one bucket.
+
+    Columns added: ``n_after`` (exits after), ``first_exit`` (earliest later exit as (t, eid, rule,
+    label)), ``label_after`` (least later exit label), ``suf_label`` (least label from this exit on),
+    ``exits_from_end``, ``entries_from_end`` (counts up to and including this row, newest first),
+    ``n_exits``, ``n_entries``, ``next_entry`` (next entry in time order with its ``first_exit`` and
+    ``label_after``) and ``pairs_before`` (pairwise passages of earlier entries).
+    """
+    key = "id_crm_cliente"
+    b_col = F.date_trunc(bucket, F.col("t")) if bucket else F.lit(None).cast("timestamp")
+    rows = stream.withColumn("_b", b_col)
+    local = Window.partitionBy(key, "_b").orderBy(
         F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc())
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
+    exit_struct = F.struct(F.col("t").alias("t"), F.col("eid").alias("eid"), F.col("rule").alias("rule"),
+                           F.col("label").alias("label"))
+    l1 = rows.select(
+        "*",
+        F.coalesce(F.sum(is_exit.cast("int")).over(before), F.lit(0)).alias("l_n_after"),
+        F.last(F.when(is_exit, exit_struct), ignorenulls=True).over(before).alias("l_first_exit"),
+        F.min(F.when(is_exit, F.col("label"))).over(before).alias("l_label_after"),
+        F.min(F.when(is_exit, F.col("label"))).over(upto).alias("l_suf_label"),
+        F.sum(is_exit.cast("int")).over(upto).alias("l_exits_from_end"),
+        F.sum(is_entry.cast("int")).over(upto).alias("l_entries_from_end"),
+    )
+    entry_local = F.struct(F.col("t").alias("t"), F.col("l_first_exit").alias("first_exit"),
+                           F.col("l_label_after").alias("label_after"))
+    l2 = l1.select(
+        "*",
+        F.last(F.when(is_entry, entry_local), ignorenulls=True).over(before).alias("l_next_entry"),
+        F.sum(F.when(is_entry, F.col("l_n_after"))).over(upto).alias("l_sum_n"),
+        F.sum(F.when(is_entry & (F.col("l_n_after") == 0), 1)).over(upto).alias("l_zero"),
+    )
+    # One summary row per (lead, bucket).
+    summary = l1.groupBy(key, "_b").agg(
+        F.sum(is_exit.cast("int")).alias("g_exits"), F.sum(is_entry.cast("int")).alias("g_entries"),
+        F.min(F.when(is_exit, exit_struct)).alias("g_min_exit"), F.min(F.when(is_exit, F.col("label"))).alias("g_min_label"),
+        F.min(F.when(is_entry, F.struct(F.col("t").alias("t"), F.col("eid").alias("eid"), F.col("rule").alias("rule"),
+                                        F.col("l_first_exit").alias("first_exit"),
+                                        F.col("l_label_after").alias("label_after")))).alias("g_earliest"),
+        F.coalesce(F.sum(F.when(is_entry, F.col("l_n_after"))), F.lit(0)).alias("g_sum_n"),
+        F.coalesce(F.sum(F.when(is_entry & (F.col("l_n_after") == 0), 1)), F.lit(0)).alias("g_zero"),
+    )
+    per_lead = Window.partitionBy(key).orderBy(F.col("_b").desc_nulls_last())
+    later = per_lead.rowsBetween(Window.unboundedPreceding, -1)
+    all_buckets = per_lead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    c1 = summary.select(
+        "*",
+        F.coalesce(F.sum("g_exits").over(later), F.lit(0)).alias("c_exits_later"),
+        F.coalesce(F.sum("g_entries").over(later), F.lit(0)).alias("c_entries_later"),
+        F.min("g_min_exit").over(later).alias("c_first_exit"),
+        F.min("g_min_label").over(later).alias("c_label_later"),
+        F.sum("g_exits").over(all_buckets).alias("n_exits"),
+        F.sum("g_entries").over(all_buckets).alias("n_entries"),
+    )
+    carry = F.col("c_exits_later")
+    bucket_pairs = F.col("g_sum_n") + F.col("g_entries") * carry + F.when(carry == 0, F.col("g_zero")).otherwise(0)
+    earliest_global = F.when(F.col("g_earliest").isNotNull(), F.struct(
+        F.col("g_earliest.t").alias("t"),
+        F.coalesce(F.col("g_earliest.first_exit"), F.col("c_first_exit")).alias("first_exit"),
+        F.least(F.col("g_earliest.label_after"), F.col("c_label_later")).alias("label_after")))
+    c2 = c1.select("*", bucket_pairs.alias("g_pairs"), earliest_global.alias("_earliest_global"))
+    c3 = c2.select(
+        key, "_b", "c_exits_later", "c_entries_later", "c_first_exit", "c_label_later", "n_exits", "n_entries",
+        F.last("_earliest_global", ignorenulls=True).over(later).alias("c_next_entry"),
+        F.coalesce(F.sum("g_pairs").over(later), F.lit(0)).alias("c_pairs_later"),
+        F.sum("g_pairs").over(all_buckets).alias("c_pairs_total"),
+    ).withColumnRenamed(key, "_c_lead").withColumnRenamed("_b", "_c_b")
+    joined = l2.join(c3, l2[key].eqNullSafe(c3["_c_lead"]) & l2["_b"].eqNullSafe(c3["_c_b"]), "inner")
+    carry = F.col("c_exits_later")
+    local_next = F.when(F.col("l_next_entry").isNotNull(), F.struct(
+        F.col("l_next_entry.t").alias("t"),
+        F.coalesce(F.col("l_next_entry.first_exit"), F.col("c_first_exit")).alias("first_exit"),
+        F.least(F.col("l_next_entry.label_after"), F.col("c_label_later")).alias("label_after")))
+    running_pairs = (F.coalesce(F.col("l_sum_n"), F.lit(0)) + F.col("l_entries_from_end") * carry
+                     + F.when(carry == 0, F.coalesce(F.col("l_zero"), F.lit(0))).otherwise(0))
+    return joined.select(
+        key, "t", "kind", "eid", "rule", "label",
+        (F.col("l_n_after") + carry).alias("n_after"),
+        F.coalesce(F.col("l_first_exit"), F.col("c_first_exit")).alias("first_exit"),
+        F.least(F.col("l_label_after"), F.col("c_label_later")).alias("label_after"),
+        F.least(F.col("l_suf_label"), F.col("c_label_later")).alias("suf_label"),
+        (F.coalesce(F.col("l_exits_from_end"), F.lit(0)) + carry).alias("exits_from_end"),
+        (F.coalesce(F.col("l_entries_from_end"), F.lit(0)) + F.col("c_entries_later")).alias("entries_from_end"),
+        "n_exits", "n_entries",
+        F.coalesce(local_next, F.col("c_next_entry")).alias("next_entry"),
+        (F.col("c_pairs_total") - F.col("c_pairs_later") - running_pairs).alias("pairs_before"),
+    )
+
 
+DEFAULT_BUCKET = "day"
 
-def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str = "") -> DataFrame:
+
+def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str = "",
+                  bucket: str | None = DEFAULT_BUCKET) -> DataFrame:
     """Every entry paired with every strictly later exit of its lead (or with none).
 
     Pairs are ordered by entry (time, id, rule) then exit (time, id, rule). ``data_saida`` is the least
     exit time over this pair and all later pairs, else the next pair's entry time; ``status`` is the
     alphabetically least exit label over this pair and later pairs, else 'Aberto'.
 
-    The pairwise output is quadratic per lead by definition, so no window runs over it. Windows run over
-    the linear entry/exit stream of each lead and annotate every entry and exit; each pair's values are
-    then plain expressions of its two sides:
+    The pairwise output is quadratic per lead by definition, so no window runs over it. The linear
+    entry/exit stream of each lead is annotated (see ``_annotate``) and each pair's values are plain
+    expressions of its two sides:
 
     * the later pairs' exits are the entry's own exits after this one plus every exit strictly after
       the next entry's time, so ``data_saida = least(exit time, first exit after the next entry)`` and
       ``status = least(least label from this exit on, least label after the next entry)``;
     * the ordinal is the pairs of earlier entries plus this exit's rank among the entry's exits.
+
+    The fan-out join is an equi-join on the lead with a time condition, which adaptive execution can
+    split when one lead is heavily skewed.
     """
-    stream = _action_stream(classified, rules)
-    w = _newest_first()
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    annotated = _annotate(_action_stream(classified, rules), bucket)
     is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
-    exit_count = is_exit.cast("int")
-    first = stream.select(
-        "*",
-        F.coalesce(F.sum(exit_count).over(before), F.lit(0)).alias("n_after"),
-        F.last(F.when(is_exit, F.col("t")), ignorenulls=True).over(before).alias("first_after"),
-        F.min(F.when(is_exit, F.col("label"))).over(before).alias("label_after"),
-        F.min(F.when(is_exit, F.col("label"))).over(upto_here).alias("suf_label"),
-        F.sum(exit_count).over(whole).alias("n_exits"),
-        F.sum(exit_count).over(upto_here).alias("exits_from_end"),
-    )
-    pairs_of = F.when(is_entry, F.greatest(F.lit(1), F.col("n_after")))
-    annotated = first.select(
-        "*",
-        F.last(F.when(is_entry, F.struct(F.col("t").alias("t"), F.col("first_after").alias("first_after"),
-                                         F.col("label_after").alias("label_after"))),
-               ignorenulls=True).over(before).alias("next_entry"),
-        (F.sum(pairs_of).over(whole) - F.sum(pairs_of).over(upto_here)).alias("pairs_before"),
-    )
     entries = annotated.where(is_entry).select(
         "id_crm_cliente", F.col("t").alias("e_data"), F.col("label").alias("acao_entrada"), "pairs_before",
         (F.col("n_exits") - F.col("n_after")).alias("exits_upto"), "next_entry")
@@ -140,7 +217,7 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
     out = pairs.select(
         "id_crm_cliente", "acao_entrada",
         F.col("e_data").alias("data_entrada"),
-        F.when(has_exit, F.least(F.col("x_data"), F.col("next_entry.first_after")))
+        F.when(has_exit, F.least(F.col("x_data"), F.col("next_entry.first_exit.t")))
         .otherwise(F.col("next_entry.t")).alias("data_saida"),
         ordinal.cast("int").alias("ordem_passagem"),
         F.when(has_exit, F.least(F.col("suf_label"), F.col("next_entry.label_after")))
@@ -149,35 +226,23 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
     return out.withColumn("chave_unica", _passage_key(F.col("id_crm_cliente"), F.col("ordem_passagem"), sep))
 
 
-def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS, sep: str = "") -> DataFrame:
+def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS, sep: str = "",
+                             bucket: str | None = DEFAULT_BUCKET) -> DataFrame:
     """One passage per entry, closed by the lead's first exit strictly after it (no pairwise fan-out).
 
-    In the newest-first stream of a lead's entries and exits, the last exit seen before an entry is its
-    first later exit (lowest id and rule on ties), and the last entry seen is the next entry.
+    In the newest-first stream of a lead's entries and exits, the earliest exit after an entry is its
+    first later exit (lowest id and rule on ties) and the nearest later entry is the next entry. The
+    stream is annotated with the same two-level scan as the pairwise passages, so it is linear and no
+    lead needs to fit in one task.
     """
-    stream = _action_stream(classified, rules)
-    w = _newest_first()
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_entry = F.col("kind") == 0
-    exit_seen = F.last(F.when(~is_entry, F.struct(F.col("t").alias("t"), F.col("label").alias("label"))),
-                       ignorenulls=True).over(before)
-    next_entry = F.last(F.when(is_entry, F.col("t")), ignorenulls=True).over(before)
-    n_entries = F.sum(is_entry.cast("int")).over(whole)
-    entries_from_end = F.sum(is_entry.cast("int")).over(upto_here)
-    marked = stream.select(
-        "id_crm_cliente", "kind", "label", "t",
-        exit_seen.alias("_exit"), next_entry.alias("_next"),
-        (n_entries - entries_from_end + 1).cast("int").alias("ordem_passagem"),
-    ).where(F.col("kind") == 0)
-    out = marked.select(
+    annotated = _annotate(_action_stream(classified, rules), bucket).where(F.col("kind") == 0)
+    out = annotated.select(
         "id_crm_cliente",
         F.col("label").alias("acao_entrada"),
         F.col("t").alias("data_entrada"),
-        F.coalesce(F.col("_exit.t"), F.col("_next")).alias("data_saida"),
-        "ordem_passagem",
-        F.coalesce(F.col("_exit.label"), F.lit(OPEN_STATUS)).alias("status"),
+        F.coalesce(F.col("first_exit.t"), F.col("next_entry.t")).alias("data_saida"),
+        (F.col("n_entries") - F.col("entries_from_end") + 1).cast("int").alias("ordem_passagem"),
+        F.coalesce(F.col("first_exit.label"), F.lit(OPEN_STATUS)).alias("status"),
     )
     return out.withColumn("chave_unica", _passage_key(F.col("id_crm_cliente"), F.col("ordem_passagem"), sep))
 

@@ -68,3 +68,62 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(tuple(r) for r in funnel.lead_passages(c).collect())
     b = sorted(tuple(r) for r in funnel.lead_passages(c.repartition(7)).collect())
     assert a == b
+
+
+def brute_passages(events):
+    """The pairwise passages of one lead by the definition: events are (time, id, rule, kind, label)."""
+    entries = sorted(e for e in events if e[3] == 0)
+    exits = sorted(e for e in events if e[3] == 1)
+    pairs = []
+    for e in entries:
+        later = [x for x in exits if x[0] > e[0]]
+        pairs += [(e, x) for x in later] or [(e, None)]
+    out = []
+    for i, (e, x) in enumerate(pairs):
+        rest = [p[1] for p in pairs[i:] if p[1] is not None]
+        nxt = pairs[i + 1][0][0] if i + 1 < len(pairs) else None
+        exit_time = min((r[0] for r in rest), default=None)
+        out.append((e[0], exit_time if exit_time is not None else nxt, i + 1,
+                    min((r[4] for r in rest), default="Aberto")))
+    return out
+
+
+def brute_first_exit(events):
+    entries = sorted(e for e in events if e[3] == 0)
+    exits = sorted(e for e in events if e[3] == 1)
+    out = []
+    for i, e in enumerate(entries):
+        first = next((x for x in exits if x[0] > e[0]), None)
+        nxt = entries[i + 1][0] if i + 1 < len(entries) else None
+        out.append((e[0], first[0] if first else nxt, i + 1, first[4] if first else "Aberto"))
+    return out
+
+
+def test_hot_lead_across_buckets_matches_definition(spark):
+    import random
+
+    rnd = random.Random(11)
+    texts = {3: ENTRY_WON, 9: ENTRY_MANUAL, 15: ENTRY_MISSED, 4: LOST, 8: WON}
+    labels = {4: "Perdido", 8: "Conquistado"}
+    rows, events = [], []
+    # One busy lead over many days and hours, with repeated times (ties within and across rules).
+    times = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 40)) for _ in range(60)]
+    for i in range(1, 301):
+        rule = rnd.choice([3, 9, 15, 4, 8])
+        t = rnd.choice(times)
+        rows.append((7, t, texts[rule]))
+        events.append((t, i, rule, 0 if rule in (3, 9, 15) else 1, labels.get(rule)))
+    c = history(spark, rows)
+
+    def by_ordinal(items):
+        return sorted(items, key=lambda r: r[2])
+
+    want_pairs = by_ordinal(brute_passages(events))
+    want_first = by_ordinal(brute_first_exit(events))
+    for bucket in (None, "day", "hour"):
+        got = by_ordinal((r.data_entrada, r.data_saida, r.ordem_passagem, r.status)
+                         for r in funnel.lead_passages(c, bucket=bucket).collect())
+        assert got == want_pairs
+        got_first = by_ordinal((r.data_entrada, r.data_saida, r.ordem_passagem, r.status)
+                               for r in funnel.lead_passages_first_exit(c, bucket=bucket).collect())
+        assert got_first == want_first
