@@ -17,7 +17,7 @@ from leadlake.operators import quality
 from leadlake.operators.patterns import classify_by_patterns
 from leadlake.plans import auctions, cases, disputes, funnel, identity, propensity, refresh, reports, sales, staging
 from leadlake.schemas import raw_schema
-from leadlake.session import work_dir
+from leadlake.session import materialize, work_dir
 from leadlake.sources import publish
 from leadlake.sources.raw import RawTables
 from leadlake.streaming import landing, log_counts, passages, payments
@@ -138,7 +138,9 @@ def paid_volume_by_platform(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---- funnel ------------------------------------------------------------------------------------------
 
 def _funnel_actions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return funnel.funnel_actions(RawTables(spark, raw_dir).tb_crm_log_clientes, action_rules(spark))
+    # The funnel tuples feed several branches (entries, exits, bucket summaries): written once, the
+    # large log is scanned and classified once.
+    return materialize(funnel.funnel_actions(RawTables(spark, raw_dir).tb_crm_log_clientes, action_rules(spark)))
 
 
 def lead_passages(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlake.constants import BUSINESS, Business
 from leadlake.operators.patterns import classify_by_patterns
+from leadlake.session import materialize
 
 PASSAGE_COLUMNS = ["id_crm_cliente", "acao_entrada", "data_entrada", "data_saida", "ordem_passagem", "status",
                    "chave_unica"]
@@ -202,7 +203,8 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
     The fan-out join is an equi-join on the lead with a time condition, which adaptive execution can
     split when one lead is heavily skewed.
     """
-    annotated = _annotate(_action_stream(classified, rules), bucket)
+    # Both sides of the fan-out come from the annotated stream: write it once.
+    annotated = materialize(_annotate(_action_stream(classified, rules), bucket))
     is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
     entries = annotated.where(is_entry).select(
         "id_crm_cliente", F.col("t").alias("e_data"), F.col("label").alias("acao_entrada"), "pairs_before",
