@@ -85,7 +85,13 @@ def disputed_leads(leads: DataFrame, tb_usuarios: DataFrame, tb_funcao: DataFram
     )
     award_dates = log.where(_has(F.col("acao"), AWARD_MARK) & F.col("id_cliente").isNotNull()).select(
         F.col("id_cliente").alias("_a_lead"), F.col("data").alias("_a_data"))
-    rows = qualified.join(award_dates, F.col("id_lead") == F.col("_a_lead"), "left")
+    # One row per award line (an inner join, which adaptive execution can split for a lead with very
+    # many award lines), plus one row for each qualified lead without any.
+    awarded = qualified.join(award_dates, F.col("id_lead") == F.col("_a_lead"), "inner").drop("_a_lead")
+    award_leads = award_dates.select("_a_lead").distinct()
+    not_awarded = qualified.join(award_leads, F.col("id_lead") == F.col("_a_lead"), "left_anti").withColumn(
+        "_a_data", F.lit(None).cast("timestamp_ntz"))
+    rows = awarded.unionByName(not_awarded)
     amount = amount_pt_br(F.col("_award.acao")) if pt_br else amount_after_marker(F.col("_award.acao"))
     ruling = F.col("_ruling.acao")
     status = (

@@ -78,11 +78,11 @@ def paid_volume_by_platform(transactions: DataFrame, rules: Business = BUSINESS)
 def log_actions_by_user_day(classified_first: DataFrame) -> DataFrame:
     """Classified CRM actions and distinct leads per author, day and action.
 
-    The rows are partitioned once by the report's key, so removing repeated rows and the distinct-lead
-    count reuse that partitioning instead of shuffling again.
+    Repeated rows are removed and the counts taken with map-side partial aggregation, so an author
+    writing a large share of the log (the auction robot) is reduced before its rows move.
     """
-    keyed = classified_first.withColumn("day", F.to_date("data")).repartition("id_usuario", "day", "id_acao")
-    return keyed.dropDuplicates().groupBy("id_usuario", "day", "id_acao").agg(
+    keyed = classified_first.withColumn("day", F.to_date("data")).dropDuplicates()
+    return keyed.groupBy("id_usuario", "day", "id_acao").agg(
         F.count(F.lit(1)).alias("actions"), F.count_distinct("id_crm_cliente").alias("leads"))
 
 
