@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.constants import BUSINESS, Business
 from leadlake.functions.dates import hours_between, month_start
+from leadlake.session import materialize
 
 
 def monthly_sales_by_branch(sales: DataFrame) -> DataFrame:
@@ -89,16 +90,16 @@ def log_actions_by_user_day(classified_first: DataFrame) -> DataFrame:
 def top_log_authors(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Authors writing at least ``min_share`` of the log rows, with their row counts.
 
-    Only (author, id) pairs are shuffled to count each row once; authors are employees, so the
-    per-author table that is totalled in one window is small and bounded.
+    Only (author, id) pairs are shuffled to count each row once, and the per-author counts are reduced
+    map-side. The per-author table is written once; its total is a single number brought to the driver
+    and applied as a literal threshold.
     """
-    per_author = (
+    per_author = materialize(
         log.select("id_usuario", "id").dropDuplicates(["id_usuario", "id"])
         .groupBy("id_usuario").agg(F.count(F.lit(1)).alias("rows_approx"))
     )
-    total = F.sum("rows_approx").over(Window.partitionBy())
-    return per_author.withColumn("_total", total).where(
-        F.col("rows_approx") >= F.lit(min_share) * F.col("_total")).select("id_usuario", "rows_approx")
+    total = per_author.agg(F.sum("rows_approx")).collect()[0][0] or 0
+    return per_author.where(F.col("rows_approx") >= F.lit(min_share * total)).select("id_usuario", "rows_approx")
 
 
 def approx_leads_per_author_month(log: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -32,8 +32,8 @@ def test_plan_has_no_slow_operators(spark, name):
 
 
 def test_log_scan_reads_only_needed_columns(spark):
-    text = plan_text(jobs.top_log_authors(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<id:bigint,id_usuario:bigint>" in text
+    text = plan_text(jobs.approx_leads_per_author_month(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<id:bigint,id_usuario:bigint,id_cliente:bigint,data:timestamp_ntz>" in text
 
 
 def test_paid_filter_reaches_the_scan(spark):
