@@ -151,6 +151,13 @@ def lead_passages_first_exit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return funnel.lead_passages_first_exit(_funnel_actions(spark, raw_dir))
 
 
+def branch_funnel_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Funnel outcomes and win rate per owner branch and month of entry."""
+    raw = RawTables(spark, raw_dir)
+    return reports.branch_funnel_conversion(lead_passages_first_exit(spark, raw_dir), raw.tb_crm_clientes,
+                                            raw.tb_usuarios, raw.tb_funcao)
+
+
 def funnel_outcomes_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.funnel_outcomes_by_month(lead_passages(spark, raw_dir))
 

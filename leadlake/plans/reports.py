@@ -132,3 +132,28 @@ def attribution_rate_by_branch(sales: DataFrame, attributed: DataFrame) -> DataF
         F.count(F.lit(1)).alias("sales"), F.count("_credited").alias("attributed_sales"),
         F.sum(F.when(F.col("_credited").isNotNull(), F.col("valor"))).cast("decimal(38,8)").alias("attributed_valor"))
     return out.withColumn("attribution_rate", F.col("attributed_sales").cast("double") / F.col("sales"))
+
+
+def branch_funnel_conversion(first_exit_passages: DataFrame, leads: DataFrame, tb_usuarios: DataFrame,
+                             tb_funcao: DataFrame) -> DataFrame:
+    """Funnel outcomes per branch of the lead's owner and month of entry, with the win rate.
+
+    A passage belongs to the branch of the role of the lead's owner (NULL when the lead has no owner or
+    the owner no known role). ``win_rate`` is won / (won + lost), NULL when neither happened.
+    """
+    owner_branch = (
+        leads.select(F.col("id").alias("_lead"), F.col("id_usuario").alias("_owner"))
+        .join(tb_usuarios.select(F.col("id").alias("_owner"), "id_grupo"), "_owner", "left")
+        .join(tb_funcao.select(F.col("id").alias("id_grupo"), "id_sede"), "id_grupo", "left")
+        .select("_lead", "id_sede")
+    )
+    p = first_exit_passages.join(owner_branch, F.col("id_crm_cliente") == F.col("_lead"), "left")
+    out = p.groupBy("id_sede", month_start(F.col("data_entrada")).alias("month")).agg(
+        F.count(F.lit(1)).alias("passages"),
+        F.count_if(F.col("status") == "Conquistado").alias("won"),
+        F.count_if(F.col("status") == "Perdido").alias("lost"),
+        F.count_if(F.col("status") == "Contestado").alias("disputed"),
+        F.count_if(F.col("status") == "Aberto").alias("open"),
+    )
+    decided = F.col("won") + F.col("lost")
+    return out.withColumn("win_rate", F.when(decided > 0, F.col("won").cast("double") / decided))
