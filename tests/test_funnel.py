@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import frame
+from support import frame
 from leadlake.plans import funnel, staging
 from leadlake.sources.seeds import action_rules
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, frame
+from support import data_dir, frame
 from leadlake.plans import identity, reports
 from leadlake.sources.raw import RawTables
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import frame
+from support import frame
 from leadlake.plans import auctions, cases, disputes, sales, staging
 
 D = Decimal

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import frame
+from support import frame
 from leadlake.operators import quality
 
 

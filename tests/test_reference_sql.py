@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck, same_rows
+from support import data_dir, duck, same_rows
 from leadlake import jobs
 from leadlake.plans.reference_sql import available, reference_sql
 

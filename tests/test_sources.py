@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, frame
+from support import data_dir, frame
 from leadlake.schemas import raw_schema, raw_struct
 from leadlake.sources.changes import apply_changes, upsert_by_key
 from leadlake.sources.ingest import ingest_files, ingest_jdbc

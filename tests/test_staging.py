@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import frame
+from support import frame
 from leadlake.plans import staging
 
 # Made-up rules in the shape of the checked-in seed: a prefix, an inner wildcard, a substring, a suffix.

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from leadlake.plans import funnel, staging
 from leadlake.schemas import raw_schema
 from leadlake.sources.raw import RawTables
