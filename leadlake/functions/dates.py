@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def clean_iso_date(c: Column) -> Column:
+def clean_iso_date(c: Column, strict: bool = False) -> Column:
     """Text ``YYYY-MM-DD`` that names a real calendar day (leap years included) as a date, else NULL.
 
     The shape test rejects ``2024`` and ``2024-2-3`` that a bare cast would accept; year 0000 is rejected;
-    the cast rejects impossible days such as ``2023-02-29`` or ``2024-04-31``.
+    the cast rejects impossible days such as ``2023-02-29`` or ``2024-04-31``. With ``strict`` a
+    well-shaped text of year 0000 with a valid month and day fails the job instead of giving NULL.
     """
-    return F.when(c.rlike(ISO_DATE_SHAPE) & ~c.startswith("0000"), c.try_cast("date"))
+    value = F.when(c.rlike(ISO_DATE_SHAPE) & ~c.startswith("0000"), c.try_cast("date"))
+    if strict:
+        year_zero = c.rlike(ISO_DATE_SHAPE) & c.startswith("0000") & F.concat(F.lit("2000"), F.substring(c, 5, 6)).try_cast("date").isNotNull()
+        return F.when(year_zero, F.raise_error(F.concat(F.lit("date out of range: "), c)).cast("date")).otherwise(value)
+    return value
 
 
 def month_start(c: Column) -> Column:

@@ -46,12 +46,12 @@ def schema_for_paths(paths: dict[str, list]) -> StructType:
     return build(tree)
 
 
-def extract_paths(text: Column, paths: dict[str, list]) -> dict[str, Column]:
+def extract_paths(text: Column, paths: dict[str, list], strict: bool = False) -> dict[str, Column]:
     """One parsed struct per column, then each output as a path into it (missing gives NULL).
 
-    Malformed JSON gives NULL for every path instead of failing the job.
+    Malformed JSON gives NULL for every path instead of failing the job, unless ``strict``.
     """
-    parsed = F.from_json(text, schema_for_paths(paths), {"mode": "PERMISSIVE"})
+    parsed = F.from_json(text, schema_for_paths(paths), {"mode": "FAILFAST" if strict else "PERMISSIVE"})
     out = {}
     for name, path in paths.items():
         c = parsed

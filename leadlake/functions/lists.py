@@ -13,7 +13,15 @@ def list_tokens(c: Column, sep: str = ",") -> Column:
     return F.split(c, sep if sep != "|" else r"\|")
 
 
-def token_as_id(token: Column) -> Column:
-    """A token read as bigint after trimming blanks; empty, non-numeric or too large gives NULL."""
+def token_as_id(token: Column, strict: bool = False) -> Column:
+    """A token read as bigint after trimming blanks; empty, non-numeric or too large gives NULL.
+
+    With ``strict`` an unreadable token fails the job instead.
+    """
     t = F.trim(token)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+    value = F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+    if strict:
+        return F.when(value.isNull() & token.isNotNull(),
+                      F.raise_error(F.concat(F.lit("unreadable id token: '"), token, F.lit("'"))).cast("bigint")
+                      ).otherwise(value)
+    return value

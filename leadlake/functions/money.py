@@ -11,17 +11,22 @@ def round_money(c: Column, scale: int = 2, precision: int = 19) -> Column:
     return F.round(c.cast("decimal(28,8)"), scale).cast(f"decimal({precision},{scale})")
 
 
-def amount_after_marker(text: Column, marker: str = "R$") -> Column:
+def amount_after_marker(text: Column, marker: str = "R$", strict: bool = False) -> Column:
     """The loose amount reading used by the dispute report.
 
     Takes all text after the first (case-sensitive) marker, keeps digits, commas and dots, turns commas
     into dots and reads the rest as decimal(10,2). No marker, nothing left, not one valid number
-    (``1.234.56``) or too large gives NULL. Later digits in the sentence join the amount.
+    (``1.234.56``) or too large gives NULL. Later digits in the sentence join the amount. With
+    ``strict`` a marker followed by digits that do not read as one amount fails the job instead.
     """
     pos = F.instr(text, marker)
     rest = F.when(pos > 0, F.substring(text, pos + F.lit(len(marker)), F.lit(2 ** 31 - 1)))
-    kept = F.replace(F.regexp_replace(rest, r"[^0-9,.]", ""), F.lit(","), F.lit("."))
-    return F.nullif(kept, F.lit("")).try_cast("decimal(10,2)")
+    kept = F.nullif(F.replace(F.regexp_replace(rest, r"[^0-9,.]", ""), F.lit(","), F.lit(".")), F.lit(""))
+    value = kept.try_cast("decimal(10,2)")
+    if strict:
+        bad = kept.isNotNull() & value.isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit("unreadable amount: "), kept)).cast("decimal(10,2)")).otherwise(value)
+    return value
 
 
 # One Brazilian currency amount right after the marker: thousands with dots, decimals with a comma,

@@ -36,3 +36,9 @@ def digits_only(c: Column) -> Column:
 def to_boolean_flag(c: Column) -> Column:
     """0 is false, any other number true, NULL stays NULL."""
     return c != F.lit(0)
+
+
+def text_to_boolean(c: Column) -> Column:
+    """Boolean text as a relational database reads it: 'on'/'off' as well as true/false, yes/no, 1/0."""
+    t = F.lower(F.trim(c))
+    return F.when(t == "on", F.lit(True)).when(t == "off", F.lit(False)).otherwise(t.try_cast("boolean"))

@@ -161,9 +161,10 @@ def _bundle_tokens(tb_processos_agrupados: DataFrame) -> DataFrame:
         "*", F.posexplode(list_tokens(F.col("id_processos"))).alias("_pos", "_token"))
 
 
-def stg_case_bundles(tb_processos_agrupados: DataFrame) -> DataFrame:
-    """One row per case id listed in a bundle; unreadable tokens give no row, repeats stay."""
-    exploded = _bundle_tokens(tb_processos_agrupados).withColumn("id_processo", token_as_id(F.col("_token")))
+def stg_case_bundles(tb_processos_agrupados: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per case id listed in a bundle; unreadable tokens give no row (or fail the job with
+    ``strict``), repeats stay."""
+    exploded = _bundle_tokens(tb_processos_agrupados).withColumn("id_processo", token_as_id(F.col("_token"), strict))
     return exploded.where(F.col("id_processo").isNotNull()).select(
         "id", "id_cliente", "id_processo",
         F.col("valor_total").cast("decimal(19,2)").alias("valor_total"),

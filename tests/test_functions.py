@@ -61,3 +61,25 @@ def test_token_as_id(spark):
     values = [" 7", "8 ", "", "x1", "-3", "99999999999999999999", "+5", "1 2"]
     got = [r[0] for r in one_col(spark, values).select(token_as_id(F.col("v"))).collect()]
     assert got == [7, 8, None, None, -3, None, None, None]
+
+
+def test_strict_modes_fail_on_bad_values(spark):
+    import pytest
+
+    from leadlake.functions.json import extract_paths
+    from leadlake.functions.text import text_to_boolean
+
+    good = one_col(spark, ["R$ 10,00", "sem valor"])
+    assert [r[0] for r in good.select(amount_after_marker(F.col("v"), strict=True)).collect()] == [Decimal("10.00"), None]
+    with pytest.raises(Exception):
+        one_col(spark, ["R$ 1.234,56"]).select(amount_after_marker(F.col("v"), strict=True)).collect()
+    with pytest.raises(Exception):
+        one_col(spark, ["x1"]).select(token_as_id(F.col("v"), strict=True)).collect()
+    with pytest.raises(Exception):
+        one_col(spark, ["0000-01-01"]).select(clean_iso_date(F.col("v"), strict=True)).collect()
+    assert one_col(spark, ["2024-02-30"]).select(clean_iso_date(F.col("v"), strict=True)).collect()[0][0] is None
+    with pytest.raises(Exception):
+        # Made-up truncated payload.
+        one_col(spark, ['{"placa": ']).select(extract_paths(F.col("v"), {"p": ["placa"]}, strict=True)["p"]).collect()
+    flags = [r[0] for r in one_col(spark, ["on", " OFF", "true", "0", "talvez", None]).select(text_to_boolean(F.col("v"))).collect()]
+    assert flags == [True, False, True, False, None, None]
