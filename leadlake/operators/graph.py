@@ -28,8 +28,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """Label every node with the least node id of its connected component.
 
     Min-label propagation along edges (both directions) followed by pointer jumping (label of the
-    label) per round, until no label changes. Rounds grow with the logarithm of component depth rather
-    than its diameter. Each round's labels are checkpointed to the shared checkpoint folder to cut the
+    label) per round, until no label changes; the jumps shorten label chains, so far fewer rounds are
+    needed than the component diameter. Each round's labels are checkpointed to the shared checkpoint folder to cut the
     lineage. Hot nodes (a star centre linked to a large share of the graph) are handled by map-side
     partial minimums and the adaptive skew-join split.
     """

@@ -9,9 +9,6 @@ from leadlake.constants import BUSINESS, Business
 from leadlake.functions.dates import clean_iso_date
 from leadlake.operators.topk import earliest_per_key
 
-VALUE_SOURCES = ("legacy", "direct", "bundled")  # in order of preference
-
-
 def case_value_candidates(tb_processos_tipopgto: DataFrame, bundles: DataFrame, tb_transacoes: DataFrame,
                           rules: Business = BUSINESS) -> DataFrame:
     """Every value source a case could take, one row per case and existing source (never added up).
