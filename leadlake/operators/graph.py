@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.session import checkpoint_root
+from leadlake.session import materialize
 
 
 def star_edges(members: DataFrame, node: str, attrs: list[str]) -> DataFrame:
     """Edges linking every node to the least node sharing the same attribute value.
 
     Each group of k nodes with one value gives k-1 edges to its least member (a star), never all k^2
-    pairs, so a value shared by a large share of the nodes stays linear. NULL values link nothing.
+    pairs, so a value shared by a large share of the nodes stays linear. NULL values link nothing. All
+    attributes are handled in one pass: (attribute, value) pairs are stacked, the least member of each
+    is found with a map-side partial minimum, and members are joined to it.
     """
-    parts = []
-    for a in attrs:
-        m = members.select(F.col(node).alias("src"), F.col(a).alias("_v")).where(F.col("_v").isNotNull())
-        centre = m.groupBy("_v").agg(F.min("src").alias("dst"))
-        parts.append(m.join(centre, "_v").where(F.col("src") != F.col("dst")).select("src", "dst"))
-    return reduce(lambda x, y: x.unionByName(y), parts).distinct()
+    pairs = F.array(*[F.struct(F.lit(i).alias("a"), F.col(a).cast("string").alias("v")) for i, a in enumerate(attrs)])
+    stacked = members.select(F.col(node).alias("src"), F.explode(pairs).alias("_p")).select(
+        "src", F.col("_p.a").alias("_a"), F.col("_p.v").alias("_v")).where(F.col("_v").isNotNull())
+    centre = stacked.groupBy("_a", "_v").agg(F.min("src").alias("dst"))
+    return stacked.join(centre, ["_a", "_v"]).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 64) -> DataFrame:
@@ -33,11 +32,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     lineage. Hot nodes (a star centre linked to a large share of the graph) are handled by map-side
     partial minimums and the adaptive skew-join split.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    e = edges.select("src", "dst")
+    # The edges are read in every round: write them once.
+    e = materialize(edges.select("src", "dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct()
+    labels = materialize(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
     for _ in range(max_iterations):
         proposed = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label", F.lit(None).cast("bigint").alias("_old"))

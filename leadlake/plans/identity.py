@@ -29,7 +29,13 @@ def lead_identity_clusters(tb_crm_clientes: DataFrame) -> DataFrame:
     """One row per lead: its cluster (least lead id of its connected component) and the cluster size."""
     keys = identity_keys(tb_crm_clientes.where(F.col("id").isNotNull()))
     edges = star_edges(keys, "id", ["k_phone", "k_cpf", "k_email"])
-    labels = connected_components(keys.select("id"), edges)
-    sizes = labels.groupBy(F.col("label").alias("_c")).agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, F.col("label") == F.col("_c")).select(
-        "id", F.col("label").alias("cluster_id"), "cluster_size")
+    # Only linked leads take part in the rounds; every other lead is its own cluster of one.
+    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    labels = connected_components(linked, edges)
+    sizes = labels.groupBy(F.col("label").alias("_c")).agg(F.count(F.lit(1)).alias("_size"))
+    linked_rows = labels.join(sizes, F.col("label") == F.col("_c")).select(
+        F.col("id").alias("_l_id"), F.col("label").alias("_label"), "_size")
+    everyone = keys.select("id").distinct()
+    out = everyone.join(linked_rows, F.col("id") == F.col("_l_id"), "left")
+    return out.select("id", F.coalesce("_label", "id").alias("cluster_id"),
+                      F.coalesce("_size", F.lit(1).cast("bigint")).alias("cluster_size"))
