@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.dates import hours_between
+from leadlake.session import materialize
 
 WON, LOST, OPEN = "Conquistado", "Perdido", "Aberto"
 NUMERIC = ["actions_before", "activities_before", "hours_since_created", "auctions", "max_auction_value",
@@ -84,7 +85,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def lead_win_propensity(passages: DataFrame, classified: DataFrame, leads: DataFrame,
                         auctions: DataFrame) -> DataFrame:
     """Open passages scored by their chance of ending won rather than lost."""
-    features = passage_features(passages, classified, leads, auctions).cache()
+    # Features feed both training and scoring: write them once.
+    features = materialize(passage_features(passages, classified, leads, auctions))
     model = fit_propensity(training_rows(features))
     open_rows = features.where(F.col("status") == OPEN)
     return score(model, open_rows).select("id_crm_cliente", "ordem_passagem", "data_entrada", "acao_entrada",
