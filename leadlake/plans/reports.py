@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.constants import BUSINESS, Business
-from leadlake.functions.dates import hours_between, month_start
+from leadlake.functions.dates import month_start
 from leadlake.session import materialize
 
 
@@ -23,12 +23,22 @@ def funnel_outcomes_by_month(passages: DataFrame) -> DataFrame:
 
 
 def passage_duration_by_outcome(first_exit_passages: DataFrame) -> DataFrame:
-    """How long passages last, per entry action and outcome, in hours."""
+    """How long passages last, per entry action and outcome, in hours.
+
+    Durations are summed exactly in microseconds and divided once, so the mean does not depend on the
+    order in which partial sums are combined.
+    """
     closed = F.col("data_saida").isNotNull()
-    hours = F.when(closed, hours_between(F.col("data_saida"), F.col("data_entrada")))
-    return first_exit_passages.groupBy("acao_entrada", "status").agg(
+    micros = F.when(closed, F.unix_micros(F.col("data_saida").cast("timestamp"))
+                    - F.unix_micros(F.col("data_entrada").cast("timestamp")))
+    per_hour = F.lit(3_600_000_000.0)
+    agg = first_exit_passages.groupBy("acao_entrada", "status").agg(
         F.count(F.lit(1)).alias("passages"), F.count_if(closed).alias("closed"),
-        F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"))
+        F.sum(micros).alias("_sum"), F.count(micros).alias("_n"), F.max(micros).alias("_max"))
+    return agg.select(
+        "acao_entrada", "status", "passages", "closed",
+        (F.col("_sum").cast("double") / F.col("_n") / per_hour).alias("avg_hours"),
+        (F.col("_max").cast("double") / per_hour).alias("max_hours"))
 
 
 def auction_results_by_month(outcomes: DataFrame) -> DataFrame:
