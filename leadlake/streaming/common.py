@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +32,14 @@ def write_batch_version(df: DataFrame, root: str, batch_id: int, extra_partition
 
 
 def latest_rows(spark: SparkSession, root: str, key: list[str], columns: list[str]) -> DataFrame:
-    """From a change log, the rows of the newest batch that wrote each key (one or more rows per key)."""
+    """From a change log, the rows of the newest batch that wrote each key (one or more rows per key).
+
+    The newest batch per key is a grouped maximum (reduced map-side) joined back on the key and batch,
+    so a key with many rows is never gathered into one window partition. NULL keys match NULL keys.
+    """
     log = spark.read.parquet(root)
-    newest = F.max(BATCH_COL).over(Window.partitionBy(*key))
-    return log.withColumn("_newest", newest).where(F.col(BATCH_COL) == F.col("_newest")).select(*columns)
+    newest = log.groupBy(*[F.col(k).alias(f"_n_{k}") for k in key]).agg(F.max(BATCH_COL).alias("_newest"))
+    cond = F.col(BATCH_COL) == F.col("_newest")
+    for k in key:
+        cond = cond & log[k].eqNullSafe(newest[f"_n_{k}"])
+    return log.join(newest, cond, "left_semi").select(*columns)
