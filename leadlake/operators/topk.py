@@ -1,8 +1,8 @@
-"""Top-1 per key and ordinals within a key."""
+"""Top-1 per key as grouped maxima and minima of structs (reduced map-side, never a window)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,8 +28,3 @@ def earliest_per_key(df: DataFrame, keys: list[str], value_cols: list[str], orde
                       *[F.col(c).alias(f"_v_{c}") for c in value_cols])
     agg = df.groupBy(*keys).agg(F.min(packed).alias("_top"))
     return agg.select(*keys, *[F.col(f"_top._v_{c}").alias(prefix + c) for c in value_cols])
-
-
-def sequence_per_key(keys: list[str], order: list[Column]) -> Column:
-    """1-based ordinal of a row within its key, in the given order."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.dates import format_day_month_year
 from leadlake.functions.money import amount_after_marker, amount_pt_br
+from leadlake.operators.topk import latest_per_key
 
 DISPUTE_COLUMNS = ["id_lead", "nome", "telefone", "unidade", "id_sede", "funcionario", "id_funcionario", "motivo",
                    "data_contestacao", "data_arremate", "valor_final", "status"]
@@ -39,9 +40,9 @@ def award_amounts(log: DataFrame, pt_br: bool = False) -> DataFrame:
 
 def latest_dispute_per_lead(log: DataFrame) -> DataFrame:
     """Per lead, its highest-id log row that mentions a dispute (rulings that mention it included)."""
-    d = log.where(_has(F.col("acao"), DISPUTE_MARK) & F.col("id_cliente").isNotNull())
-    top = d.groupBy(F.col("id_cliente").alias("id_crm_cliente")).agg(F.max(F.struct("id", "data", "acao")).alias("_d"))
-    return top.select("id_crm_cliente", "_d.id", "_d.data", "_d.acao")
+    d = log.where(_has(F.col("acao"), DISPUTE_MARK) & F.col("id_cliente").isNotNull()).withColumnRenamed(
+        "id_cliente", "id_crm_cliente")
+    return latest_per_key(d, ["id_crm_cliente"], ["id", "data", "acao"], ["id"])
 
 
 def dispute_facts(log: DataFrame) -> DataFrame:

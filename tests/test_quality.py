@@ -26,3 +26,13 @@ def test_report_counts_every_check(spark):
     got = {(r.check_name, r.column_name): r.failures for r in report.collect()}
     assert got == {("unique", "id"): 1, ("not_null", "sede"): 1, ("not_null", "id"): 0,
                    ("relationships", "operador"): 1}
+
+
+def test_top_one_per_key_null_order(spark):
+    from leadlake.operators.topk import earliest_per_key, latest_per_key
+
+    df = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (1, 3, "c"), (2, None, "d")], "k int, o int, v string")
+    latest = {r.k: r.v for r in latest_per_key(df, ["k"], ["v"], ["o"]).collect()}
+    earliest = {r.k: r.v for r in earliest_per_key(df, ["k"], ["v"], ["o"]).collect()}
+    assert latest == {1: "b", 2: "d"}      # NULL order values count lowest
+    assert earliest == {1: "c", 2: "d"}    # and are taken last when looking for the least
