@@ -18,7 +18,7 @@ from leadlake.session import local_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="leadlake-tests-")
     session = local_session("leadlake-tests", cores=4, shuffle_partitions=4, extra={
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
+        "spark.checkpoint.dir": f"{scratch}/checkpoints", "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
     })
     yield session
