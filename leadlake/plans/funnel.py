@@ -81,7 +81,8 @@ def _action_stream(classified: DataFrame, rules: Business) -> DataFrame:
         F.when(is_entry_rule, F.col("descricao_acao")).otherwise(_exit_label(F.col("id_acao"), rules)).alias("label"))
 
 
-def _annotate(stream: DataFrame, bucket: str | None) -> DataFrame:
+def _annotate(stream: DataFrame, bucket: str | None, hot_rows: int | None = None,
+              hot_bucket: str = "minute") -> DataFrame:
     """Annotate a newest-first stream of entries (kind 0) and exits (kind 1) with, per row, aggregates
     over all rows before it in its lead (the later actions) and lead totals.
 
@@ -95,10 +96,19 @@ def _annotate(stream: DataFrame, bucket: str | None) -> DataFrame:
     ``exits_from_end``, ``entries_from_end`` (counts up to and including this row, newest first),
     ``n_exits``, ``n_entries``, ``next_entry`` (next entry in time order with its ``first_exit`` and
     ``label_after``) and ``pairs_before`` (pairwise passages of earlier entries).
+
+    Leads with more than ``hot_rows`` actions use the finer ``hot_bucket``, so even a burst of one
+    lead's actions on a single day is split. Such leads number at most total rows / ``hot_rows``.
     """
     key = "id_crm_cliente"
     b_col = F.date_trunc(bucket, F.col("t")) if bucket else F.lit(None).cast("timestamp")
-    rows = stream.withColumn("_b", b_col)
+    rows = stream
+    if bucket and hot_rows:
+        heavy = stream.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n")).where(
+            F.col("_n") > hot_rows).select("_hot", F.lit(True).alias("_is_hot"))
+        rows = rows.join(heavy, rows[key].eqNullSafe(heavy["_hot"]), "left").drop("_hot")
+        b_col = F.when(F.col("_is_hot").isNotNull(), F.date_trunc(hot_bucket, F.col("t"))).otherwise(b_col)
+    rows = rows.withColumn("_b", b_col)
     local = Window.partitionBy(key, "_b").orderBy(
         F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc())
     before = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -181,10 +191,12 @@ def _annotate(stream: DataFrame, bucket: str | None) -> DataFrame:
 
 
 DEFAULT_BUCKET = "day"
+# Leads with more funnel actions than this are scanned in minute buckets.
+DEFAULT_HOT_ROWS = 1_000_000
 
 
 def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str = "",
-                  bucket: str | None = DEFAULT_BUCKET) -> DataFrame:
+                  bucket: str | None = DEFAULT_BUCKET, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every entry paired with every strictly later exit of its lead (or with none).
 
     Pairs are ordered by entry (time, id, rule) then exit (time, id, rule). ``data_saida`` is the least
@@ -204,7 +216,7 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
     split when one lead is heavily skewed.
     """
     # Both sides of the fan-out come from the annotated stream: write it once.
-    annotated = materialize(_annotate(_action_stream(classified, rules), bucket))
+    annotated = materialize(_annotate(_action_stream(classified, rules), bucket, hot_rows))
     is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
     entries = annotated.where(is_entry).select(
         "id_crm_cliente", F.col("t").alias("e_data"), F.col("label").alias("acao_entrada"), "pairs_before",
@@ -229,7 +241,8 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
 
 
 def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS, sep: str = "",
-                             bucket: str | None = DEFAULT_BUCKET) -> DataFrame:
+                             bucket: str | None = DEFAULT_BUCKET,
+                             hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """One passage per entry, closed by the lead's first exit strictly after it (no pairwise fan-out).
 
     In the newest-first stream of a lead's entries and exits, the earliest exit after an entry is its
@@ -237,7 +250,7 @@ def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS,
     stream is annotated with the same two-level scan as the pairwise passages, so it is linear and no
     lead needs to fit in one task.
     """
-    annotated = _annotate(_action_stream(classified, rules), bucket).where(F.col("kind") == 0)
+    annotated = _annotate(_action_stream(classified, rules), bucket, hot_rows).where(F.col("kind") == 0)
     out = annotated.select(
         "id_crm_cliente",
         F.col("label").alias("acao_entrada"),

@@ -120,10 +120,10 @@ def test_hot_lead_across_buckets_matches_definition(spark):
 
     want_pairs = by_ordinal(brute_passages(events))
     want_first = by_ordinal(brute_first_exit(events))
-    for bucket in (None, "day", "hour"):
+    for bucket, hot_rows in ((None, None), ("day", None), ("hour", None), ("day", 100)):
         got = by_ordinal((r.data_entrada, r.data_saida, r.ordem_passagem, r.status)
-                         for r in funnel.lead_passages(c, bucket=bucket).collect())
+                         for r in funnel.lead_passages(c, bucket=bucket, hot_rows=hot_rows).collect())
         assert got == want_pairs
         got_first = by_ordinal((r.data_entrada, r.data_saida, r.ordem_passagem, r.status)
-                               for r in funnel.lead_passages_first_exit(c, bucket=bucket).collect())
+                               for r in funnel.lead_passages_first_exit(c, bucket=bucket, hot_rows=hot_rows).collect())
         assert got_first == want_first
