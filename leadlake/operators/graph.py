@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.session import materialize
+from leadlake.session import remove_own, work_dir
 
 
 def star_edges(members: DataFrame, node: str, attrs: list[str]) -> DataFrame:
@@ -23,30 +23,54 @@ def star_edges(members: DataFrame, node: str, attrs: list[str]) -> DataFrame:
     return stacked.join(centre, ["_a", "_v"]).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 64) -> DataFrame:
-    """Label every node with the least node id of its connected component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node (column ``id``) with the least node id of its connected component.
 
-    Min-label propagation along edges (both directions) followed by pointer jumping (label of the
-    label) per round, until no label changes; the jumps shorten label chains, so far fewer rounds are
-    needed than the component diameter. Each round's labels are checkpointed to the shared checkpoint folder to cut the
-    lineage. Hot nodes (a star centre linked to a large share of the graph) are handled by map-side
-    partial minimums and the adaptive skew-join split.
+    Nodes without an edge keep their own id. See :func:`component_labels` for the method.
     """
-    # The edges are read in every round: write them once.
-    e = materialize(edges.select("src", "dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = materialize(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
-    for _ in range(max_iterations):
-        proposed = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label", F.lit(None).cast("bigint").alias("_old"))
-        current = labels.select("id", "label", F.col("label").alias("_old"))
-        merged = current.unionByName(proposed).groupBy("id").agg(
-            F.min("label").alias("label"), F.max("_old").alias("_old"))
-        parent = merged.select(F.col("id").alias("_p"), F.col("label").alias("_pl"))
-        jumped = merged.join(parent, F.col("label") == F.col("_p"), "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old")
-        jumped = jumped.checkpoint(eager=True)
-        labels = jumped.select("id", "label")
-        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+    labels = component_labels(edges).select(F.col("id").alias("_linked"), "label")
+    return nodes.select("id").distinct().join(labels, F.col("id") == F.col("_linked"), "left").select(
+        "id", F.coalesce("label", "id").alias("label"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The component label of every node that ``edges`` (``src``, ``dst``) links to another one.
+
+    Alternating large-star and small-star contraction: each step hangs a node's neighbours on the least
+    node it knows, so every component shrinks to a star around its least member in about log(n) rounds,
+    whatever the shape of the graph; long chains take no more rounds than compact groups. The loop ends
+    when a round changes nothing. A round is two joins of the edges with one least neighbour per node,
+    so a node linked to a large share of the graph is reduced by map-side minimums and its edges are
+    split by the adaptive skew join. Every round is written to the shared checkpoint folder and the
+    round before it removed.
+    """
+    spark = edges.sparkSession
+    root = work_dir(spark, "components")
+    pairs = edges.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    pairs.distinct().write.parquet(f"{root}/0")
+    before, n = None, 0
+    while True:
+        current = spark.read.schema(pairs.schema).parquet(f"{root}/{n}")
+        state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
+            return current.select(F.col("u").alias("id"), F.col("v").alias("label")).unionByName(
+                current.select(F.col("v").alias("id"), F.col("v").alias("label")).distinct())
+        _small_star(_large_star(current)).write.parquet(f"{root}/{n + 1}")
+        if n:
+            remove_own(spark, f"{root}/{n}")
+        before, n = state, n + 1
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the least of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy(F.col("u").alias("c")).agg(F.min("v").alias("_n")).select("c", F.least("c", "_n").alias("m"))
+    # The edge (u, v), u > v, seen from its smaller end v.
+    return edges.join(least, F.col("v") == F.col("c")).select("u", F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
+    least = edges.groupBy(F.col("u").alias("c")).agg(F.min("v").alias("m"))
+    moved = edges.join(least, F.col("u") == F.col("c")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.where("u <> v").unionByName(least.select(F.col("c").alias("u"), F.col("m").alias("v"))).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.operators.graph import connected_components, star_edges
+from leadlake.operators.graph import component_labels, star_edges
 from leadlake.plans.sales import is_placeholder_phone
 
 
@@ -30,8 +30,7 @@ def lead_identity_clusters(tb_crm_clientes: DataFrame) -> DataFrame:
     keys = identity_keys(tb_crm_clientes.where(F.col("id").isNotNull()))
     edges = star_edges(keys, "id", ["k_phone", "k_cpf", "k_email"])
     # Only linked leads take part in the rounds; every other lead is its own cluster of one.
-    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    labels = connected_components(linked, edges)
+    labels = component_labels(edges)
     sizes = labels.groupBy(F.col("label").alias("_c")).agg(F.count(F.lit(1)).alias("_size"))
     linked_rows = labels.join(sizes, F.col("label") == F.col("_c")).select(
         F.col("id").alias("_l_id"), F.col("label").alias("_label"), "_size")

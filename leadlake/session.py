@@ -86,3 +86,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job itself made with :func:`work_dir` in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from support import data_dir, frame
+from leadlake.operators.graph import connected_components
 from leadlake.plans import identity, reports
 from leadlake.sources.raw import RawTables
 
@@ -115,3 +116,17 @@ def test_offer_quantiles_rank_error(spark):
     for q, v in [(0.5, jan.p50), (0.9, jan.p90), (0.99, jan.p99)]:
         assert abs(v - q * 1000) <= 10
     assert got[dt.date(2024, 2, 1)].n == 5
+
+
+def test_long_chains_and_isolated_nodes(spark):
+    """Descending and shuffled chains are the slowest shapes for label propagation."""
+    n = 1000
+    chain = [(i + 1, i) for i in range(1, n)]
+    other = list(range(5001, 5301))
+    random.Random(3).shuffle(other)
+    edges = spark.createDataFrame(chain + list(zip(other, other[1:])) + [(7, 7)], "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in [*range(1, n + 1), *other, 9999]], "id long")
+    got = {r.id: r.label for r in connected_components(nodes, edges).collect()}
+    assert got == {**{i: 1 for i in range(1, n + 1)}, **{i: 5001 for i in other}, 9999: 9999}
+    empty = connected_components(nodes, edges.limit(0))
+    assert empty.where("id = label").count() == n + 301
