@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm.storage import stored
-from leadlake.llm.words import Prefix, Texts, groups, mix, sliding_min, texts
+from leadlake.llm.words import Prefix, Texts, groups, joined, mix, sliding_min, texts
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeated = stored(_keep_repeated(runs, "short").drop("short"), "repeated-short")
     repeated = stored(_keep_repeated(repeated, "half"), "repeated-half")
 
-    kinds = repeated.groupBy("half").agg((F.min("run") == F.max("run")).alias("whole"))
+    kinds = stored(repeated.groupBy("half").agg((F.min("run") == F.max("run")).alias("whole")), "kinds")
     known = repeated.join(kinds, "half")
     mixed = known.where("not whole")
     one_copy = stored(mixed.groupBy("run").agg(
@@ -60,8 +60,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     place = F.struct("run", "at")
     again = windows.groupBy("full").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("full")
     every = F.lit(-1).cast("long")
-    masks = windows.join(again, "full").select("run", F.expr("shiftleft(1L, at)").alias("mask")).unionByName(
+    masks = windows.join(stored(again, "repeated-full"), "full").select("run", F.expr("shiftleft(1L, at)").alias("mask")).unionByName(
         one_copy.where("copies > 1").select("run", every.alias("mask"))).groupBy("run").agg(F.bit_or("mask").alias("mask"))
+    masks = stored(masks, "masks")
 
     marks = known.where("whole").select("t", "lo", "n", every.alias("mask")).unionByName(
         mixed.join(masks, "run").select("t", "lo", "n", "mask"))
@@ -73,8 +74,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def _keep_repeated(runs: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once."""
-    return runs.join(runs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key), key)
+    """The rows whose key occurs more than once.
+
+    The keys are written first: Spark splits a hot key only where both sides of a join come straight from
+    a shuffle.
+    """
+    return runs.join(stored(runs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key), key), key)
 
 
 def _run_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -159,19 +164,7 @@ def _kept_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             words = np.diff(part.words)
             kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[part.words])
             ids = batch.column("id").slice(part.first, len(part))
-            yield pa.record_batch([ids, pa.array(words), pa.array(words - kept), _joined(part, keep, kept)],
+            data, offsets = joined(part, keep, kept)
+            text = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+            yield pa.record_batch([ids, pa.array(words), pa.array(words - kept), text],
                                   names=["id", "n_words", "n_removed", "kept_text"])
-
-
-def _joined(part: Texts, keep: np.ndarray, kept: np.ndarray) -> pa.Array:
-    """The kept words of each text with one blank between them."""
-    start, size = part.start[keep], part.end[keep] - part.start[keep] + 1
-    last = np.cumsum(kept)[kept > 0] - 1
-    size[last] -= 1
-    data = np.append(part.data, np.uint8(0x20))[groups(start, size)]
-    ends = np.cumsum(size)
-    blanks = np.ones(len(size), dtype=bool)
-    blanks[last] = False
-    data[ends[blanks] - 1] = 0x20
-    offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(kept)])]
-    return pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())

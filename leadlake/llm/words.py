@@ -127,3 +127,19 @@ def groups(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices ``starts[k] .. starts[k] + lengths[k] - 1`` of all k, one after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()), dtype=np.int64)
+
+
+def joined(part: Texts, keep: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kept words of each text with one blank between them: all bytes, and where each text starts.
+
+    ``keep`` marks the words, ``kept`` has their number in each text.
+    """
+    start, size = part.start[keep], part.end[keep] - part.start[keep] + 1
+    last = np.cumsum(kept)[kept > 0] - 1
+    size[last] -= 1
+    data = np.append(part.data, np.uint8(0x20))[groups(start, size)]
+    ends = np.cumsum(size)
+    blanks = np.ones(len(size), dtype=bool)
+    blanks[last] = False
+    data[ends[blanks] - 1] = 0x20
+    return data, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(kept)])]
