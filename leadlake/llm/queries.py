@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.llm.line_dedup import remove_repeated_lines
+from leadlake.llm.packing import pack
+from leadlake.llm.simhash_dedup import near_duplicates
 from leadlake.llm.substring_dedup import remove_repeated_passages
 
 
@@ -16,3 +21,23 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of 35 words and more that also stand elsewhere in the corpus."""
     kept = remove_repeated_passages(_table(spark, folder, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without later occurrences of three-line windows, with their lines before and after."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
+    kept = remove_repeated_lines(docs)
+    left = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")))
+    return kept.select("doc_id", "n_lines", left.alias("n_kept"), "text")
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in training sequences of at most 1024 tokens, one row for each piece."""
+    pieces = pack(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by fingerprints of three-word shingles at most three bits apart."""
+    found = near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
