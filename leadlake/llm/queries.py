@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.llm.decontamination import with_benchmark_matches
 from leadlake.llm.line_dedup import remove_repeated_lines
 from leadlake.llm.packing import pack
+from leadlake.llm.quality import score, train
 from leadlake.llm.simhash_dedup import near_duplicates
 from leadlake.llm.substring_dedup import remove_repeated_passages
 
@@ -41,3 +43,18 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by fingerprints of three-word shingles at most three bits apart."""
     found = near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of four in five documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    documents = _table(spark, folder, "documents")
+    model = train(documents, _table(spark, folder, "labels").where(~held_out))
+    found = score(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place where a document holds a benchmark item or a near copy of one."""
+    found = with_benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
