@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.llm.chat import rotate_perspectives
 from leadlake.llm.decontamination import with_benchmark_matches
+from leadlake.llm.embedding_dedup import near_duplicate_vectors
+from leadlake.llm.html_text import with_main_text
 from leadlake.llm.line_dedup import remove_repeated_lines
 from leadlake.llm.packing import pack
 from leadlake.llm.quality import score, train
 from leadlake.llm.simhash_dedup import near_duplicates
 from leadlake.llm.substring_dedup import remove_repeated_passages
+from leadlake.llm.warc import read_captures, write_archives, write_index
+from leadlake.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +63,28 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every place where a document holds a benchmark item or a near copy of one."""
     found = with_benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of at least 0.98."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back through their capture index."""
+    root = work_dir(spark, "web-archive")
+    write_archives(_table(spark, folder, "pages"), f"{root}/archives", revisit_bytes=0)
+    write_index(spark, f"{root}/archives", f"{root}/index")
+    captures = read_captures(spark, f"{root}/archives", f"{root}/index")
+    return captures.select(F.col("record").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+                           F.col("kind").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations, rendered once for each participant as the assistant."""
+    return rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages."""
+    return with_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
