@@ -29,12 +29,13 @@ _MATCHES = "array<struct<item_id:{},start:long,length:long,similarity:double>>"
 
 
 def with_benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id",
-                           item_text: str = "text", shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` with a column ``matches``: the item, first word, length and similarity of each match.
+                           item_text: str = "text", shingle: int = 5, similarity: float = 0.8,
+                           name: str = "matches") -> DataFrame:
+    """The rows of ``docs`` with a column ``name``: the item, first word, length and similarity of each match.
 
     Words are compared with A to Z lower-cased. Of overlapping matches with one item the most similar, then
     the first, counts. Null or empty texts match nothing, nor do items shorter than a shingle. Items with
-    equal text all match. A column named ``matches`` is replaced.
+    equal text all match. A column that has the name already is replaced.
     """
     items = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).where("text is not null").distinct()
     count, chars = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
@@ -42,10 +43,10 @@ def with_benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "t
     of = _MATCHES.format(items.schema["item_id"].dataType.simpleString())
     parts = [unused(docs, f"matches_{k}") for k in range(blocks)]
     out = docs
-    for k, name in enumerate(parts):
+    for k, part in enumerate(parts):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        out = out.withColumn(name, _matcher(docs, block, of, shingle, similarity)(text_col))
-    return out.withColumn("matches", F.concat(*parts)).drop(*parts)
+        out = out.withColumn(part, _matcher(docs, block, of, shingle, similarity)(text_col))
+    return out.withColumn(name, F.concat(*parts)).drop(*parts)
 
 
 def _matcher(docs: DataFrame, block: pa.Table, of: str, shingle: int, similarity: float):

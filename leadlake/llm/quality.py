@@ -221,14 +221,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit(features, weight, count, label, share / share.mean())
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", keep: bool = False) -> DataFrame:
-    """The ``score`` (0 to 1) of every document, next to its id; with ``keep``, next to all its columns.
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", keep: bool = False,
+          name: str = "score") -> DataFrame:
+    """The score (0 to 1) of every document in column ``name``, next to its id; with ``keep``, next to all columns.
 
-    Null, empty and blank texts count as one empty line. A column named ``score`` is replaced.
+    Null, empty and blank texts count as one empty line. A column that has the name already is replaced.
     """
     @F.arrow_udf("double")
     def quality(column: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([model.score(*line_features(column.slice(k, 1000))) for k in range(0, len(column), 1000)])
                         if len(column) else np.zeros(0))
-    return (docs if keep else docs.select(id_col, text_col)).withColumn("score", quality(text_col)).select(
-        *([c for c in docs.columns if c != "score"] if keep else [id_col]), "score")
+    others = [F.col(c) for c in docs.columns if c != name] if keep else [F.col(id_col)]
+    return docs.select(*others, quality(text_col).alias(name))
