@@ -75,7 +75,7 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "web-archive")
     write_archives(_table(spark, folder, "pages"), f"{root}/archives", revisit_bytes=0)
     write_index(spark, f"{root}/archives", f"{root}/index")
-    captures = read_captures(spark, f"{root}/archives", f"{root}/index")
+    captures = read_captures(spark, f"{root}/index")
     return captures.select(F.col("record").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
                            F.col("kind").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
 

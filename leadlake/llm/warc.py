@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.fs as fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,12 +158,16 @@ def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield block()
 
 
-def read_captures(spark: SparkSession, archives: str, index: str) -> DataFrame:
-    """Every capture that the index lists, read from its byte range."""
+def read_captures(spark: SparkSession, index: str) -> DataFrame:
+    """Every capture that the index lists, read from its byte range.
+
+    The tasks open the archives themselves, so the archives have to lie where pyarrow can open them: a
+    shared folder, HDFS or an object store.
+    """
     entries = spark.read.parquet(f"{index}/blocks").select("block").mapInArrow(_unpacked, _ENTRY)
     # An archive has at most ARCHIVE_RECORDS captures.
-    ranges = entries.groupBy("path").agg(F.collect_list(F.struct("offset", "length")).alias("ranges"))
-    return _files(spark, archives).join(ranges, "path").select("content", "ranges").mapInArrow(_range_batches, _CAPTURE)
+    ranges = entries.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges"))
+    return ranges.mapInArrow(_range_batches, _CAPTURE)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +182,12 @@ def _range_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     names = [c.split()[0] for c in _CAPTURE.split(", ")]
     schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.string()) for n in names])
     for batch in batches:
-        for content, ranges in zip(batch.column("content"), batch.column("ranges").to_pylist()):
-            data = content.as_buffer()
-            for first in range(0, len(ranges), 500):
-                yield pa.RecordBatch.from_pylist([parse_record(data.slice(r["offset"], r["length"]).to_pybytes())
-                                                  for r in ranges[first:first + 500]], schema)
+        for path, ranges in zip(batch.column("path").to_pylist(), batch.column("ranges").to_pylist()):
+            store, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+            with store.open_input_file(name) as archive:
+                for first in range(0, len(ranges), 500):
+                    yield pa.RecordBatch.from_pylist([parse_record(archive.read_at(r["length"], r["offset"]))
+                                                      for r in ranges[first:first + 500]], schema)
 
 
 def find_captures(spark: SparkSession, index: str, url: str) -> list[dict]:

@@ -23,7 +23,7 @@ def test_round_trip(spark, monkeypatch):
     root = work_dir(spark, "archive-test")
     warc.write_archives(pages, f"{root}/archives")
     warc.write_index(spark, f"{root}/archives", f"{root}/index")
-    got = {int(r.record): r for r in warc.read_captures(spark, f"{root}/archives", f"{root}/index").collect()}
+    got = {int(r.record): r for r in warc.read_captures(spark, f"{root}/index").collect()}
     assert len(got) == len(htmls)
     first = {}
     for i, html in enumerate(htmls):
@@ -47,6 +47,6 @@ def test_odd_ids_and_empty_table(spark):
         root = work_dir(spark, f"archive-odd-{k}")
         warc.write_archives(table, f"{root}/archives")
         warc.write_index(spark, f"{root}/archives", f"{root}/index")
-        rows = warc.read_captures(spark, f"{root}/archives", f"{root}/index").collect()
+        rows = warc.read_captures(spark, f"{root}/index").collect()
         assert sorted((r.record or "", r.kind, r.refers_to or "") for r in rows) == ([
             ("", "response", ""), ("", "revisit", "1"), ("1", "response", ""), ("1", "response", ""), ("2", "revisit", "1")] if k == 0 else [])
