@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in slices of about so many bytes (a longer text is a slice of its own).
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
