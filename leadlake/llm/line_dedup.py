@@ -62,8 +62,9 @@ def _without(width: int):
     @F.arrow_udf("string")
     def without(texts: pa.Array, marks: pa.Array) -> pa.Array:
         out = []
-        for text, starts in zip(texts.to_pylist(), marks.to_pylist()):
-            if text and starts:
+        for text, starts in zip(texts, marks):
+            text, starts = (text.as_py(), starts.as_py()) if starts.is_valid else (None, None)
+            if text:
                 places = _line_places(text)
                 gone = {places[i] for s in starts for i in range(s, s + width)}
                 text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)

@@ -204,8 +204,8 @@ def _compare(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     prints = rows["fingerprint"].to_numpy()
     values, home = prints.view(np.uint64), int(rows["home"].sum())
     forest = Forest(len(values))
-    for begin in range(0, home, 256):
-        apart = np.bitwise_count(values[begin:min(begin + 256, home), None] ^ values[None, begin:])
+    for begin in range(0, home, 64):
+        apart = np.bitwise_count(values[begin:min(begin + 64, home), None] ^ values[None, begin:])
         a, b = np.nonzero(apart <= max_bits)
         forest.link(a[a < b] + begin, b[a < b] + begin)
     a, b = forest.links()
