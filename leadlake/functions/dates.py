@@ -27,21 +27,17 @@ def month_start(c: Column) -> Column:
     return F.trunc(F.to_date(c), "month")
 
 
-def day_of(c: Column) -> Column:
-    return F.to_date(c)
-
-
 def format_day_month_year(c: Column) -> Column:
     """A date or timestamp as ``dd/MM/yyyy`` text."""
     return F.date_format(c, "dd/MM/yyyy")
 
 
-def hours_between(end: Column, start: Column) -> Column:
-    """Elapsed hours between two timestamps, as a double."""
-    seconds = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return seconds.cast("double") / F.lit(3_600_000_000.0)
+def micros_between(end: Column, start: Column) -> Column:
+    """Elapsed microseconds between two timestamps without zone, whatever the session's time zone."""
+    seconds = (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
-def is_expired(deadline: Column, as_of: Column) -> Column:
-    """A deadline that is strictly before the reference day."""
-    return F.to_date(deadline) < as_of
+def hours_between(end: Column, start: Column) -> Column:
+    """Elapsed hours between two timestamps, as a double."""
+    return micros_between(end, start).cast("double") / F.lit(3_600_000_000.0)

@@ -29,10 +29,6 @@ def decode_sex(code: Column) -> Column:
     return decode_codes(code, ["M", "F"])
 
 
-def digits_only(c: Column) -> Column:
-    return F.regexp_replace(c, r"[^0-9]", "")
-
-
 def to_boolean_flag(c: Column) -> Column:
     """0 is false, any other number true, NULL stays NULL."""
     return c != F.lit(0)

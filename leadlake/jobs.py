@@ -19,7 +19,7 @@ from leadlake.plans import auctions, cases, disputes, funnel, identity, propensi
 from leadlake.schemas import raw_schema
 from leadlake.session import materialize, work_dir
 from leadlake.sources import publish
-from leadlake.sources.raw import RawTables
+from leadlake.sources.raw import RawTables, raw_path
 from leadlake.sources.seeds import action_rules, load_action_rules as _load_action_rules
 from leadlake.streaming import landing, log_counts, passages, payments
 
@@ -217,7 +217,7 @@ def _log(raw: RawTables) -> DataFrame:
 
 def _disputed_leads(raw: RawTables, pt_br: bool = False) -> DataFrame:
     return disputes.disputed_leads(raw.tb_crm_clientes, raw.tb_usuarios, raw.tb_funcao, raw.tb_sedes, _log(raw),
-                                   pt_br=pt_br)
+                                   raw.tb_crm_resultado_lead, pt_br=pt_br)
 
 
 def disputed_leads(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -284,15 +284,14 @@ def source_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Reference day for reports that compare deadlines with "today"; fixed so results are reproducible.
-DEFAULT_AS_OF = dt.date(2025, 1, 1)
+DEFAULT_AS_OF = dt.date(2025, 7, 1)
 
 
 # ---- publishing ---------------------------------------------------------------------------------------
 
 def register_staging_view(spark: SparkSession, raw_dir: str, name: str = "stg_branches") -> DataFrame:
     """Expose the branch staging view to SQL under ``name`` and select everything from it."""
-    publish.publish_view(stg_branches(spark, raw_dir), name)
-    return spark.sql(f"SELECT * FROM `{name}`")
+    return publish.publish_file_view(spark, name, raw_path(raw_dir, "tb_sedes"), staging.BRANCH_COLUMNS)
 
 
 def publish_mart_table(spark: SparkSession, raw_dir: str, name: str = "recognized_sales",
@@ -359,26 +358,37 @@ def lead_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- jobs over extra raw tables (customers, case events, price tables, payloads) ---------------------
 
-def attributed_sales_with(spark: SparkSession, raw_dir: str, tb_clientes: DataFrame) -> DataFrame:
-    """Sales credited to auctioned leads, given the raw customer table."""
+def stg_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return sales.stg_customers(raw.tb_clientes, raw.tb_crm_clientes)
+
+
+def stg_case_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return cases.stg_case_events(RawTables(spark, raw_dir).tb_processos_eventos)
+
+
+def stg_conversions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return staging.stg_conversions(RawTables(spark, raw_dir).tb_qualificacao_rds)
+
+
+def attributed_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales credited to auctioned leads."""
     raw = RawTables(spark, raw_dir)
     actions = funnel.funnel_actions(raw.tb_crm_log_clientes, action_rules(spark))
     return sales.attributed_sales(
         _auction_outcomes(raw), staging.lead_dimension(staging.stg_leads(raw.tb_crm_clientes)),
-        funnel.leads_with_passages(actions), sales.stg_customers(tb_clientes, raw.tb_crm_clientes),
+        funnel.leads_with_passages(actions), sales.customer_leads(raw.tb_clientes, raw.tb_crm_clientes),
         _recognized_sales(raw))
 
 
-def attribution_rate_by_branch_with(spark: SparkSession, raw_dir: str, tb_clientes: DataFrame) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
-    return reports.attribution_rate_by_branch(_recognized_sales(raw), attributed_sales_with(spark, raw_dir, tb_clientes))
+def attribution_rate_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.attribution_rate_by_branch(_recognized_sales(RawTables(spark, raw_dir)), attributed_sales(spark, raw_dir))
 
 
-def overdue_cases_with(spark: SparkSession, raw_dir: str, tb_processos_eventos: DataFrame,
-                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Open cases whose latest progress event has a deadline before ``as_of``, given the raw events."""
+def overdue_cases(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open cases whose latest progress event has a deadline before ``as_of``."""
     raw = RawTables(spark, raw_dir)
-    return cases.overdue_cases(_stg_cases(raw), cases.stg_case_events(tb_processos_eventos), as_of)
+    return cases.overdue_cases(_stg_cases(raw), cases.stg_case_events(raw.tb_processos_eventos), as_of)
 
 
 # ---- models ------------------------------------------------------------------------------------------

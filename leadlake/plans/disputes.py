@@ -64,11 +64,12 @@ def dispute_facts(log: DataFrame) -> DataFrame:
 
 
 def disputed_leads(leads: DataFrame, tb_usuarios: DataFrame, tb_funcao: DataFrame, tb_sedes: DataFrame,
-                   log: DataFrame, pt_br: bool = False) -> DataFrame:
+                   log: DataFrame, results: DataFrame | None = None, pt_br: bool = False) -> DataFrame:
     """Disputed leads with owner, branch, dispute date, award dates, price paid and ruling status.
 
     A lead qualifies when its owner has a role whose branch exists and it has a dispute log row. It
     gives one row per log row mentioning the award, or one row with no award date. Newest dispute first.
+    ``results`` names the lead's result code; without it the reason is null.
     """
     owners = (
         tb_usuarios.select(F.col("id").alias("id_funcionario"), F.lower("nome").alias("funcionario"), "id_grupo")
@@ -78,7 +79,12 @@ def disputed_leads(leads: DataFrame, tb_usuarios: DataFrame, tb_funcao: DataFram
               F.col("_branch") == F.col("id_sede"), "inner")
     )
     lead_rows = leads.select(F.col("id").alias("id_lead"), F.upper("nome").alias("nome"),
-                             F.col("telefone1").alias("telefone"), "id_usuario")
+                             F.col("telefone1").alias("telefone"), "id_usuario", *(["id_resultado_lead"] if results is not None else []))
+    if results is None:
+        lead_rows = lead_rows.withColumn("motivo", F.lit(None).cast("string"))
+    else:
+        lead_rows = lead_rows.join(results.select(F.col("id_resultado").alias("id_resultado_lead"), F.col("resultado").alias("motivo")),
+                                   "id_resultado_lead", "left")
     facts = dispute_facts(log)
     qualified = (
         lead_rows.join(facts, F.col("id_lead") == F.col("_lead"), "inner")
@@ -102,7 +108,7 @@ def disputed_leads(leads: DataFrame, tb_usuarios: DataFrame, tb_funcao: DataFram
     )
     out = rows.select(
         "id_lead", "nome", "telefone", "unidade", "id_sede", "funcionario", "id_funcionario",
-        F.lit(None).cast("string").alias("motivo"),
+        "motivo",
         format_day_month_year(F.col("_dispute.data")).alias("data_contestacao"),
         format_day_month_year(F.col("_a_data")).alias("data_arremate"),
         amount.alias("valor_final"),

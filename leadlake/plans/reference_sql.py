@@ -1,12 +1,14 @@
 """Reference SQL kept beside the plans: an independent statement of what each query returns.
 
 The files in ``sql/`` are written for an embedded SQL engine over the raw tables registered as views
-under their own names; tests run them and compare with the Spark jobs.
+under their own names; tests run them and compare with the Spark jobs. ``{name}`` stands for the query of
+the file with that name.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -17,4 +19,4 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+        return re.sub(r"\{([a-z_]+)\}", lambda m: f"(\n{reference_sql(m[1])}\n)", fh.read())

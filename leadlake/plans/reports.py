@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.constants import BUSINESS, Business
-from leadlake.functions.dates import month_start
+from leadlake.functions.dates import micros_between, month_start
 from leadlake.session import materialize
 
 
@@ -29,8 +29,7 @@ def passage_duration_by_outcome(first_exit_passages: DataFrame) -> DataFrame:
     order in which partial sums are combined.
     """
     closed = F.col("data_saida").isNotNull()
-    micros = F.when(closed, F.unix_micros(F.col("data_saida").cast("timestamp"))
-                    - F.unix_micros(F.col("data_entrada").cast("timestamp")))
+    micros = micros_between(F.col("data_saida"), F.col("data_entrada"))
     per_hour = F.lit(3_600_000_000.0)
     agg = first_exit_passages.groupBy("acao_entrada", "status").agg(
         F.count(F.lit(1)).alias("passages"), F.count_if(closed).alias("closed"),

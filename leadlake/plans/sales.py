@@ -57,16 +57,23 @@ def is_placeholder_phone(phone: Column) -> Column:
     return phone.isNull() | (phone == "") | phone.rlike(r"^0+\z")
 
 
+def customer_leads(tb_clientes: DataFrame, tb_crm_clientes: DataFrame) -> DataFrame:
+    """Pairs of a customer (``id``) and a lead (``id_crm``) with the same real phone.
+
+    Placeholder phones identify nobody: they would credit every such sale to every such lead.
+    """
+    phone = lambda df, name: df.where(~is_placeholder_phone(F.col("telefone1"))).select(F.col("id").alias(name), "telefone1")
+    return phone(tb_clientes, "id").join(phone(tb_crm_clientes, "id_crm"), "telefone1").select("id", "id_crm")
+
+
 def stg_customers(tb_clientes: DataFrame, tb_crm_clientes: DataFrame) -> DataFrame:
-    """Customers linked to CRM leads that share their exact main phone, many to many.
+    """Customers linked to CRM leads that have the same main phone, many to many.
 
-    Placeholder phones (empty, all zeros) are not links: they would join every such customer to every
-    such lead. Customers without a matching lead are dropped.
+    Phones are compared as exact text, so empty and all-zero ones pair with their like; null pairs with
+    nothing. Customers without a matching lead are dropped.
     """
-    leads = tb_crm_clientes.select(F.col("id").alias("id_crm"), F.col("telefone1").alias("_lead_phone")).where(
-        ~is_placeholder_phone(F.col("_lead_phone")))
-    c = tb_clientes.where(~is_placeholder_phone(F.col("telefone1")))
-    linked = c.join(leads, F.col("telefone1") == F.col("_lead_phone"), "inner")
+    leads = tb_crm_clientes.select(F.col("id").alias("id_crm"), F.col("telefone1").alias("_lead_phone"))
+    linked = tb_clientes.join(leads, F.col("telefone1") == F.col("_lead_phone"), "inner")
     return linked.select(
         "id",
         F.trim(F.upper("nome")).alias("nome"),

@@ -22,7 +22,7 @@ last_ruling AS (
 award_rows AS (SELECT id_cliente, data FROM log WHERE acao ILIKE '%lead arrematado%'),
 disputed AS (
     SELECT c.id AS id_lead, upper(c.nome) AS nome, c.telefone1 AS telefone, o.unidade, o.id_sede, o.funcionario,
-           o.id_funcionario, NULL::VARCHAR AS motivo, strftime(d.data, '%d/%m/%Y') AS data_contestacao,
+           o.id_funcionario, r.resultado AS motivo, strftime(d.data, '%d/%m/%Y') AS data_contestacao,
            strftime(aw.data, '%d/%m/%Y') AS data_arremate,
            CASE WHEN strpos(la.acao, 'R$') > 0 THEN TRY_CAST(NULLIF(replace(regexp_replace(
                substr(la.acao, strpos(la.acao, 'R$') + 2), '[^0-9,.]', '', 'g'), ',', '.'), '') AS DECIMAL(10,2))
@@ -32,6 +32,7 @@ disputed AS (
            d.id AS dispute_id
     FROM tb_crm_clientes c
     JOIN owner o ON o.id_funcionario = c.id_usuario
+    LEFT JOIN tb_crm_resultado_lead r ON r.id_resultado = c.id_resultado_lead
     JOIN last_dispute d ON d.id_cliente = c.id
     LEFT JOIN last_award la ON la.id_cliente = c.id
     LEFT JOIN last_ruling lr ON lr.id_cliente = c.id

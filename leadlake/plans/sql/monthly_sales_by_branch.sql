@@ -1,79 +1,4 @@
--- Sales count and value per selling branch and month.
-WITH tokens AS (
-    SELECT *, unnest(string_split(id_processos, ',')) AS tok FROM tb_processos_agrupados
-),
-bundles AS (
-    SELECT id, TRY_CAST(trim(tok) AS BIGINT) AS id_processo
-    FROM tokens
-    WHERE regexp_full_match(trim(tok), '-?[0-9]+') AND TRY_CAST(trim(tok) AS BIGINT) IS NOT NULL
-),
-lines AS (SELECT * FROM tb_processos_tipopgto WHERE id_processo IS NOT NULL),
-legacy AS (
-    SELECT id_processo, 'legacy' AS origem_valor, sum(valor) AS valor, 1 AS prio
-    FROM lines WHERE id_tipopgto IS NOT NULL AND id_tipopgto <> 767 GROUP BY id_processo
-),
-direct AS (
-    SELECT l.id_processo, 'direct' AS origem_valor, sum(l.valor) AS valor, 2 AS prio
-    FROM lines l JOIN tb_transacoes t ON t.id_processo_tipopgto = l.id
-    WHERE l.id_tipopgto = 767 GROUP BY l.id_processo
-),
-bundled AS (
-    SELECT id_processo, 'bundled' AS origem_valor, valor, 3 AS prio FROM (
-        SELECT l.id_processo, l.valor, row_number() OVER (PARTITION BY l.id_processo ORDER BY l.id) AS rn
-        FROM lines l
-        WHERE l.id_tipopgto = 767
-          AND l.id_processo IN (SELECT b.id_processo FROM bundles b JOIN tb_transacoes t ON t.id_agrupamento = b.id)
-    ) WHERE rn = 1
-),
-cand AS (SELECT * FROM legacy UNION ALL SELECT * FROM direct UNION ALL SELECT * FROM bundled),
-chosen AS (
-    SELECT id_processo, valor FROM (
-        SELECT *, row_number() OVER (PARTITION BY id_processo ORDER BY prio) AS rn FROM cand
-    ) WHERE rn = 1
-),
-cases AS (
-    SELECT p.id, p.id_cliente, p.id_servico, trim(p.ait) AS ait, trim(upper(p.placa)) AS placa, p.uf_placa,
-           p.id_orgao, trim(p.status) AS status, p.id_usuario_responsavel, p.id_usuario_cadastro,
-           f.id_sede AS id_sede_cadastro, trim(lower(p.observacao)) AS observacao, trim(upper(p.chassi)) AS chassi,
-           trim(p.renavam) AS renavam, trim(p.numero_processamento) AS numero_processamento, p.id_nivel,
-           p.id_multiplicador, p.cod_ajuda, p.data_cadastro, p.instancia, p.id_origem,
-           c.valor::DECIMAL(38,8) AS valor_processo
-    FROM tb_processos p
-    JOIN chosen c ON c.id_processo = p.id
-    JOIN tb_usuarios u ON u.id = p.id_usuario_cadastro
-    JOIN tb_funcao f ON f.id = u.id_grupo
-),
-paid AS (SELECT * FROM tb_transacoes WHERE status = 'Pago'),
-pays AS (
-    SELECT id_processo AS case_id, id AS tx, data_criacao_transacao AS d FROM paid WHERE id_processo IS NOT NULL
-    UNION ALL
-    SELECT b.id_processo, p.id, p.data_criacao_transacao FROM paid p JOIN bundles b ON b.id = p.id_agrupamento
-),
-first_paid AS (
-    SELECT case_id AS id_processo, min(d) AS data_primeiro_pagamento, count(DISTINCT tx) AS n_pagamentos
-    FROM pays GROUP BY case_id
-),
-old_model AS (
-    SELECT c.id, c.data_cadastro AS d FROM cases c JOIN tb_sedes s ON s.id = c.id_sede_cadastro
-    WHERE (s.id_modelo = 5 OR (s.data_mudanca_modelo IS NOT NULL AND c.data_cadastro::DATE <= s.data_mudanca_modelo))
-      AND c.status IS NOT NULL AND c.status NOT IN ('Cancelado', 'Cancelado Cliente') AND c.id_sede_cadastro <> 1
-),
-new_model AS (
-    SELECT c.id, fp.data_primeiro_pagamento AS d
-    FROM cases c JOIN tb_sedes s ON s.id = c.id_sede_cadastro JOIN first_paid fp ON fp.id_processo = c.id
-    WHERE s.id_modelo IS NOT NULL AND s.id_modelo <> 5
-),
-pick AS (
-    SELECT id, d FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY d ASC NULLS LAST) AS rn
-        FROM (SELECT * FROM old_model UNION ALL SELECT * FROM new_model)
-    ) WHERE rn = 1
-),
-sales AS (
-    SELECT c.id AS id_processo, c.id_cliente, c.id_servico, c.id_usuario_cadastro, c.id_sede_cadastro AS id_sede,
-           pick.d AS data_compra, c.id_origem, c.valor_processo AS valor
-    FROM cases c JOIN pick ON pick.id = c.id
-)
-SELECT id_sede, date_trunc('month', data_compra)::DATE AS month, count(*) AS sales,
-       sum(valor)::DECIMAL(38,8) AS valor_total
-FROM sales GROUP BY 1, 2
+-- Recognised sales per branch and month.
+SELECT id_sede, date_trunc('month', data_compra)::DATE AS month, count(*) AS sales, sum(valor)::DECIMAL(38,8) AS valor_total
+FROM {recognized_sales}
+GROUP BY ALL

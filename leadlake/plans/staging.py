@@ -98,21 +98,15 @@ def lead_dimension(leads: DataFrame) -> DataFrame:
     )
 
 
+BRANCH_COLUMNS = [
+    "id", "upper(sede) AS sede", "cnpj", "CAST(id_sede_status AS INT) AS id_sede_status", "cep",
+    *[f"CAST({c} AS DATE) AS {c}" for c in ("data_inicio_contrato", "data_fim_contrato", "data_inicio_operacao", "data_fim_operacao")],
+    "operador", "CAST(is_view_bolsa AS INT) AS is_view_bolsa", "id_modelo", "CAST(data_mudanca_modelo AS DATE) AS data_mudanca_modelo"]
+
+
 def stg_branches(tb_sedes: DataFrame) -> DataFrame:
     """Franchise branches: upper-cased name, typed contract and operation dates."""
-    return tb_sedes.select(
-        "id",
-        F.upper("sede").alias("sede"),
-        "cnpj",
-        F.col("id_sede_status").cast("int").alias("id_sede_status"),
-        "cep",
-        *[F.col(c).cast("date").alias(c) for c in (
-            "data_inicio_contrato", "data_fim_contrato", "data_inicio_operacao", "data_fim_operacao")],
-        "operador",
-        F.col("is_view_bolsa").cast("int").alias("is_view_bolsa"),
-        "id_modelo",
-        F.col("data_mudanca_modelo").cast("date").alias("data_mudanca_modelo"),
-    )
+    return tb_sedes.selectExpr(*BRANCH_COLUMNS)
 
 
 def stg_users(tb_usuarios: DataFrame, tb_funcao: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,9 @@ def apply_changes(current: DataFrame, changes: DataFrame, key: list[str], cursor
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Replace target rows whose key occurs in the batch, add new keys, keep the rest.
 
-    The result takes the batch's columns; replaying the batch changes nothing.
+    The result takes the batch's columns; replaying the batch changes nothing. NULL keys match NULL keys.
     """
-    kept = target.join(batch.select(*keys), keys, "left_anti")
+    new = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    kept = target.join(new, same, "left_anti")
     return kept.unionByName(batch, allowMissingColumns=True).select(*batch.columns)

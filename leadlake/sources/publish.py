@@ -14,6 +14,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_file_view(spark: SparkSession, name: str, path: str, columns: list[str]) -> DataFrame:
+    """Expose SQL expressions over a Parquet table's files under ``name``.
+
+    The view holds the query's text, not a resolved plan, so every read finds the files that are there then.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS SELECT {', '.join(columns)} FROM parquet.{_quote(path)}")
+    return spark.sql(f"SELECT * FROM {_quote(name)}")
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -10,9 +10,6 @@ from pyspark.sql.types import StructType
 ACTION_RULES_SCHEMA = "id_acao int, padrao_texto string, descricao string"
 ACTION_RULES_PATH = os.path.join(os.path.dirname(os.path.dirname(__file__)), "data", "log_action_rules.csv")
 
-# A seed is a hand-kept lookup; anything larger is a table, not a seed.
-MAX_SEED_ROWS = 1000
-
 
 def read_seed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Load a quoted UTF-8 CSV lookup with a header under a declared schema."""
@@ -38,7 +35,7 @@ _RULES_CACHE: dict[tuple[str, float], list[tuple[int, str, str]]] = {}
 def action_rules(spark: SparkSession, path: str = ACTION_RULES_PATH) -> list[tuple[int, str, str]]:
     """The rules as a short list, ordered by id, for building classification expressions.
 
-    The seed is bounded (checked against MAX_SEED_ROWS), so bringing it to the driver is safe. A local
+    The seed is a hand-kept file that ships with the code, so all of it fits on the driver. A local
     seed file is read once per version of the file.
     """
     key = (path, os.path.getmtime(path) if os.path.exists(path) else 0.0)
@@ -48,7 +45,5 @@ def action_rules(spark: SparkSession, path: str = ACTION_RULES_PATH) -> list[tup
 
 
 def _collect_rules(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
-    rows = load_action_rules(spark, path).orderBy("id_acao").limit(MAX_SEED_ROWS + 1).collect()
-    if len(rows) > MAX_SEED_ROWS:
-        raise ValueError(f"rule seed {path} has more than {MAX_SEED_ROWS} rows")
+    rows = load_action_rules(spark, path).orderBy("id_acao").collect()
     return [(int(r.id_acao), r.padrao_texto, r.descricao) for r in rows]

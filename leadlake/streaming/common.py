@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 BATCH_COL = "batch_id"
 
@@ -31,13 +32,14 @@ def write_batch_version(df: DataFrame, root: str, batch_id: int, extra_partition
         "partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL, *extra_partitions).parquet(root)
 
 
-def latest_rows(spark: SparkSession, root: str, key: list[str], columns: list[str]) -> DataFrame:
+def latest_rows(spark: SparkSession, root: str, key: list[str], columns: list[str], schema: StructType) -> DataFrame:
     """From a change log, the rows of the newest batch that wrote each key (one or more rows per key).
 
     The newest batch per key is a grouped maximum (reduced map-side) joined back on the key and batch,
     so a key with many rows is never gathered into one window partition. NULL keys match NULL keys.
+    ``schema`` is that of the written rows, so that a log without any rows can be read, too.
     """
-    log = spark.read.parquet(root)
+    log = spark.read.schema(StructType(schema.fields).add(BATCH_COL, LongType())).parquet(root)
     newest = log.groupBy(*[F.col(k).alias(f"_n_{k}") for k in key]).agg(F.max(BATCH_COL).alias("_newest"))
     cond = F.col(BATCH_COL) == F.col("_newest")
     for k in key:

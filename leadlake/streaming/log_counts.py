@@ -28,4 +28,4 @@ def stream_log_action_counts(spark: SparkSession, source: str, schema: str, rule
          .foreachBatch(lambda df, batch_id: write_batch_version(df, changes, batch_id))
          .trigger(availableNow=True).start())
     run_available(q)
-    return latest_rows(spark, changes, ["day", "id_acao"], COLUMNS)
+    return latest_rows(spark, changes, ["day", "id_acao"], COLUMNS, counts.schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadlake.constants import BUSINESS, Business
 from leadlake.plans.funnel import PASSAGE_COLUMNS, lead_passages
@@ -11,6 +12,8 @@ from leadlake.plans.staging import stg_lead_log
 from leadlake.streaming.common import BATCH_COL, file_stream, latest_rows, run_available, write_batch_version
 
 BUCKET_COL = "lead_bucket"
+PASSAGE_SCHEMA = ("id_crm_cliente bigint, acao_entrada string, data_entrada timestamp_ntz, data_saida timestamp_ntz, "
+                  "ordem_passagem int, status string, chave_unica string")
 
 
 def stream_lead_passages(spark: SparkSession, source: str, schema: str, rules: list[tuple[int, str, str]],
@@ -31,7 +34,7 @@ def stream_lead_passages(spark: SparkSession, source: str, schema: str, rules: l
     def restate(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(batch.withColumn(BUCKET_COL, bucket), store, batch_id, (BUCKET_COL,))
         touched = batch.select(F.col("id_cliente").alias("id_crm_cliente"), bucket.alias("_b")).distinct()
-        landed = spark.read.parquet(store)
+        landed = spark.read.schema(f"{schema}, {BATCH_COL} bigint, {BUCKET_COL} int").parquet(store)
         # Joining on the bucket as well lets dynamic partition pruning read only the touched buckets.
         relevant = landed.join(
             touched, (landed[BUCKET_COL] == touched["_b"]) & landed["id_cliente"].eqNullSafe(touched["id_crm_cliente"]),
@@ -50,5 +53,5 @@ def stream_lead_passages(spark: SparkSession, source: str, schema: str, rules: l
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(restate)
          .trigger(availableNow=True).start())
     run_available(q)
-    return latest_rows(spark, changes, ["id_crm_cliente"], PASSAGE_COLUMNS).where(
+    return latest_rows(spark, changes, ["id_crm_cliente"], PASSAGE_COLUMNS, StructType.fromDDL(PASSAGE_SCHEMA)).where(
         F.col("ordem_passagem").isNotNull())

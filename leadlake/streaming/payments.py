@@ -33,4 +33,4 @@ def stream_first_payments(spark: SparkSession, source: str, schema: str, out_roo
          .foreachBatch(lambda df, batch_id: write_batch_version(df, changes, batch_id))
          .trigger(availableNow=True).start())
     run_available(q)
-    return latest_rows(spark, changes, ["id_processo"], COLUMNS)
+    return latest_rows(spark, changes, ["id_processo"], COLUMNS, agg.schema)

@@ -83,3 +83,16 @@ def test_strict_modes_fail_on_bad_values(spark):
         one_col(spark, ['{"placa": ']).select(extract_paths(F.col("v"), {"p": ["placa"]}, strict=True)["p"]).collect()
     flags = [r[0] for r in one_col(spark, ["on", " OFF", "true", "0", "talvez", None]).select(text_to_boolean(F.col("v"))).collect()]
     assert flags == [True, False, True, False, None, None]
+
+
+def test_elapsed_hours_ignore_clock_changes(spark):
+    """The night of 2018-11-04 had 23 hours in Sao Paulo; timestamps without zone still lie 24 hours apart."""
+    from leadlake.functions.dates import hours_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2018-11-03 12:00:00' AS a, TIMESTAMP_NTZ'2018-11-04 12:00:00.5' AS b")
+        assert row.select(hours_between(row.b, row.a)).first()[0] == 24 + 0.5 / 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -8,7 +8,10 @@ from support import data_dir, duck, same_rows
 from leadlake import jobs
 from leadlake.plans.reference_sql import available, reference_sql
 
-NAMES = [n for n in available() if hasattr(jobs, n)]
+# Jobs that publish or stream a result return the same rows as the query of another job.
+SAME_ROWS = {"publish_mart_table": "recognized_sales", "publish_marts_jdbc": "recognized_sales",
+             "stream_lead_passages": "lead_passages", "register_staging_view": "stg_branches"}
+NAMES = [*available(), *SAME_ROWS]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -16,7 +19,7 @@ NAMES = [n for n in available() if hasattr(jobs, n)]
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
     actual = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
-    expected = duck(folder).execute(reference_sql(name)).fetchall()
+    expected = duck(folder).execute(reference_sql(SAME_ROWS.get(name, name))).fetchall()
     ok, why = same_rows(actual, expected)
     assert ok, f"{name} on {scale}: {why}"
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from support import data_dir, frame
 from leadlake.schemas import raw_schema, raw_struct
+from leadlake.session import work_dir
 from leadlake.sources.changes import apply_changes, upsert_by_key
 from leadlake.sources.ingest import ingest_files, ingest_jdbc
-from leadlake.sources.publish import publish_jdbc, publish_table, publish_view
+from leadlake.sources.publish import publish_file_view, publish_jdbc, publish_table, publish_view
 from leadlake.sources.raw import RawTables
 from leadlake.sources.seeds import action_rules, load_action_rules
 
@@ -41,6 +42,24 @@ def test_publish_table_replaces_and_keeps_old_version_on_failure(spark):
     assert sorted(tuple(r) for r in spark.table(f"mart.{name}").collect()) == [(2, "b"), (3, "c")]
 
 
+def test_view_sees_later_files(spark):
+    path = f"{work_dir(spark, 'view-test')}/t.parquet"
+    spark.range(3).write.parquet(path)
+    publish_file_view(spark, "some_rows", path, ["id + 1 AS id"])
+    assert spark.table("some_rows").count() == 3
+    spark.range(10, 15).write.mode("append").parquet(path)
+    assert sorted(r.id for r in spark.sql("SELECT * FROM some_rows").collect()) == [1, 2, 3, 11, 12, 13, 14, 15]
+    spark.range(2).write.mode("overwrite").parquet(path)
+    assert spark.table("some_rows").count() == 2
+
+
+def test_upsert_matches_null_keys(spark):
+    target = spark.createDataFrame([(None, 1, "old"), (1, 1, "old"), (2, 1, "kept")], "k long, n int, v string")
+    batch = spark.createDataFrame([(None, 1, "new"), (1, 1, "new"), (None, 2, "new")], "k long, n int, v string")
+    got = {(r.k, r.n): r.v for r in upsert_by_key(target, batch, ["k", "n"]).collect()}
+    assert got == {(None, 1): "new", (1, 1): "new", (None, 2): "new", (2, 1): "kept"}
+
+
 def test_publish_view_recomputes(spark):
     publish_view(spark.range(3), "three_rows")
     assert spark.sql("SELECT count(*) FROM three_rows").collect()[0][0] == 3

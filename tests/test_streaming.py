@@ -54,6 +54,17 @@ def test_first_payments_across_restarts(spark):
     assert bag(got) == bag(first_payments_aggregate(tx))
 
 
+def test_streams_without_output_rows(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    tx = RawTables(spark, data_dir("sf0.001")).tb_transacoes.where("status = 'Pendente'")
+    tx.write.parquet(f"{src}/tx")
+    assert stream_first_payments(spark, f"{src}/tx", raw_schema("tb_transacoes"), f"{out}/a", f"{out}/a-chk").count() == 0
+    RawTables(spark, data_dir("sf0.001")).tb_crm_log_clientes.where("id < 0").write.parquet(f"{src}/log")
+    args = raw_schema("tb_crm_log_clientes"), action_rules(spark)
+    assert stream_log_action_counts(spark, f"{src}/log", *args, f"{out}/b", f"{out}/b-chk").count() == 0
+    assert stream_lead_passages(spark, f"{src}/log", *args, f"{out}/c", f"{out}/c-chk").count() == 0
+
+
 def test_action_counts_count_copies_once(spark):
     log = RawTables(spark, data_dir("sf0.001")).tb_crm_log_clientes
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
