@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--raw", required=True, help="folder of the raw tables (one Parquet file per table)")
     run.add_argument("--out", help="write the result as Parquet to this path (replacing it)")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--state", help="folder where a stream job keeps its progress between runs")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(job_names()))
@@ -48,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
         from leadlake.session import local_session
 
         active = local_session()
-    result = getattr(jobs, args.job)(active, args.raw)
+    more = {"state": args.state} if args.state else {}
+    result = getattr(jobs, args.job)(active, args.raw, **more)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

@@ -24,6 +24,11 @@ from leadlake.sources.seeds import action_rules, load_action_rules as _load_acti
 from leadlake.streaming import landing, log_counts, passages, payments
 
 
+def _published(mart: DataFrame, name: str) -> DataFrame:
+    """Replace the mart's table in the session's warehouse folder and read it back."""
+    return publish.publish_table(mart, name, layer="mart")
+
+
 # ---- staging views ---------------------------------------------------------------------------------
 
 def stg_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def stg_leads(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def lead_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return staging.lead_dimension(stg_leads(spark, raw_dir))
+    """Publish the lead dimension and read it back."""
+    return _published(staging.lead_dimension(stg_leads(spark, raw_dir)), "dim_crm_leads")
 
 
 def stg_branches(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -124,11 +130,12 @@ def _recognized_sales(raw: RawTables) -> DataFrame:
 
 
 def recognized_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _recognized_sales(RawTables(spark, raw_dir))
+    """Publish the recognised sales and read them back."""
+    return _published(_recognized_sales(RawTables(spark, raw_dir)), "fact_vendas")
 
 
 def monthly_sales_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.monthly_sales_by_branch(recognized_sales(spark, raw_dir))
+    return reports.monthly_sales_by_branch(_recognized_sales(RawTables(spark, raw_dir)))
 
 
 def paid_volume_by_platform(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -144,26 +151,32 @@ def _funnel_actions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def lead_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return funnel.lead_passages(_funnel_actions(spark, raw_dir))
+    """Publish the funnel passages and read them back."""
+    return _published(funnel.lead_passages(_funnel_actions(spark, raw_dir)), "fact_crm_leads")
 
 
-def lead_passages_first_exit(spark: SparkSession, raw_dir: str) -> DataFrame:
+def _first_exit_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
     return funnel.lead_passages_first_exit(_funnel_actions(spark, raw_dir))
 
 
+def lead_passages_first_exit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the funnel passages with one row per entry and read them back."""
+    return _published(_first_exit_passages(spark, raw_dir), "fact_crm_leads_first_exit")
+
+
 def branch_funnel_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Funnel outcomes and win rate per owner branch and month of entry."""
     raw = RawTables(spark, raw_dir)
-    return reports.branch_funnel_conversion(lead_passages_first_exit(spark, raw_dir), raw.tb_crm_clientes,
+    return reports.branch_funnel_conversion(_first_exit_passages(spark, raw_dir), raw.tb_crm_clientes,
                                             raw.tb_usuarios, raw.tb_funcao)
 
 
 def funnel_outcomes_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.funnel_outcomes_by_month(lead_passages(spark, raw_dir))
+    return reports.funnel_outcomes_by_month(funnel.lead_passages(_funnel_actions(spark, raw_dir)))
 
 
 def passage_duration_by_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.passage_duration_by_outcome(lead_passages_first_exit(spark, raw_dir))
+    return reports.passage_duration_by_outcome(_first_exit_passages(spark, raw_dir))
 
 
 def log_actions_by_user_day(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -190,7 +203,8 @@ def _auction_outcomes(raw: RawTables) -> DataFrame:
 
 
 def auction_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _auction_outcomes(RawTables(spark, raw_dir))
+    """Publish the auction outcomes and read them back."""
+    return _published(_auction_outcomes(RawTables(spark, raw_dir)), "fact_leads_leiloados")
 
 
 def bid_volume_per_auction(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -198,7 +212,7 @@ def bid_volume_per_auction(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def auction_results_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.auction_results_by_month(auction_outcomes(spark, raw_dir))
+    return reports.auction_results_by_month(_auction_outcomes(RawTables(spark, raw_dir)))
 
 
 def bidder_activity_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -221,11 +235,12 @@ def _disputed_leads(raw: RawTables, pt_br: bool = False) -> DataFrame:
 
 
 def disputed_leads(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _disputed_leads(RawTables(spark, raw_dir))
+    """Publish the disputed leads, newest dispute first, and read them back."""
+    return _published(_disputed_leads(RawTables(spark, raw_dir)), "fact_leads_contestados")
 
 
 def disputes_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.disputes_by_branch(disputed_leads(spark, raw_dir))
+    return reports.disputes_by_branch(_disputed_leads(RawTables(spark, raw_dir)))
 
 
 def award_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -297,8 +312,7 @@ def register_staging_view(spark: SparkSession, raw_dir: str, name: str = "stg_br
 def publish_mart_table(spark: SparkSession, raw_dir: str, name: str = "recognized_sales",
                        layer: str = "Mart") -> DataFrame:
     """Publish the recognised sales mart as ``mart.recognized_sales`` and read it back."""
-    return publish.publish_table(recognized_sales(spark, raw_dir), name, layer=layer,
-                                 root=work_dir(spark, "warehouse"))
+    return publish.publish_table(_recognized_sales(RawTables(spark, raw_dir)), name, layer=layer)
 
 
 # Decimal columns wider than the embedded database allows keep their scale at a narrower precision.
@@ -312,7 +326,7 @@ def warehouse_url(spark: SparkSession) -> str:
 
 def publish_marts_jdbc(spark: SparkSession, raw_dir: str, table: str = "RECOGNIZED_SALES") -> DataFrame:
     """Deliver the recognised sales mart to the BI warehouse over JDBC and read it back."""
-    return publish.publish_jdbc(recognized_sales(spark, raw_dir), warehouse_url(spark), table,
+    return publish.publish_jdbc(_recognized_sales(RawTables(spark, raw_dir)), warehouse_url(spark), table,
                                 column_types=WAREHOUSE_COLUMN_TYPES, num_partitions=4)
 
 
@@ -323,28 +337,31 @@ def _table_glob(raw_dir: str, table: str) -> str:
     return f"{raw_dir.rstrip('/')}/{{{table}.parquet}}"
 
 
-def stream_lead_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+# A stream job keeps its progress and results in the folder ``state``; called again with the same folder, it
+# goes on with the files that have arrived since. Without one it starts anew.
+
+def stream_lead_log(spark: SparkSession, raw_dir: str, state: str | None = None) -> DataFrame:
     """Land the activity log as a stream into a raw table and return the landed rows."""
-    run = work_dir(spark, "stream_lead_log")
+    run = state or work_dir(spark, "stream_lead_log")
     return landing.ingest_stream(spark, _table_glob(raw_dir, "tb_crm_log_clientes"), raw_schema("tb_crm_log_clientes"),
                                  f"{run}/raw", f"{run}/checkpoint")
 
 
-def stream_first_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = work_dir(spark, "stream_first_payments")
+def stream_first_payments(spark: SparkSession, raw_dir: str, state: str | None = None) -> DataFrame:
+    run = state or work_dir(spark, "stream_first_payments")
     return payments.stream_first_payments(spark, _table_glob(raw_dir, "tb_transacoes"), raw_schema("tb_transacoes"),
                                           f"{run}/out", f"{run}/checkpoint")
 
 
-def stream_log_action_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = work_dir(spark, "stream_log_action_counts")
+def stream_log_action_counts(spark: SparkSession, raw_dir: str, state: str | None = None) -> DataFrame:
+    run = state or work_dir(spark, "stream_log_action_counts")
     return log_counts.stream_log_action_counts(
         spark, _table_glob(raw_dir, "tb_crm_log_clientes"), raw_schema("tb_crm_log_clientes"), action_rules(spark),
         f"{run}/out", f"{run}/checkpoint")
 
 
-def stream_lead_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run = work_dir(spark, "stream_lead_passages")
+def stream_lead_passages(spark: SparkSession, raw_dir: str, state: str | None = None) -> DataFrame:
+    run = state or work_dir(spark, "stream_lead_passages")
     return passages.stream_lead_passages(
         spark, _table_glob(raw_dir, "tb_crm_log_clientes"), raw_schema("tb_crm_log_clientes"), action_rules(spark),
         f"{run}/out", f"{run}/checkpoint")
@@ -386,9 +403,10 @@ def attribution_rate_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def overdue_cases(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Open cases whose latest progress event has a deadline before ``as_of``."""
+    """Publish the number of open cases whose latest progress event has a deadline before ``as_of``."""
     raw = RawTables(spark, raw_dir)
-    return cases.overdue_cases(_stg_cases(raw), cases.stg_case_events(raw.tb_processos_eventos), as_of)
+    return _published(cases.overdue_cases(_stg_cases(raw), cases.stg_case_events(raw.tb_processos_eventos), as_of),
+                      "agg_consultas_atrasadas")
 
 
 # ---- models ------------------------------------------------------------------------------------------
@@ -405,6 +423,6 @@ def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---- refresh -----------------------------------------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Scheduled full refresh into a fresh warehouse folder; one row per published mart."""
-    return refresh.refresh_warehouse(spark, raw_dir, action_rules(spark), work_dir(spark, "warehouse"),
+    """Scheduled full refresh of the warehouse; one row per published mart."""
+    return refresh.refresh_warehouse(spark, raw_dir, action_rules(spark), spark.conf.get("spark.sql.warehouse.dir"),
                                      as_of=DEFAULT_AS_OF)

@@ -18,12 +18,13 @@ def _match(rid: int, label: str) -> Column:
 def classify_by_patterns(df: DataFrame, text_col: str, rules: list[tuple[int, str, str]],
                          id_col: str = "id_acao", label_col: str = "descricao_acao",
                          default_id: int = 0, default_label: str = "Outros",
-                         first_match: bool = False) -> DataFrame:
+                         first_match: bool = False, keep_unmatched: bool = True) -> DataFrame:
     """Classify ``text_col`` against LIKE rules over its lower-cased text.
 
     Every matching rule gives one output row (a row matching two rules appears twice). With
     ``first_match`` only the lowest-numbered rule is kept, so rows are never duplicated. A row matching
-    nothing, or with NULL text, gives one row with the default id and label.
+    nothing, or with NULL text, gives one row with the default id and label; without ``keep_unmatched`` it
+    is left out before rows are expanded.
 
     Each rule is one native test evaluated once per row in a projection; the rows are then expanded with
     a plain ``posexplode`` and filtered, so the whole classification stays in whole-stage codegen with
@@ -32,6 +33,8 @@ def classify_by_patterns(df: DataFrame, text_col: str, rules: list[tuple[int, st
     conds = _rule_conditions(F.col(text_col), rules)
     names = [f"_r{i}" for i in range(len(conds))]
     flagged = df.select("*", *[c.alias(n) for (_, _, c), n in zip(conds, names)])
+    if not keep_unmatched:
+        flagged = flagged.where(" OR ".join(names) or "false")
     if first_match or not conds:
         chosen_id, chosen_label = F.lit(default_id), F.lit(default_label)
         for (rid, label, _), n in reversed(list(zip(conds, names))):

@@ -36,7 +36,7 @@ def funnel_actions(log: DataFrame, action_rules: list[tuple[int, str, str]], rul
     wanted = set(rules.entry_actions) | {rid for rid, _ in rules.exit_labels}
     funnel_rules = [r for r in action_rules if r[0] in wanted]
     dated = log.where(F.col("data").isNotNull()).select("id", "id_cliente", "data", "acao")
-    classified = classify_by_patterns(dated, "acao", funnel_rules)
+    classified = classify_by_patterns(dated, "acao", funnel_rules, keep_unmatched=False)
     tuples = classified.where(F.col("id_acao").isin(*wanted)).select(
         F.col("id_cliente").alias("id_crm_cliente"), "id", "data", "id_acao", "descricao_acao")
     return tuples.dropDuplicates()

@@ -83,7 +83,8 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, rules: list[tuple[int,
         "fact_leads_leiloados": auctions.auction_outcomes(views["stg_auctions"], views["stg_listings"],
                                                           views["stg_bids"], raw.tb_usuarios, raw.tb_funcao),
         "fact_leads_contestados": disputes.disputed_leads(raw.tb_crm_clientes, raw.tb_usuarios, raw.tb_funcao,
-                                                          raw.tb_sedes, staging.distinct_rows(raw.tb_crm_log_clientes)),
+                                                          raw.tb_sedes, staging.distinct_rows(raw.tb_crm_log_clientes),
+                                                          raw.tb_crm_resultado_lead if "tb_crm_resultado_lead" in landed else None),
         "fact_vendas": sales.recognized_sales(stg_cases, views["stg_branches"], first_paid),
     }
     published = {}
@@ -97,7 +98,7 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, rules: list[tuple[int,
         if "tb_clientes" in landed:
             attributed = sales.attributed_sales(
                 published["fact_leads_leiloados"], published["dim_crm_leads"], funnel.leads_with_passages(classified),
-                sales.stg_customers(raw.tb_clientes, raw.tb_crm_clientes), published["fact_vendas"])
+                sales.customer_leads(raw.tb_clientes, raw.tb_crm_clientes), published["fact_vendas"])
             published["fact_vendas_bolsa"] = publish_table(attributed, "fact_vendas_bolsa", layer="mart", root=root)
     finally:
         classified.unpersist()
@@ -116,7 +117,7 @@ class Marts:
 
 
 def changed_keys(log_new: DataFrame, bids_new: DataFrame, listings_new: DataFrame, auctions_new: DataFrame,
-                 tx_new: DataFrame, cases_new: DataFrame, bundles: DataFrame) -> dict[str, DataFrame]:
+                 tx_new: DataFrame, cases_new: DataFrame, bundles: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     """Keys whose mart rows must be recomputed, from the raw rows changed since the previous run.
 
     A new log row restates its lead's passages; a new bid, listing or auction restates that auction; a
@@ -133,8 +134,10 @@ def changed_keys(log_new: DataFrame, bids_new: DataFrame, listings_new: DataFram
     via_bundle = tx_new.where(F.col("id_agrupamento").isNotNull()).join(
         bundles.select(F.col("id").alias("id_agrupamento"), F.col("id_processo").alias("_c")), "id_agrupamento"
     ).select(F.col("_c").alias("id_processo"))
+    via_line = tx_new.select(F.col("id_processo_tipopgto").alias("id")).join(
+        lines.select("id", "id_processo"), "id").select("id_processo")
     case_ids = (
-        tx_new.select("id_processo").unionByName(via_bundle).unionByName(cases_new.select(F.col("id").alias("id_processo")))
+        tx_new.select("id_processo").unionByName(via_bundle).unionByName(via_line).unionByName(cases_new.select(F.col("id").alias("id_processo")))
         .where(F.col("id_processo").isNotNull()).distinct()
     )
     return {"leads": leads, "auctions": auction_ids, "cases": case_ids}
@@ -158,7 +161,8 @@ def incremental_refresh(previous: Marts, raw: RawTables, changes: dict[str, Data
     """
     bundles = staging.stg_case_bundles(raw.tb_processos_agrupados)
     keys = changed_keys(changes["tb_crm_log_clientes"], changes["tb_bol_lances_cli"], changes["tb_bol_lances"],
-                        changes["tb_bol_lances_grupo"], changes["tb_transacoes"], changes["tb_processos"], bundles)
+                        changes["tb_bol_lances_grupo"], changes["tb_transacoes"], changes["tb_processos"], bundles,
+                        raw.tb_processos_tipopgto)
     lead_keys = keys["leads"]
     log = raw.tb_crm_log_clientes.join(lead_keys, F.col("id_cliente").eqNullSafe(F.col("id_crm_cliente")), "left_semi")
     passages = funnel.lead_passages(staging.stg_lead_log(log, rules))

@@ -55,7 +55,13 @@ def publish_table(df: DataFrame, name: str, layer: str | None = None, root: str
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {full}")
             return spark.table(full)
+        # Other columns: the new table is there under a passing name before the old one goes.
+        passing = f"{_quote(db)}.{_quote(name + '_new')}" if db else _quote(name + "_new")
+        spark.sql(f"DROP TABLE IF EXISTS {passing}")
+        spark.sql(f"CREATE TABLE {passing} USING parquet LOCATION '{path}'")
         spark.sql(f"DROP TABLE {full}")
+        spark.sql(f"ALTER TABLE {passing} RENAME TO {full}")
+        return spark.table(full)
     spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
     return spark.table(full)
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir, frame
+from leadlake import jobs
 from leadlake.schemas import raw_schema, raw_struct
 from leadlake.session import work_dir
 from leadlake.sources.changes import apply_changes, upsert_by_key
@@ -42,6 +43,22 @@ def test_publish_table_replaces_and_keeps_old_version_on_failure(spark):
     assert sorted(tuple(r) for r in spark.table(f"mart.{name}").collect()) == [(2, "b"), (3, "c")]
 
 
+def test_publish_table_with_other_columns(spark):
+    root, name = tempfile.mkdtemp(prefix="publish-"), f"t_{uuid.uuid4().hex[:6]}"
+    publish_table(spark.range(3), name, layer="mart", root=root)
+    got = publish_table(spark.range(2).selectExpr("id", "'x' AS v"), name, layer="mart", root=root)
+    assert sorted(tuple(r) for r in got.collect()) == [(0, "x"), (1, "x")] == sorted(tuple(r) for r in spark.table(f"mart.{name}").collect())
+
+
+def test_mart_jobs_replace_their_tables(spark):
+    for job, table in [("lead_dimension", "dim_crm_leads"), ("recognized_sales", "fact_vendas"), ("auction_outcomes", "fact_leads_leiloados"),
+                       ("disputed_leads", "fact_leads_contestados"), ("lead_passages", "fact_crm_leads")]:
+        getattr(jobs, job)(spark, data_dir("odd"))
+        again = getattr(jobs, job)(spark, data_dir("sf0.001"))
+        assert again.count() == spark.table(f"mart.{table}").count() > 0
+        assert again.exceptAll(spark.table(f"mart.{table}")).count() == 0
+
+
 def test_view_sees_later_files(spark):
     path = f"{work_dir(spark, 'view-test')}/t.parquet"
     spark.range(3).write.parquet(path)

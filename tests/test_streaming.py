@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from support import data_dir
+from leadlake import jobs
 from leadlake.plans import funnel, staging
 from leadlake.schemas import raw_schema
 from leadlake.sources.raw import RawTables
@@ -86,3 +87,17 @@ def test_passages_restated_by_late_rows(spark):
     for _ in split_in_files(log, src, parts):
         got = stream_lead_passages(spark, src, raw_schema("tb_crm_log_clientes"), rules, f"{out}/res", f"{out}/chk")
     assert bag(got) == bag(funnel.lead_passages(staging.stg_lead_log(log, rules)))
+
+
+def test_registered_jobs_resume(spark):
+    """Called again with the same state folder, a job adds the files that arrived in between."""
+    raw, state = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="state-")
+    tables = RawTables(spark, data_dir("sf0.001"))
+    for part in (F.col("id") % 2 == 0, F.col("id") % 2 == 1):
+        for name in ("tb_crm_log_clientes", "tb_transacoes"):
+            tables[name].where(part).coalesce(1).write.mode("append").parquet(f"{raw}/{name}.parquet")
+        got = {n: getattr(jobs, n)(spark, raw, state=f"{state}/{n}") for n in (
+            "stream_lead_log", "stream_first_payments", "stream_log_action_counts", "stream_lead_passages")}
+    whole = data_dir("sf0.001")
+    for name, found in got.items():
+        assert bag(found) == bag(getattr(jobs, name)(spark, whole)), name
