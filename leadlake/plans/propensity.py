@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.dates import hours_between
@@ -24,24 +24,30 @@ CATEGORICAL = ["acao_entrada", "uf", "score"]
 
 
 def passage_features(passages: DataFrame, classified: DataFrame, leads: DataFrame, auctions: DataFrame) -> DataFrame:
-    """One feature row per passage, using only what was known at the entry time."""
-    p = passages.select("id_crm_cliente", "ordem_passagem", "acao_entrada", "data_entrada", "status")
-    acts = classified.select(F.col("id_crm_cliente").alias("_lead"), F.col("data").alias("_t"),
-                             (F.col("id_acao") == 1).cast("int").alias("_activity"))
-    before = (
-        p.join(acts, (F.col("id_crm_cliente") == F.col("_lead")) & (F.col("_t") < F.col("data_entrada")), "left")
-        .groupBy("id_crm_cliente", "ordem_passagem")
-        .agg(F.count("_t").alias("actions_before"), F.coalesce(F.sum("_activity"), F.lit(0)).alias("activities_before"))
-    )
+    """One feature row per passage, using only what was known at the entry time.
+
+    Entries, actions and auctions of a lead form one timeline, read once with running counts: an entry sees
+    the actions before it and the auctions closed by then. The work grows with the events, not with entries
+    times events.
+    """
     lead = leads.select(
         F.col("id").alias("id_crm_cliente"), F.upper(F.trim("uf")).alias("uf"), F.col("creatAt").alias("_created"),
         (F.trim(F.coalesce("email", F.lit(""))) != "").cast("int").alias("has_email"),
         (F.trim(F.coalesce("telefone1", F.lit(""))) != "").cast("int").alias("has_phone"))
-    auc = auctions.where(F.col("id_crm_cliente").isNotNull()).groupBy(F.col("id_crm_cliente")).agg(
-        F.count(F.lit(1)).alias("auctions"), F.max(F.col("valor").cast("double")).alias("max_auction_value"),
-        F.max(F.lower(F.trim("score"))).alias("score"))
-    f = p.join(before, ["id_crm_cliente", "ordem_passagem"], "left").join(lead, "id_crm_cliente", "left").join(
-        auc, "id_crm_cliente", "left")
+    entry = passages.select("id_crm_cliente", F.col("data_entrada").alias("_t"), F.lit(1).alias("_kind"),
+                            F.struct("ordem_passagem", "acao_entrada", "data_entrada", "status").alias("_entry"))
+    known = F.col("id_crm_cliente").isNotNull() & F.col("_t").isNotNull()
+    action = classified.select("id_crm_cliente", F.col("data").alias("_t"), F.lit(2).alias("_kind"), F.lit(1).alias("_action"),
+                               (F.col("id_acao") == 1).cast("int").alias("_activity")).where(known)
+    auction = auctions.select("id_crm_cliente", F.col("timeout").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_auction"),
+                              F.col("valor").cast("double").alias("_value"), F.lower(F.trim("score")).alias("_score")).where(known)
+    timeline = entry.unionByName(action, allowMissingColumns=True).unionByName(auction, allowMissingColumns=True)
+    so_far = Window.partitionBy("id_crm_cliente").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = timeline.select(
+        "id_crm_cliente", "_entry", F.sum("_action").over(so_far).alias("actions_before"),
+        F.sum("_activity").over(so_far).alias("activities_before"), F.sum("_auction").over(so_far).alias("auctions"),
+        F.max("_value").over(so_far).alias("max_auction_value"), F.max("_score").over(so_far).alias("score"))
+    f = seen.where(F.col("_entry").isNotNull()).select("*", "_entry.*").join(lead, "id_crm_cliente", "left")
     return f.select(
         "id_crm_cliente", "ordem_passagem", "data_entrada", "status",
         F.coalesce("acao_entrada", F.lit("?")).alias("acao_entrada"),
