@@ -17,7 +17,7 @@ from leadlake.operators import quality
 from leadlake.operators.patterns import classify_by_patterns
 from leadlake.plans import auctions, cases, disputes, funnel, identity, propensity, refresh, reports, sales, staging
 from leadlake.schemas import raw_schema
-from leadlake.session import materialize, work_dir
+from leadlake.session import work_dir
 from leadlake.sources import publish
 from leadlake.sources.raw import RawTables, raw_path
 from leadlake.sources.seeds import action_rules, load_action_rules as _load_action_rules
@@ -145,9 +145,7 @@ def paid_volume_by_platform(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---- funnel ------------------------------------------------------------------------------------------
 
 def _funnel_actions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    # The funnel tuples feed several branches (entries, exits, bucket summaries): written once, the
-    # large log is scanned and classified once.
-    return materialize(funnel.funnel_actions(RawTables(spark, raw_dir).tb_crm_log_clientes, action_rules(spark)))
+    return funnel.funnel_actions(RawTables(spark, raw_dir).tb_crm_log_clientes, action_rules(spark))
 
 
 def lead_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -394,8 +392,7 @@ def attributed_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     actions = funnel.funnel_actions(raw.tb_crm_log_clientes, action_rules(spark))
     return sales.attributed_sales(
         _auction_outcomes(raw), staging.lead_dimension(staging.stg_leads(raw.tb_crm_clientes)),
-        funnel.leads_with_passages(actions), sales.customer_leads(raw.tb_clientes, raw.tb_crm_clientes),
-        _recognized_sales(raw))
+        funnel.leads_with_passages(actions), raw.tb_clientes, _recognized_sales(raw))
 
 
 def attribution_rate_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:

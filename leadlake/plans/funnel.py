@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.constants import BUSINESS, Business
+from leadlake.operators.ordered import SLICE, in_slices
 from leadlake.operators.patterns import classify_by_patterns
 from leadlake.session import materialize
 
@@ -81,36 +82,25 @@ def _action_stream(classified: DataFrame, rules: Business) -> DataFrame:
         F.when(is_entry_rule, F.col("descricao_acao")).otherwise(_exit_label(F.col("id_acao"), rules)).alias("label"))
 
 
-def _annotate(stream: DataFrame, bucket: str | None, hot_rows: int | None = None,
-              hot_bucket: str = "minute") -> DataFrame:
+def _annotate(stream: DataFrame, slices: int | None) -> DataFrame:
     """Annotate a newest-first stream of entries (kind 0) and exits (kind 1) with, per row, aggregates
     over all rows before it in its lead (the later actions) and lead totals.
 
-    This is a two-level scan so that no lead has to fit in one task: rows are processed in windows per
-    (lead, time bucket), each bucket is summarised in one small row, a per-lead window over the bucket
-    summaries gives each bucket the carry of all later buckets, and the carries are joined back. With
-    ``bucket=None`` a lead is one bucket.
+    This is a two-level scan so that no lead has to fit in one task: the stream is cut along its order into
+    slices of equal size and processed in windows per (lead, slice), each of these is summarised in one
+    small row, a per-lead window over the summaries gives each slice the carry of all later actions, and
+    the carries are joined back.
 
     Columns added: ``n_after`` (exits after), ``first_exit`` (earliest later exit as (t, eid, rule,
     label)), ``label_after`` (least later exit label), ``suf_label`` (least label from this exit on),
     ``exits_from_end``, ``entries_from_end`` (counts up to and including this row, newest first),
     ``n_exits``, ``n_entries``, ``next_entry`` (next entry in time order with its ``first_exit`` and
     ``label_after``) and ``pairs_before`` (pairwise passages of earlier entries).
-
-    Leads with more than ``hot_rows`` actions use the finer ``hot_bucket``, so even a burst of one
-    lead's actions on a single day is split. Such leads number at most total rows / ``hot_rows``.
     """
     key = "id_crm_cliente"
-    b_col = F.date_trunc(bucket, F.col("t")) if bucket else F.lit(None).cast("timestamp")
-    rows = stream
-    if bucket and hot_rows:
-        heavy = stream.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n")).where(
-            F.col("_n") > hot_rows).select("_hot", F.lit(True).alias("_is_hot"))
-        rows = rows.join(heavy, rows[key].eqNullSafe(heavy["_hot"]), "left").drop("_hot")
-        b_col = F.when(F.col("_is_hot").isNotNull(), F.date_trunc(hot_bucket, F.col("t"))).otherwise(b_col)
-    rows = rows.withColumn("_b", b_col)
-    local = Window.partitionBy(key, "_b").orderBy(
-        F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc())
+    newest_first = [F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc()]
+    rows = in_slices(stream, [F.col(key), *newest_first], slices).withColumnRenamed(SLICE, "_b")
+    local = Window.partitionBy(key, "_b").orderBy(*newest_first)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
@@ -133,7 +123,7 @@ def _annotate(stream: DataFrame, bucket: str | None, hot_rows: int | None = None
         F.sum(F.when(is_entry, F.col("l_n_after"))).over(upto).alias("l_sum_n"),
         F.sum(F.when(is_entry & (F.col("l_n_after") == 0), 1)).over(upto).alias("l_zero"),
     )
-    # One summary row per (lead, bucket).
+    # One summary row per (lead, slice).
     summary = l1.groupBy(key, "_b").agg(
         F.sum(is_exit.cast("int")).alias("g_exits"), F.sum(is_entry.cast("int")).alias("g_entries"),
         F.min(F.when(is_exit, exit_struct)).alias("g_min_exit"), F.min(F.when(is_exit, F.col("label"))).alias("g_min_label"),
@@ -143,32 +133,32 @@ def _annotate(stream: DataFrame, bucket: str | None, hot_rows: int | None = None
         F.coalesce(F.sum(F.when(is_entry, F.col("l_n_after"))), F.lit(0)).alias("g_sum_n"),
         F.coalesce(F.sum(F.when(is_entry & (F.col("l_n_after") == 0), 1)), F.lit(0)).alias("g_zero"),
     )
-    per_lead = Window.partitionBy(key).orderBy(F.col("_b").desc_nulls_last())
+    per_lead = Window.partitionBy(key).orderBy("_b")
     later = per_lead.rowsBetween(Window.unboundedPreceding, -1)
-    all_buckets = per_lead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_slices = per_lead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     c1 = summary.select(
         "*",
         F.coalesce(F.sum("g_exits").over(later), F.lit(0)).alias("c_exits_later"),
         F.coalesce(F.sum("g_entries").over(later), F.lit(0)).alias("c_entries_later"),
         F.min("g_min_exit").over(later).alias("c_first_exit"),
         F.min("g_min_label").over(later).alias("c_label_later"),
-        F.sum("g_exits").over(all_buckets).alias("n_exits"),
-        F.sum("g_entries").over(all_buckets).alias("n_entries"),
+        F.sum("g_exits").over(all_slices).alias("n_exits"),
+        F.sum("g_entries").over(all_slices).alias("n_entries"),
     )
     carry = F.col("c_exits_later")
-    bucket_pairs = F.col("g_sum_n") + F.col("g_entries") * carry + F.when(carry == 0, F.col("g_zero")).otherwise(0)
+    slice_pairs = F.col("g_sum_n") + F.col("g_entries") * carry + F.when(carry == 0, F.col("g_zero")).otherwise(0)
     earliest_global = F.when(F.col("g_earliest").isNotNull(), F.struct(
         F.col("g_earliest.t").alias("t"),
         F.coalesce(F.col("g_earliest.first_exit"), F.col("c_first_exit")).alias("first_exit"),
         F.least(F.col("g_earliest.label_after"), F.col("c_label_later")).alias("label_after")))
-    c2 = c1.select("*", bucket_pairs.alias("g_pairs"), earliest_global.alias("_earliest_global"))
+    c2 = c1.select("*", slice_pairs.alias("g_pairs"), earliest_global.alias("_earliest_global"))
     c3 = c2.select(
         key, "_b", "c_exits_later", "c_entries_later", "c_first_exit", "c_label_later", "n_exits", "n_entries",
         F.last("_earliest_global", ignorenulls=True).over(later).alias("c_next_entry"),
         F.coalesce(F.sum("g_pairs").over(later), F.lit(0)).alias("c_pairs_later"),
-        F.sum("g_pairs").over(all_buckets).alias("c_pairs_total"),
+        F.sum("g_pairs").over(all_slices).alias("c_pairs_total"),
     ).withColumnRenamed(key, "_c_lead").withColumnRenamed("_b", "_c_b")
-    joined = l2.join(c3, l2[key].eqNullSafe(c3["_c_lead"]) & l2["_b"].eqNullSafe(c3["_c_b"]), "inner")
+    joined = l2.join(c3, l2[key].eqNullSafe(c3["_c_lead"]) & (l2["_b"] == c3["_c_b"]), "inner")
     carry = F.col("c_exits_later")
     local_next = F.when(F.col("l_next_entry").isNotNull(), F.struct(
         F.col("l_next_entry.t").alias("t"),
@@ -190,13 +180,8 @@ def _annotate(stream: DataFrame, bucket: str | None, hot_rows: int | None = None
     )
 
 
-DEFAULT_BUCKET = "day"
-# Leads with more funnel actions than this are scanned in minute buckets.
-DEFAULT_HOT_ROWS = 1_000_000
-
-
 def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str = "",
-                  bucket: str | None = DEFAULT_BUCKET, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+                  slices: int | None = None) -> DataFrame:
     """Every entry paired with every strictly later exit of its lead (or with none).
 
     Pairs are ordered by entry (time, id, rule) then exit (time, id, rule). ``data_saida`` is the least
@@ -216,7 +201,7 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
     split when one lead is heavily skewed.
     """
     # Both sides of the fan-out come from the annotated stream: write it once.
-    annotated = materialize(_annotate(_action_stream(classified, rules), bucket, hot_rows))
+    annotated = materialize(_annotate(_action_stream(classified, rules), slices))
     is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
     entries = annotated.where(is_entry).select(
         "id_crm_cliente", F.col("t").alias("e_data"), F.col("label").alias("acao_entrada"), "pairs_before",
@@ -241,8 +226,7 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
 
 
 def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS, sep: str = "",
-                             bucket: str | None = DEFAULT_BUCKET,
-                             hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+                             slices: int | None = None) -> DataFrame:
     """One passage per entry, closed by the lead's first exit strictly after it (no pairwise fan-out).
 
     In the newest-first stream of a lead's entries and exits, the earliest exit after an entry is its
@@ -250,7 +234,7 @@ def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS,
     stream is annotated with the same two-level scan as the pairwise passages, so it is linear and no
     lead needs to fit in one task.
     """
-    annotated = _annotate(_action_stream(classified, rules), bucket, hot_rows).where(F.col("kind") == 0)
+    annotated = _annotate(_action_stream(classified, rules), slices).where(F.col("kind") == 0)
     out = annotated.select(
         "id_crm_cliente",
         F.col("label").alias("acao_entrada"),

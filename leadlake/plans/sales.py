@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlake.constants import BUSINESS, Business
 from leadlake.functions.text import decode_sex, integer_text_to_long, keep_integer_text
+from leadlake.operators.ordered import nearest_before
 
 SALE_COLUMNS = ["id_processo", "id_cliente", "id_servico", "id_usuario_cadastro", "id_sede", "data_compra",
                 "id_origem", "valor"]
@@ -57,15 +58,6 @@ def is_placeholder_phone(phone: Column) -> Column:
     return phone.isNull() | (phone == "") | phone.rlike(r"^0+\z")
 
 
-def customer_leads(tb_clientes: DataFrame, tb_crm_clientes: DataFrame) -> DataFrame:
-    """Pairs of a customer (``id``) and a lead (``id_crm``) with the same real phone.
-
-    Placeholder phones identify nobody: they would credit every such sale to every such lead.
-    """
-    phone = lambda df, name: df.where(~is_placeholder_phone(F.col("telefone1"))).select(F.col("id").alias(name), "telefone1")
-    return phone(tb_clientes, "id").join(phone(tb_crm_clientes, "id_crm"), "telefone1").select("id", "id_crm")
-
-
 def stg_customers(tb_clientes: DataFrame, tb_crm_clientes: DataFrame) -> DataFrame:
     """Customers linked to CRM leads that have the same main phone, many to many.
 
@@ -105,34 +97,34 @@ def attributed_sales(outcomes: DataFrame, lead_dim: DataFrame, leads_in_funnel:
                      customers: DataFrame, sales: DataFrame, rules: Business = BUSINESS) -> DataFrame:
     """Credit each recognised sale to an auctioned lead of the same customer.
 
-    Path: auction outcome -> lead (which must have a funnel passage) -> customer sharing the lead's
-    phone -> that customer's sale. The sale must fall in [listing time, listing time + N days). When the
-    franchisor bought the lead and a crediting branch sold it, that branch keeps the credit. Each sale
-    keeps one credit: the last touch (latest listing, then highest listing id, then lowest buying branch).
+    Path: auction outcome -> lead (which must have a funnel passage) -> phone -> customer with that phone ->
+    that customer's sale. The sale must fall in [listing time, listing time + N days). When the franchisor
+    bought the lead and a crediting branch sold it, that branch keeps the credit. Each sale keeps one
+    credit: the last touch (latest listing, then highest listing id, then lowest buying branch).
+    Placeholder phones identify nobody and link nothing.
+
+    The last touch is the nearest listing before the sale on the phone's time line, so leads and customers
+    that share a phone are never paired.
     """
-    o = outcomes.select("id_crm", "id_lances", "data_entrada", "data_arremate", F.col("id_sede").alias("_buyer"))
-    lead = lead_dim.select(F.col("id_crm_cliente").alias("_lead"), "telefone1").join(
-        leads_in_funnel.select(F.col("id_crm_cliente").alias("_lead")), "_lead", "left_semi")
-    cust = customers.select(F.col("id").alias("_customer"), F.col("id_crm").alias("_c_lead"))
-    s = sales.select("id_processo", F.col("id_cliente"), "data_compra", F.col("id_sede").alias("sede_venda"), "valor")
-    touches = (
-        o.join(lead, F.col("id_crm") == F.col("_lead"), "inner")
-        .join(cust, F.col("_lead") == F.col("_c_lead"), "inner")
-    )
-    window_end = F.col("data_entrada") + F.make_dt_interval(days=F.lit(rules.attribution_days))
-    credited = touches.join(
-        s,
-        (F.col("_customer") == F.col("id_cliente"))
-        & (F.col("data_compra") >= F.col("data_entrada")) & (F.col("data_compra") < window_end),
-        "inner",
-    )
-    keeps = (F.col("_buyer") == F.lit(rules.franchisor_branch)) & F.col("sede_venda").isin(*rules.crediting_branches)
-    credited = credited.withColumn("sede_arremate", F.when(keeps, F.col("sede_venda")).otherwise(F.col("_buyer")))
-    # Last touch: greatest listing time, then listing id; lowest buying branch with NULL last.
-    rank = F.struct(
-        F.col("data_entrada"), F.col("id_lances"),
-        F.col("sede_arremate").isNotNull().alias("_b_known"), (-F.col("sede_arremate")).alias("_b_neg"))
-    best = credited.groupBy("id_processo").agg(F.max(F.struct(
-        rank.alias("_rank"), "id_cliente", "data_arremate", "data_compra", "id_lances", "sede_venda",
-        "sede_arremate", "valor", "telefone1")).alias("_t"))
-    return best.select("id_processo", *[F.col(f"_t.{c}").alias(c) for c in ATTRIBUTED_COLUMNS[1:]])
+    house = F.col("id_sede") == rules.franchisor_branch
+    real = lambda df: df.where(~is_placeholder_phone(F.col("telefone1")))
+    lead = real(lead_dim).select(F.col("id_crm_cliente").alias("id_crm"), "telefone1").join(
+        leads_in_funnel.select(F.col("id_crm_cliente").alias("id_crm")), "id_crm", "left_semi")
+    # Several winners of one auction are one touch; which of their branches counts depends on the seller.
+    touches = outcomes.where(F.col("data_entrada").isNotNull()).join(lead, "id_crm").groupBy(
+        "telefone1", "data_entrada", "id_lances").agg(
+        F.max("data_arremate").alias("data_arremate"), F.min("id_sede").alias("buyer"),
+        F.min(F.when(~house, F.col("id_sede"))).alias("other_buyer"), F.max(F.coalesce(house, F.lit(False))).alias("house"))
+    sold = sales.join(real(customers).select(F.col("id").alias("id_cliente"), "telefone1"), "id_cliente")
+    touch = F.struct("data_entrada", "id_lances", "data_arremate", "buyer", "other_buyer", "house")
+    sale = F.struct("id_processo", "id_cliente", "data_compra", F.col("id_sede").alias("sede_venda"), "valor")
+    timeline = touches.select("telefone1", F.col("data_entrada").alias("at"), F.col("id_lances").alias("id"), touch.alias("touch")).unionByName(
+        sold.select("telefone1", F.col("data_compra").alias("at"), F.col("id_processo").alias("id"), sale.alias("sale")),
+        allowMissingColumns=True)
+    order = [F.col("at"), F.col("sale").isNotNull(), F.col("id")]
+    last = nearest_before(timeline, "telefone1", order, F.col("touch"), "last").where(F.col("sale").isNotNull()).select(
+        "telefone1", "sale.*", "last.*")
+    credited = last.where(F.col("data_compra") < F.col("data_entrada") + F.make_dt_interval(days=F.lit(rules.attribution_days)))
+    keeps = F.col("house") & F.coalesce(F.col("sede_venda").isin(*rules.crediting_branches), F.lit(False))
+    return credited.withColumn("sede_arremate", F.when(keeps, F.least("sede_venda", "other_buyer")).otherwise(F.col("buyer"))
+                               ).select(*ATTRIBUTED_COLUMNS)

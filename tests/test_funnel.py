@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from support import frame
 from leadlake.plans import funnel, staging
 from leadlake.sources.seeds import action_rules
@@ -99,15 +101,16 @@ def brute_first_exit(events):
     return out
 
 
-def test_hot_lead_across_buckets_matches_definition(spark):
+@pytest.mark.parametrize("moments", [60, 1])
+def test_busy_lead_across_slices_matches_definition(spark, moments):
     import random
 
     rnd = random.Random(11)
     texts = {3: ENTRY_WON, 9: ENTRY_MANUAL, 15: ENTRY_MISSED, 4: LOST, 8: WON}
     labels = {4: "Perdido", 8: "Conquistado"}
     rows, events = [], []
-    # One busy lead over many days and hours, with repeated times (ties within and across rules).
-    times = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 40)) for _ in range(60)]
+    # One busy lead over many days and hours, with repeated times (ties within and across rules), or all at once.
+    times = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 40)) for _ in range(moments)]
     for i in range(1, 301):
         rule = rnd.choice([3, 9, 15, 4, 8])
         t = rnd.choice(times)
@@ -120,10 +123,10 @@ def test_hot_lead_across_buckets_matches_definition(spark):
 
     want_pairs = by_ordinal(brute_passages(events))
     want_first = by_ordinal(brute_first_exit(events))
-    for bucket, hot_rows in ((None, None), ("day", None), ("hour", None), ("day", 100)):
+    for slices in (None, 1, 7, 50):
         got = by_ordinal((r.data_entrada, r.data_saida, r.ordem_passagem, r.status)
-                         for r in funnel.lead_passages(c, bucket=bucket, hot_rows=hot_rows).collect())
+                         for r in funnel.lead_passages(c, slices=slices).collect())
         assert got == want_pairs
         got_first = by_ordinal((r.data_entrada, r.data_saida, r.ordem_passagem, r.status)
-                               for r in funnel.lead_passages_first_exit(c, bucket=bucket, hot_rows=hot_rows).collect())
+                               for r in funnel.lead_passages_first_exit(c, slices=slices).collect())
         assert got_first == want_first

@@ -126,7 +126,7 @@ def test_attributed_sales_window_and_branch(spark):
         "id_crm bigint, id_lances bigint, data_entrada timestamp_ntz, data_arremate timestamp_ntz, id_sede bigint")
     lead_dim = spark.createDataFrame([(100, "119")], "id_crm_cliente bigint, telefone1 string")
     in_funnel = spark.createDataFrame([(100,)], "id_crm_cliente bigint")
-    customers = spark.createDataFrame([(10, 100)], "id bigint, id_crm bigint")
+    customers = spark.createDataFrame([(10, "119")], "id bigint, telefone1 string")
     s = spark.createDataFrame(
         [(1, 10, listing, 54, D(1)), (2, 10, listing - dt.timedelta(seconds=1), 54, D(1)),
          (3, 10, listing + dt.timedelta(days=75), 54, D(1)), (4, 10, listing + dt.timedelta(days=3), 7, D(1))],
@@ -137,3 +137,19 @@ def test_attributed_sales_window_and_branch(spark):
     assert rows[1].id_lances == 501
     none = sales.attributed_sales(outcomes, lead_dim, in_funnel.limit(0), customers, s).collect()
     assert none == []
+
+
+def test_attributed_sales_on_a_shared_phone(spark):
+    t = lambda day: dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+    n = 300
+    outcomes = spark.createDataFrame(
+        [(k, k, t(k % 100), t(k % 100), b) for k in range(n) for b in (1, 9)] + [(n, n, t(0), t(0), None)],
+        "id_crm bigint, id_lances bigint, data_entrada timestamp_ntz, data_arremate timestamp_ntz, id_sede bigint")
+    leads = spark.createDataFrame([(k, "119" if k < n else "000") for k in range(n + 1)], "id_crm_cliente bigint, telefone1 string")
+    customers = spark.createDataFrame([(k, "119") for k in range(n)] + [(n, "000")], "id bigint, telefone1 string")
+    s = spark.createDataFrame([(k, k, t(k), (54, 7, None)[k % 3], D(1)) for k in range(n + 1)],
+                              "id_processo bigint, id_cliente bigint, data_compra timestamp_ntz, id_sede bigint, valor decimal(38,8)")
+    got = {r.id_processo: (r.id_lances, r.sede_arremate)
+           for r in sales.attributed_sales(outcomes, leads, leads.select("id_crm_cliente"), customers, s).collect()}
+    # The latest listing on or before day k is that of day k, or day 99; of the three of one day the highest id counts.
+    assert got == {k: (min(k, 99) + 200, 9 if k % 3 == 0 else 1) for k in range(99 + 75)}
