@@ -34,6 +34,11 @@ class Business:
     entry_actions: tuple = (3, 9, 15)
     # Action rule ids that close a passage, with the outcome label each gives.
     exit_labels: tuple = ((4, "Perdido"), (8, "Conquistado"), (22, "Contestado"))
+    # Action rule ids of a lead won at auction and of a lead looking at its offer page.
+    award_action: int = 3
+    page_visit_action: int = 10
+    # The user under whose name the lead exchange writes to the activity log.
+    log_robot_user: int = 1
     # Lead status code of a deleted lead in a change batch.
     deleted_lead_status: int = 5
 

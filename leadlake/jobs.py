@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlake.operators import quality
 from leadlake.operators.patterns import classify_by_patterns
-from leadlake.plans import auctions, cases, disputes, funnel, identity, propensity, refresh, reports, sales, staging
+from leadlake.plans import auctions, cases, disputes, funnel, identity, propensity, refresh, reports, sales, source_tests, staging
 from leadlake.schemas import raw_schema
 from leadlake.session import work_dir
 from leadlake.sources import publish
@@ -269,31 +269,12 @@ def check_relationship(spark: SparkSession, raw_dir: str) -> DataFrame:
                                       raw.tb_bol_lances_grupo, "id")
 
 
-# Declared tests of the raw tables.
-ID_TABLES = ["tb_sedes", "tb_funcao", "tb_usuarios", "tb_crm_clientes", "tb_crm_log_clientes", "tb_processos",
-             "tb_processos_tipopgto", "tb_processos_agrupados", "tb_transacoes", "tb_bol_lances"]
-NOT_NULL_EXTRA = [("tb_processos", "id_cliente"), ("tb_processos", "id_servico"), ("tb_sedes", "sede"),
-                  ("tb_sedes", "id_sede_status")]
-RELATIONSHIPS = [
-    ("tb_sedes", "id_cliente_bolsa", "tb_usuarios", "id"),
-    ("tb_sedes", "operador", "tb_usuarios", "id"),
-    ("tb_bol_lances", "id_crm", "tb_crm_clientes", "id"),
-    ("tb_bol_lances", "id_lance_grupo", "tb_bol_lances_grupo", "id"),
-    ("tb_bol_lances_grupo", "id", "tb_bol_lances", "id_lance_grupo"),
-    ("tb_bol_lances_grupo", "id_crm_cliente", "tb_crm_clientes", "id"),
-]
+def source_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return source_tests.source_quality_report(RawTables(spark, raw_dir))
 
 
-def source_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
-    names = set(ID_TABLES) | {t for t, _ in NOT_NULL_EXTRA} | {r[0] for r in RELATIONSHIPS} | {r[2] for r in RELATIONSHIPS}
-    tables = {t: raw[t] for t in names}
-    return quality.quality_report(
-        tables,
-        unique=[(t, "id") for t in ID_TABLES],
-        not_null=[(t, "id") for t in ID_TABLES] + NOT_NULL_EXTRA,
-        relationships=RELATIONSHIPS,
-    )
+def other_source_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return source_tests.other_source_tests(RawTables(spark, raw_dir))
 
 
 # Reference day for reports that compare deadlines with "today"; fixed so results are reproducible.
@@ -325,7 +306,7 @@ def warehouse_url(spark: SparkSession) -> str:
 def publish_marts_jdbc(spark: SparkSession, raw_dir: str, table: str = "RECOGNIZED_SALES") -> DataFrame:
     """Deliver the recognised sales mart to the BI warehouse over JDBC and read it back."""
     return publish.publish_jdbc(_recognized_sales(RawTables(spark, raw_dir)), warehouse_url(spark), table,
-                                column_types=WAREHOUSE_COLUMN_TYPES, num_partitions=4)
+                                column_types=WAREHOUSE_COLUMN_TYPES, connections=8, split_col="id_processo")
 
 
 # ---- streaming ---------------------------------------------------------------------------------------
@@ -399,6 +380,20 @@ def attribution_rate_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.attribution_rate_by_branch(_recognized_sales(RawTables(spark, raw_dir)), attributed_sales(spark, raw_dir))
 
 
+def campaign_return(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What marketing campaigns brought in."""
+    raw = RawTables(spark, raw_dir)
+    return reports.campaign_return(raw.tb_crm_clientes, staging.stg_conversions(raw.tb_qualificacao_rds), raw.tb_bol_lances_grupo,
+                                   raw.tb_bol_lances, attributed_sales(spark, raw_dir))
+
+
+def lead_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How soon branches follow up leads won at auction."""
+    raw = RawTables(spark, raw_dir)
+    return reports.lead_response_time(raw.tb_crm_log_clientes, action_rules(spark), raw.tb_crm_clientes,
+                                      staging.stg_users(raw.tb_usuarios, raw.tb_funcao))
+
+
 def overdue_cases(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the number of open cases whose latest progress event has a deadline before ``as_of``."""
     raw = RawTables(spark, raw_dir)
@@ -420,6 +415,6 @@ def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---- refresh -----------------------------------------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Scheduled full refresh of the warehouse; one row per published mart."""
+    """Scheduled full refresh of the warehouse; one row per raw table, test, staging view and mart."""
     return refresh.refresh_warehouse(spark, raw_dir, action_rules(spark), spark.conf.get("spark.sql.warehouse.dir"),
                                      as_of=DEFAULT_AS_OF)

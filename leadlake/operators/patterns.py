@@ -49,3 +49,12 @@ def classify_by_patterns(df: DataFrame, text_col: str, rules: list[tuple[int, st
         id_col: F.coalesce(F.col("_match.rule_id"), F.lit(default_id)).cast("int"),
         label_col: F.coalesce(F.col("_match.rule_label"), F.lit(default_label)),
     }).drop(*names, "_n", "_pos", "_match")
+
+
+def matches_rule(text: Column, rules: list[tuple[int, str, str]], rule_id: int) -> Column:
+    """Whether ``text`` matches a rule with the id; false for NULL."""
+    found = F.lit(False)
+    for rid, _, condition in _rule_conditions(text, rules):
+        if rid == rule_id:
+            found = found | condition
+    return found

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,32 +29,44 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 
-def quality_report(tables: dict[str, DataFrame], unique: list[tuple[str, str]],
-                   not_null: list[tuple[str, str]],
-                   relationships: list[tuple[str, str, str, str]]) -> DataFrame:
+def quality_report(spark: SparkSession, tables: dict[str, DataFrame], unique: list[tuple[str, str]],
+                   not_null: list[tuple[str, str]], relationships: list[tuple[str, str, str, str]]) -> DataFrame:
     """Run a suite of checks; one row per check with its failure count.
 
     Not-null checks of one table share a single conditional aggregate, so each table is scanned once
-    for them. A failing check never stops the suite.
+    for them. A failing check never stops the suite. A check of a table or column that is not there keeps
+    its row, with a null count.
     """
+    there = lambda table, col: table in tables and col in tables[table].columns
     parts: list[DataFrame] = []
+    absent: list[tuple[str, str, str]] = []
     by_table: dict[str, list[str]] = {}
     for table, col in not_null:
-        by_table.setdefault(table, []).append(col)
+        if there(table, col):
+            by_table.setdefault(table, []).append(col)
+        else:
+            absent.append(("not_null", table, col))
     for table, cols in by_table.items():
         agg = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)])
         stack = ", ".join(f"'{c}', c{i}" for i, c in enumerate(cols))
         parts.append(agg.selectExpr(
             "'not_null' AS check_name", f"'{table}' AS table_name",
             f"stack({len(cols)}, {stack}) AS (column_name, failures)"))
+
+    def count(name: str, table: str, col: str, failing: DataFrame) -> None:
+        parts.append(failing.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "failures"))
+
     for table, col in unique:
-        dup = check_unique(tables[table], col).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(dup.select(F.lit("unique").alias("check_name"), F.lit(table).alias("table_name"),
-                                F.lit(col).alias("column_name"), "failures"))
+        if there(table, col):
+            count("unique", table, col, check_unique(tables[table], col))
+        else:
+            absent.append(("unique", table, col))
     for child, col, parent, field in relationships:
-        bad = check_relationship(tables[child].select(col), col, tables[parent], field)
-        parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("relationships").alias("check_name"), F.lit(child).alias("table_name"),
-            F.lit(col).alias("column_name"), "failures"))
-    out = reduce(lambda a, b: a.unionByName(b), parts)
-    return out.select("check_name", "table_name", "column_name", F.col("failures").cast("bigint"))
+        if there(child, col) and there(parent, field):
+            count("relationships", child, col, check_relationship(tables[child].select(col), col, tables[parent], field))
+        else:
+            absent.append(("relationships", child, col))
+    not_run = spark.createDataFrame([(*check, None) for check in absent],
+                                    "check_name string, table_name string, column_name string, failures bigint")
+    return reduce(lambda a, b: a.unionByName(b), parts, not_run)

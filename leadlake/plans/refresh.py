@@ -2,110 +2,116 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from leadlake.plans import auctions, cases, disputes, funnel, sales, staging
+from leadlake.plans import auctions, cases, disputes, funnel, sales, source_tests, staging
+from leadlake.session import materialize
 from leadlake.sources.publish import publish_table, publish_view
-from leadlake.sources.raw import RawTables, raw_path
+from leadlake.sources.raw import RawTables
 
 # The raw tables of the three syncs: production database, lead exchange and finance.
 SOURCES = {
-    "producao": ["tb_sedes", "tb_funcao", "tb_usuarios", "tb_crm_clientes", "tb_crm_log_clientes", "tb_processos",
-                 "tb_processos_tipopgto", "tb_processos_agrupados", "tb_transacoes", "tb_clientes",
-                 "tb_processos_eventos"],
+    "producao": ["tb_sedes", "tb_funcao", "tb_usuarios", "tb_crm_clientes", "tb_crm_log_clientes", "tb_crm_resultado_lead",
+                 "tb_crm_servicos_clientes", "tb_processos", "tb_processos_tipopgto", "tb_processos_agrupados",
+                 "tb_processos_eventos", "tb_transacoes", "tb_clientes", "tb_servicos", "tb_categoria_servicos",
+                 "tb_orgaos", "origem", "tb_response_api_fipe", "tb_qualificacao_rds"],
     "bolsa": ["tb_bol_lances_grupo", "tb_bol_lances", "tb_bol_lances_cli"],
     "nibo": ["niboreceipts"],
 }
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def land_sources(spark: SparkSession, raw_dir: str, layer: str = "raw") -> list[str]:
-    """Register every landed raw table of the three sources in the raw layer (no copy)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    landed = []
-    for tables in SOURCES.values():
-        for t in tables:
-            path = raw_path(raw_dir, t)
-            if _exists(spark, path):
-                spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{layer}_{t}` AS SELECT * FROM parquet.`{path}`")
-                landed.append(t)
-    return landed
+REPORT = "step string, name string, state string, rows bigint"
+
+
+def staging_views(raw: RawTables, landed: set[str], rules: list[tuple[int, str, str]]) -> dict[str, DataFrame | None]:
+    """Every staging view by name; None if a raw table that it needs has not been landed."""
+    bundles = lambda: staging.stg_case_bundles(raw.tb_processos_agrupados)
+    case_values = lambda: cases.chosen_case_value(
+        cases.case_value_candidates(raw.tb_processos_tipopgto, bundles(), raw.tb_transacoes))
+    one_table = {
+        "stg_listings": (staging.stg_listings, "tb_bol_lances"), "stg_bids": (staging.stg_bids, "tb_bol_lances_cli"),
+        "stg_auctions": (staging.stg_auctions, "tb_bol_lances_grupo"), "stg_leads": (staging.stg_leads, "tb_crm_clientes"),
+        "stg_lead_services": (staging.stg_lead_services, "tb_crm_servicos_clientes"),
+        "stg_vehicles": (staging.stg_vehicles, "tb_response_api_fipe"), "stg_receipts": (staging.stg_receipts, "niboreceipts"),
+        "stg_authorities": (staging.stg_authorities, "tb_orgaos"), "stg_origins": (staging.stg_origins, "origem"),
+        "stg_case_bundles": (staging.stg_case_bundles, "tb_processos_agrupados"),
+        "stg_case_events": (cases.stg_case_events, "tb_processos_eventos"),
+        "stg_conversions": (staging.stg_conversions, "tb_qualificacao_rds"), "stg_branches": (staging.stg_branches, "tb_sedes"),
+        "stg_transactions": (staging.stg_transactions, "tb_transacoes"),
+    }
+    views = {name: (lambda build=build, table=table: build(raw[table]), [table]) for name, (build, table) in one_table.items()} | {
+        "stg_customers": (lambda: sales.stg_customers(raw.tb_clientes, raw.tb_crm_clientes), ["tb_clientes", "tb_crm_clientes"]),
+        "stg_lead_log": (lambda: staging.stg_lead_log(raw.tb_crm_log_clientes, rules), ["tb_crm_log_clientes"]),
+        "stg_users": (lambda: staging.stg_users(raw.tb_usuarios, raw.tb_funcao), ["tb_usuarios", "tb_funcao"]),
+        "stg_services": (lambda: cases.stg_services(raw.tb_servicos, raw.tb_categoria_servicos), ["tb_servicos", "tb_categoria_servicos"]),
+        "stg_payments": (lambda: staging.stg_payments(raw.tb_processos_tipopgto, bundles()),
+                         ["tb_processos_tipopgto", "tb_processos_agrupados"]),
+        # Several marts read the cases: written once.
+        "stg_cases": (lambda: materialize(cases.stg_cases(raw.tb_processos, case_values(), raw.tb_usuarios, raw.tb_funcao)),
+                      ["tb_processos", "tb_processos_tipopgto", "tb_processos_agrupados", "tb_transacoes", "tb_usuarios", "tb_funcao"]),
+    }
+    return {name: build() if landed.issuperset(tables) else None for name, (build, tables) in views.items()}
 
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str, rules: list[tuple[int, str, str]], root: str,
-                      as_of=None) -> DataFrame:
-    """Full refresh: land, rebuild every staging view and mart in dependency order, publish the marts.
+                      as_of: dt.date) -> DataFrame:
+    """Full refresh: find what the syncs have landed, test it, rebuild every staging view, publish the marts.
 
-    The classified log and the cleaned cases feed several marts, so they are persisted once for the run
-    and released at the end. Marts whose raw inputs were not landed are skipped. Returns one row per
-    published mart with its row count, read back from the catalog.
+    Returns one row per raw table (landed or missing), declared test (passed, failed or not run, with its
+    failures), staging view (registered or skipped) and mart (published, with its rows, or skipped). Views and
+    marts are skipped if a raw table that they need is missing. Failed tests are reported and stop nothing.
     """
-    landed = set(land_sources(spark, raw_dir))
     raw = RawTables(spark, raw_dir)
-    views = {
-        "stg_listings": staging.stg_listings(raw.tb_bol_lances),
-        "stg_bids": staging.stg_bids(raw.tb_bol_lances_cli),
-        "stg_auctions": staging.stg_auctions(raw.tb_bol_lances_grupo),
-        "stg_leads": staging.stg_leads(raw.tb_crm_clientes),
-        "stg_branches": staging.stg_branches(raw.tb_sedes),
-        "stg_users": staging.stg_users(raw.tb_usuarios, raw.tb_funcao),
-        "stg_transactions": staging.stg_transactions(raw.tb_transacoes),
-        "stg_case_bundles": staging.stg_case_bundles(raw.tb_processos_agrupados),
-    }
-    views["stg_payments"] = staging.stg_payments(raw.tb_processos_tipopgto, views["stg_case_bundles"])
-    classified = staging.stg_lead_log(raw.tb_crm_log_clientes, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    values = cases.chosen_case_value(cases.case_value_candidates(
-        raw.tb_processos_tipopgto, views["stg_case_bundles"], raw.tb_transacoes))
-    stg_cases = cases.stg_cases(raw.tb_processos, values, raw.tb_usuarios, raw.tb_funcao).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    views["stg_lead_log"] = classified
-    views["stg_cases"] = stg_cases
-    for name, df in views.items():
-        publish_view(df, name)
-
-    first_paid = cases.first_paid_transaction(raw.tb_transacoes, views["stg_case_bundles"])
+    landed = {t for tables in SOURCES.values() for t in tables if raw.has(t)}
+    report = [("source", f"{source}.{t}", "landed" if t in landed else "missing", None) for source, tables in SOURCES.items() for t in tables]
+
+    tests = source_tests.source_quality_report(raw).unionByName(source_tests.other_source_tests(raw))
+    tests = materialize(tests.select(  # run now, before anything is published
+        F.lit("test").alias("step"), F.concat_ws(" ", "check_name", F.concat_ws(".", "table_name", "column_name")).alias("name"),
+        F.when(F.col("failures").isNull(), "not run").when(F.col("failures") == 0, "passed").otherwise("failed").alias("state"),
+        F.col("failures").alias("rows")))
+
+    views = staging_views(raw, landed, rules)
+    for name, view in views.items():
+        report.append(("view", name, "registered" if view is not None else "skipped", None))
+        if view is not None:
+            publish_view(view, name)
+
+    log = "tb_crm_log_clientes"
+    actions = materialize(funnel.funnel_actions(raw[log], rules)) if log in landed else None
+    people = ["tb_usuarios", "tb_funcao"]
+    done: dict[str, DataFrame] = {}
+    # In order: later marts read earlier ones. Each with the views, marts and raw tables that it needs.
     marts = {
-        "dim_crm_leads": staging.lead_dimension(views["stg_leads"]),
-        "fact_crm_leads": funnel.lead_passages(classified),
-        "fact_leads_leiloados": auctions.auction_outcomes(views["stg_auctions"], views["stg_listings"],
-                                                          views["stg_bids"], raw.tb_usuarios, raw.tb_funcao),
-        "fact_leads_contestados": disputes.disputed_leads(raw.tb_crm_clientes, raw.tb_usuarios, raw.tb_funcao,
-                                                          raw.tb_sedes, staging.distinct_rows(raw.tb_crm_log_clientes),
-                                                          raw.tb_crm_resultado_lead if "tb_crm_resultado_lead" in landed else None),
-        "fact_vendas": sales.recognized_sales(stg_cases, views["stg_branches"], first_paid),
+        "dim_crm_leads": (lambda: staging.lead_dimension(views["stg_leads"]), ["stg_leads"]),
+        "fact_crm_leads": (lambda: funnel.lead_passages(actions), [log]),
+        "fact_crm_leads_first_exit": (lambda: funnel.lead_passages_first_exit(actions), [log]),
+        "fact_leads_leiloados": (lambda: auctions.auction_outcomes(
+            views["stg_auctions"], views["stg_listings"], views["stg_bids"], raw.tb_usuarios, raw.tb_funcao),
+            ["stg_auctions", "stg_listings", "stg_bids", *people]),
+        "fact_leads_contestados": (lambda: disputes.disputed_leads(
+            raw.tb_crm_clientes, raw.tb_usuarios, raw.tb_funcao, raw.tb_sedes, staging.distinct_rows(raw[log]),
+            raw.tb_crm_resultado_lead if "tb_crm_resultado_lead" in landed else None), ["tb_crm_clientes", "tb_sedes", log, *people]),
+        "fact_vendas": (lambda: sales.recognized_sales(
+            views["stg_cases"], views["stg_branches"], cases.first_paid_transaction(raw.tb_transacoes, views["stg_case_bundles"])),
+            ["stg_cases", "stg_branches"]),
+        "fact_vendas_bolsa": (lambda: sales.attributed_sales(
+            done["fact_leads_leiloados"], done["dim_crm_leads"], funnel.leads_with_passages(actions), raw.tb_clientes, done["fact_vendas"]),
+            ["fact_leads_leiloados", "dim_crm_leads", "fact_vendas", "tb_clientes", log]),
+        "agg_consultas_atrasadas": (lambda: cases.overdue_cases(views["stg_cases"], views["stg_case_events"], as_of),
+                                    ["stg_cases", "stg_case_events"]),
     }
-    published = {}
-    try:
-        for name, df in marts.items():
-            published[name] = publish_table(df, name, layer="mart", root=root)
-        if "tb_processos_eventos" in landed and as_of is not None:
-            events = cases.stg_case_events(raw.tb_processos_eventos)
-            published["agg_consultas_atrasadas"] = publish_table(
-                cases.overdue_cases(stg_cases, events, as_of), "agg_consultas_atrasadas", layer="mart", root=root)
-        if "tb_clientes" in landed:
-            attributed = sales.attributed_sales(
-                published["fact_leads_leiloados"], published["dim_crm_leads"], funnel.leads_with_passages(classified),
-                sales.customer_leads(raw.tb_clientes, raw.tb_crm_clientes), published["fact_vendas"])
-            published["fact_vendas_bolsa"] = publish_table(attributed, "fact_vendas_bolsa", layer="mart", root=root)
-    finally:
-        classified.unpersist()
-        stg_cases.unpersist()
-    counts = [spark.table(f"mart.{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("mart").alias("layer"), F.lit(name).alias("table_name"), "rows") for name in published]
-    return reduce(lambda a, b: a.unionByName(b), counts)
+    for name, (build, needs) in marts.items():
+        if all(n in landed or n in done or views.get(n) is not None for n in needs):
+            done[name] = publish_table(build(), name, layer="mart", root=root)
+        else:
+            report.append(("mart", name, "skipped", None))
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("mart").alias("step"), F.lit(name).alias("name"), F.lit("published").alias("state"), "rows") for name, df in done.items()]
+    return reduce(lambda a, b: a.unionByName(b), counts, spark.createDataFrame(report, REPORT).unionByName(tests))
 
 
 @dataclass

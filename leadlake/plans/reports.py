@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from leadlake.constants import BUSINESS, Business
 from leadlake.functions.dates import micros_between, month_start
+from leadlake.operators.ordered import nearest_before
+from leadlake.operators.patterns import matches_rule
 from leadlake.session import materialize
 
 
@@ -166,3 +168,73 @@ def branch_funnel_conversion(first_exit_passages: DataFrame, leads: DataFrame, t
     )
     decided = F.col("won") + F.col("lost")
     return out.withColumn("win_rate", F.when(decided > 0, F.col("won").cast("double") / decided))
+
+
+def campaign_return(leads: DataFrame, conversions: DataFrame, auctions: DataFrame, listings: DataFrame,
+                    attributed: DataFrame) -> DataFrame:
+    """Leads, auctioned leads, and credited sales with their value, per marketing campaign.
+
+    A lead belongs to the campaign of the latest conversion with its ``id_rds`` (then the highest id); leads
+    without a conversion are left out. A sale counts for the lead whose auction held the credited listing.
+    """
+    latest = F.struct("data_criacao", "id", "traffic_campaign")
+    campaign = conversions.where(F.col("id_rds").isNotNull()).groupBy("id_rds").agg(
+        F.max(latest).alias("_latest")).select("id_rds", "_latest.traffic_campaign")
+    lead_of = auctions.where(F.col("id_crm_cliente").isNotNull()).select(F.col("id").alias("id_lance_grupo"), F.col("id_crm_cliente").alias("_lead"))
+    auctioned = lead_of.select("_lead").distinct()
+    credited = (
+        attributed.select("id_lances", "valor").join(listings.select(F.col("id").alias("id_lances"), "id_lance_grupo"), "id_lances")
+        .join(lead_of, "id_lance_grupo").groupBy("_lead").agg(F.count(F.lit(1)).alias("_sales"), F.sum("valor").alias("_valor"))
+    )
+    known = auctioned.join(credited, "_lead", "left").withColumn("_auctioned", F.lit(1))
+    return leads.select("id", "id_rds").join(campaign, "id_rds").join(known, F.col("id") == F.col("_lead"), "left").groupBy(
+        "traffic_campaign").agg(
+        F.count(F.lit(1)).alias("leads"), F.count("_auctioned").alias("leiloados"),
+        F.coalesce(F.sum("_sales"), F.lit(0)).alias("vendas"), F.sum("_valor").cast("decimal(38,8)").alias("valor_total"))
+
+
+def lead_response_time(log: DataFrame, action_rules: list[tuple[int, str, str]], leads: DataFrame, users: DataFrame,
+                       rules: Business = BUSINESS) -> DataFrame:
+    """How soon branches follow up leads won at auction, per branch of the lead's owner and month of the award.
+
+    The answer to an award is the lead's next action by a person: neither the lead exchange's own entries nor
+    the lead's page visits count, nor anything at the time of the award itself. It is the nearest answer on
+    the lead's time line, so awards and answers are never paired.
+    """
+    acao = F.col("acao")
+    person = F.coalesce(F.col("id_usuario") != rules.log_robot_user, F.lit(False))
+    award = F.when(matches_rule(acao, action_rules, rules.award_action), "award")
+    answer = F.when(person & ~matches_rule(acao, action_rules, rules.page_visit_action), "reply")
+    events = log.where(F.col("data").isNotNull() & F.col("id_cliente").isNotNull()).select(
+        "id", "id_usuario", "id_cliente", "data", F.explode(F.array_compact(F.array(award, answer))).alias("kind")).distinct()
+    # Newest first; at one moment awards come before answers, so that only later answers are seen.
+    order = [F.col("data").desc(), F.col("kind"), F.col("id"), F.col("id_usuario")]
+    won = nearest_before(events, "id_cliente", order, F.when(F.col("kind") == "reply", F.col("data")), "answer").where("kind = 'award'")
+    waited = micros_between(F.col("answer"), F.col("data"))
+    per_lead = won.groupBy("id_cliente", month_start(F.col("data")).alias("month")).agg(
+        F.count(F.lit(1)).alias("awards"), F.count("answer").alias("answered"),
+        F.count_if(waited <= 24 * 3_600_000_000).alias("answered_24h"), F.sum(waited).alias("_waited"))
+    owner = leads.select(F.col("id").alias("id_cliente"), F.col("id_usuario").alias("_owner")).join(
+        users.select(F.col("id").alias("_owner"), "id_sede"), "_owner").select("id_cliente", "id_sede")
+    return per_lead.join(owner, "id_cliente", "left").groupBy("id_sede", "month").agg(
+        *[F.sum(c).alias(c) for c in ("awards", "answered", "answered_24h")], F.sum("_waited").alias("_waited")).select(
+        "id_sede", "month", "awards", "answered", "answered_24h",
+        F.when(F.col("answered") > 0, F.col("_waited").cast("double") / F.col("answered") / F.lit(3_600_000_000.0)).alias("avg_hours"))
+
+
+def receipt_reconciliation(receipts: DataFrame, transactions: DataFrame, rules: Business = BUSINESS) -> DataFrame:
+    """Receipts booked by finance against the paid transactions of the payment platforms, per reference.
+
+    ``receipts`` has ``reference`` (the platform's id of the payment) and ``value``. Amounts are rounded to
+    cents before they are summed. Rows without a reference can't be matched and share one line.
+    """
+    booked = receipts.select("reference", F.lit(True).alias("_booked"), F.col("value").alias("_amount"))
+    paid = transactions.where(F.col("status") == rules.paid_status).select(
+        F.col("id_plataforma").alias("reference"), F.lit(False).alias("_booked"), F.col("valor_transacao").alias("_amount"))
+    total = lambda side: F.coalesce(F.sum(F.when(side, F.round("_amount", 2))), F.lit(0)).cast("decimal(38,2)")
+    out = booked.unionByName(paid).groupBy("reference").agg(
+        F.count_if("_booked").alias("recebimentos"), total(F.col("_booked")).alias("valor_recebido"),
+        F.count_if(~F.col("_booked")).alias("transacoes"), total(~F.col("_booked")).alias("valor_pago"))
+    return out.withColumn("situacao", F.when(F.col("reference").isNull(), "sem referencia")
+                          .when(F.col("transacoes") == 0, "so recebimento").when(F.col("recebimentos") == 0, "so transacao")
+                          .when(F.col("valor_recebido") == F.col("valor_pago"), "confere").otherwise("diverge"))

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.sources.jdbc import read_in_parts
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a result to SQL under ``name`` without storing it; it is recomputed on every read."""
@@ -67,28 +69,24 @@ def publish_table(df: DataFrame, name: str, layer: str | None = None, root: str
 
 
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                 column_types: dict | None = None, num_partitions: int | None = None) -> DataFrame:
+                 column_types: dict | None = None, connections: int | None = None, split_col: str | None = None) -> DataFrame:
     """Replace a warehouse table over JDBC with ``df`` and return the table read back with ``df``'s types.
 
     ``column_types`` overrides the database column types (for example a narrower DECIMAL precision where
-    the database caps it) so values and scales survive the round trip.
+    the database caps it) so values and scales survive the round trip. ``connections`` bounds how many tasks
+    write at once; the work before the write keeps its own parallelism. With ``split_col``, an integer column,
+    the table is read back by as many tasks (8 without a bound).
     """
     props = dict(properties or {})
-    writer = df if num_partitions is None else df.coalesce(num_partitions)
-    w = writer.write.format("jdbc").option("url", url).option("dbtable", table).mode("overwrite")
+    w = (df.repartition(connections) if connections else df).write.format("jdbc").option("url", url).option("dbtable", table).mode("overwrite")
     if column_types:
         w = w.option("createTableColumnTypes", ", ".join(f"{k} {v}" for k, v in column_types.items()))
-    for k, v in props.items():
-        w = w.option(k, v)
-    w.save()
-    return read_jdbc_as(df.sparkSession, url, table, df.schema, props)
-
-
-def read_jdbc_as(spark: SparkSession, url: str, table: str, schema, properties: dict | None = None) -> DataFrame:
-    """Read a JDBC table and cast its columns to ``schema`` (names matched case-insensitively)."""
-    r = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("preferTimestampNTZ", True)
-    for k, v in (properties or {}).items():
-        r = r.option(k, v)
-    got = r.load()
+    w.options(**props).save()
+    spark = df.sparkSession
+    if split_col:
+        name = next(c for c in spark.read.jdbc(url, table, properties=props).columns if c.lower() == split_col.lower())
+        got = read_in_parts(spark, url, table, name, connections or 8, props)
+    else:
+        got = spark.read.option("preferTimestampNTZ", True).jdbc(url, table, properties=props)
     by_lower = {c.lower(): c for c in got.columns}
-    return got.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return got.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in df.schema.fields])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.schemas import RAW_DDL
@@ -30,6 +31,14 @@ class RawTables:
         self.raw_dir = raw_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def has(self, table: str) -> bool:
+        """Whether the table has been landed."""
+        try:
+            self.spark.read.parquet(raw_path(self.raw_dir, table))
+            return True
+        except AnalysisException:
+            return False
+
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)

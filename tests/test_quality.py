@@ -20,7 +20,7 @@ def test_checks_find_faults(spark):
 def test_report_counts_every_check(spark):
     branches = frame(spark, "tb_sedes", [{"id": 1, "sede": None, "operador": 7}, {"id": 1, "sede": "x", "operador": 8}])
     users = frame(spark, "tb_usuarios", [{"id": 7}])
-    report = quality.quality_report({"tb_sedes": branches, "tb_usuarios": users},
+    report = quality.quality_report(spark, {"tb_sedes": branches, "tb_usuarios": users},
                                     unique=[("tb_sedes", "id")], not_null=[("tb_sedes", "sede"), ("tb_sedes", "id")],
                                     relationships=[("tb_sedes", "operador", "tb_usuarios", "id")])
     got = {(r.check_name, r.column_name): r.failures for r in report.collect()}
@@ -36,3 +36,11 @@ def test_top_one_per_key_null_order(spark):
     earliest = {r.k: r.v for r in earliest_per_key(df, ["k"], ["v"], ["o"]).collect()}
     assert latest == {1: "b", 2: "d"}      # NULL order values count lowest
     assert earliest == {1: "c", 2: "d"}    # and are taken last when looking for the least
+
+
+def test_checks_of_absent_tables_and_columns_keep_their_rows(spark):
+    report = quality.quality_report(spark, {"here": spark.range(3)}, unique=[("here", "id"), ("gone", "id")],
+                                    not_null=[("here", "id"), ("here", "other")], relationships=[("here", "id", "gone", "id")])
+    assert {(r.check_name, r.table_name, r.column_name): r.failures for r in report.collect()} == {
+        ("unique", "here", "id"): 0, ("unique", "gone", "id"): None, ("not_null", "here", "id"): 0,
+        ("not_null", "here", "other"): None, ("relationships", "here", "id"): None}

@@ -17,6 +17,7 @@ from leadlake.schemas import raw_schema, raw_struct
 from leadlake.session import work_dir
 from leadlake.sources.changes import apply_changes, upsert_by_key
 from leadlake.sources.ingest import ingest_files, ingest_jdbc
+from leadlake.sources.jdbc import read_in_parts
 from leadlake.sources.publish import publish_file_view, publish_jdbc, publish_table, publish_view
 from leadlake.sources.raw import RawTables
 from leadlake.sources.seeds import action_rules, load_action_rules
@@ -97,13 +98,16 @@ def test_jdbc_round_trip_keeps_scale_and_microseconds(spark):
 def test_jdbc_sync_takes_every_row_once(spark):
     url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
     cases = RawTables(spark, data_dir("sf0.001")).tb_processos
-    extra = frame(spark, "tb_processos", [{"id": None, "status": "sem id"}, {"id": 2 ** 62, "status": "grande"},
-                                          {"id": -(2 ** 62), "status": "negativo"}])
+    extra = frame(spark, "tb_processos", [{"id": None, "status": "sem id"}, {"id": 2 ** 63 - 1, "status": "grande"},
+                                          {"id": -(2 ** 63), "status": "negativo"}])
     source = cases.unionByName(extra)
     source.write.format("jdbc").option("url", url).option("dbtable", "SRC").mode("overwrite").save()
     root = tempfile.mkdtemp(prefix="sync-")
     ingest_jdbc(spark, url, "SRC", "id", "tb_processos_sync", raw_struct("tb_processos"), root=root, num_partitions=5)
     got = ingest_jdbc(spark, url, "SRC", "id", "tb_processos_sync", raw_struct("tb_processos"), root=root, num_partitions=5)
+    parts = read_in_parts(spark, url, "SRC", "id", 5)
+    sizes = [r.n for r in parts.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) >= 5 and max(sizes) <= source.count() / 5 + 1
     assert got.count() == source.count()
     assert got.exceptAll(source).count() == 0 and source.exceptAll(got).count() == 0
 
