@@ -29,7 +29,9 @@ from leadlake.llm.words import LOWER, Texts, joined, texts
 from leadlake.operators.graph import component_labels
 
 SEED = 42
-# About how many fingerprints the trees are fitted on, at most, and how many a group should hold.
+# The trees are fitted on this share of the fingerprints, or about this many if that is less; a group should
+# hold LEAF_ROWS.
+TREE_SHARE = 1 / 8
 TREE_SAMPLE = 100_000
 LEAF_ROWS = 8_192
 _LANES = np.uint64(0x0101010101010101)
@@ -71,8 +73,8 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     Within one group of a leaf, fingerprints that are linked over others get one link to the least of them.
     """
     total = prints.count()
-    # Picked by hash: about TREE_SAMPLE of them, however many there are.
-    picked = prints.where(F.shiftrightunsigned(F.xxhash64("fingerprint"), 1) <= 2.0 ** 63 * min(1, TREE_SAMPLE / max(1, total)))
+    # Picked by hash.
+    picked = prints.where(F.shiftrightunsigned(F.xxhash64("fingerprint"), 1) <= 2.0 ** 63 * min(TREE_SHARE, TREE_SAMPLE / max(1, total)))
     sample = np.array([r[0] for r in picked.collect()], dtype=np.int64).view(np.uint64)
     trees = [Tree.fit((sample >> np.uint64(32 * half)) & np.uint64(0xFFFFFFFF), total, max_bits // 2) for half in (0, 1)]
     placed = prints.select("fingerprint").mapInArrow(lambda batches: _place_batches(batches, trees),

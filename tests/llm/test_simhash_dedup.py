@@ -50,6 +50,7 @@ def test_documents_against_plain_loops(spark):
 def test_links_over_many_shards(spark, monkeypatch):
     """Small leaves, so that partners often lie on two sides; a tight cluster that no tree can split."""
     monkeypatch.setattr(simhash_dedup, "LEAF_ROWS", 100)
+    monkeypatch.setattr(simhash_dedup, "TREE_SHARE", 1)
     rnd = np.random.default_rng(2)
     base = rnd.integers(0, 2 ** 63, 900, dtype=np.uint64)
     flips = [np.uint64(sum(1 << int(b) for b in rnd.choice(64, rnd.integers(1, 6), replace=False))) for _ in base]
