@@ -4,7 +4,7 @@ The pages of a host are instances of a few templates. A wrapper is their common
 expression without alternatives over elements: it starts as one page and is aligned with the next ones. A
 mismatch between two element sequences makes the elements that only one of them has optional, neighbouring
 elements of one kind become a repeated group, and differing texts become a text slot. Slots in menus, headers,
-adverts and the like are left out, and so are texts that are the same on every page although the rest
+adverts and the like are left out, and so are texts that stand on nearly every page although the rest
 changes. What a page has in the remaining slots is its main text.
 
 Wrappers are built in the tasks that read the pages, which leaves a few for each host; merging two wrappers
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from leadlake.llm.storage import stored
 
-# Pages on which a text has to be the same before it counts as part of the template.
-TEMPLATE_PAGES = 20
+# Pages of a host on which a text has to stand before it counts as part of the template, and their least share.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 20, 0.9
 
 # Elements without content, elements whose content isn't text, and elements that stand inside a line.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -115,12 +115,12 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[str, ...], str]]]:
 
 
 def wrapper(node: Node) -> list:
-    """The wrapper of one page: kind, optional, repeated, text slot, children.
+    """The wrapper of one page: kind, optional, repeated, text slot, children, pages with the slot's text.
 
     A slot is 0 without text, the checksum of its only text, or -1 if texts differ.
     """
     texts = {zlib.crc32(t.encode()) + 1 for t in node.texts}
-    out = [node.kind, 0, 0, 0 if not texts else texts.pop() if len(node.texts) == 1 else -1, []]
+    out = [node.kind, 0, 0, 0 if not texts else texts.pop() if len(node.texts) == 1 else -1, [], int(bool(node.texts))]
     for child in map(wrapper, node.children):
         _append(out[4], child)
     return out
@@ -129,22 +129,25 @@ def wrapper(node: Node) -> list:
 def _append(children: list, child: list) -> None:
     """Add an element after the others; elements of one kind that follow each other become a repeated one."""
     if children and children[-1][0] == child[0]:
-        children[-1] = merge(children[-1], child)
+        children[-1] = merge(children[-1], child, same_pages=True)
         children[-1][2] = 1
     else:
         children.append(child)
 
 
-def merge(a: list, b: list) -> list:
-    """The wrapper of all pages of two wrappers of one kind of element."""
+def merge(a: list, b: list, same_pages: bool = False) -> list:
+    """The wrapper of all pages of two wrappers of one kind of element.
+
+    Elements of the same pages may share their text's pages, so these count once: at least the larger number.
+    """
     text = a[3] if a[3] == b[3] else -1
-    return [a[0], a[1] | b[1], a[2] | b[2], text, _align(a[4], b[4])]
+    return [a[0], a[1] | b[1], a[2] | b[2], text, _align(a[4], b[4], same_pages), max(a[5], b[5]) if same_pages else a[5] + b[5]]
 
 
-def _align(a: list, b: list) -> list:
+def _align(a: list, b: list, same_pages: bool) -> list:
     """Align two element sequences on their longest common part; what only one has becomes optional."""
     if [x[0] for x in a] == [x[0] for x in b]:
-        return [merge(x, y) for x, y in zip(a, b)]
+        return [merge(x, y, same_pages) for x, y in zip(a, b)]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
@@ -153,7 +156,7 @@ def _align(a: list, b: list) -> list:
     i = j = 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i][0] == b[j][0]:
-            _append(out, merge(a[i], b[j]))
+            _append(out, merge(a[i], b[j], same_pages))
             i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
             _append(out, [a[i][0], 1, *a[i][2:]])
@@ -166,7 +169,8 @@ def _align(a: list, b: list) -> list:
 
 def main_slots(root: list, pages: int) -> list[str]:
     """The places (kinds of the elements from the top, joined by blanks) whose texts are main text."""
-    slots: dict[str, tuple[bool, bool]] = {}  # place: inside an article, same text on all pages
+    slots: dict[str, tuple[bool, bool]] = {}  # place: inside an article, only template text
+    least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages)
 
     def walk(node: list, path: tuple[str, ...], inside: bool) -> None:
         tag, *words = node[0].split(".")
@@ -174,7 +178,7 @@ def main_slots(root: list, pages: int) -> list[str]:
             return
         inside = inside or tag in MAIN
         if node[3]:
-            place, fixed = " ".join(path), node[3] > 0 and not node[2]
+            place, fixed = " ".join(path), node[3] > 0 and not node[2] and node[5] >= least
             slots[place] = inside, fixed and slots.get(place, (0, True))[1]
         for child in node[4]:
             walk(child, (*path, child[0]), inside)
@@ -182,7 +186,7 @@ def main_slots(root: list, pages: int) -> list[str]:
     walk(root, (), False)
     if any(inside for inside, _ in slots.values()):
         slots = {p: s for p, s in slots.items() if s[0]}
-    if pages >= TEMPLATE_PAGES and not all(fixed for _, fixed in slots.values()):
+    if not all(fixed for _, fixed in slots.values()):
         slots = {p: s for p, s in slots.items() if not s[1]}
     return sorted(slots)
 
@@ -227,7 +231,7 @@ def _wrapper_rows(found: dict[str, tuple[int, list]]) -> pa.RecordBatch:
 
 def _merged(host: str, found: pd.DataFrame) -> pd.DataFrame:
     known = None
-    for text in sorted(set(found["wrapper"])):
+    for text in sorted(found["wrapper"]):
         known = merge(known, json.loads(text)) if known else json.loads(text)
     return pd.DataFrame({"host": [host], "pages": [int(found["pages"].sum())], "wrapper": [json.dumps(known)]})
 

@@ -70,3 +70,17 @@ def test_alignment_gives_optional_and_repeated_elements():
     b = wrapper(parse("<body><p>x</p><p>y</p><table><tr><td>1</table></body>")[0])
     body = merge(a, b)[4][0]
     assert [(kind, optional, repeated) for kind, optional, repeated, *_ in body[4]] == [("h1", 1, 0), ("p", 0, 1), ("table", 1, 0)]
+
+
+def main_texts(spark, pages):
+    """The main text of each of these made-up pages of one host."""
+    table = spark.createDataFrame([(k, f"http://a.example.com/{k}", h) for k, h in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in sorted(with_main_text(table.repartition(4)).collect(), key=lambda r: r.page_id)]
+
+
+def test_only_text_of_nearly_all_pages_is_template(spark):
+    pages = [f"<body><article><h1>All news</h1><p>Text {k}</p></article></body>" for k in range(40)]
+    pages[7] = "<body><article><h1>All news</h1><p>Text 7</p><blockquote>Said once</blockquote></article></body>"
+    assert main_texts(spark, pages) == [f"Text {k}" + ("\n\nSaid once" if k == 7 else "") for k in range(40)]
+    # Equal pages, whose wrappers are equal too, count one by one.
+    assert main_texts(spark, ["<body><h1>All news</h1><p>Same</p></body>"] * 36 + ["<body><h1>All news</h1><p>Other</p></body>"]) == ["Same"] * 36 + ["Other"]
