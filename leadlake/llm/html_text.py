@@ -5,7 +5,8 @@ expression without alternatives over elements: it starts as one page and is alig
 mismatch between two element sequences makes the elements that only one of them has optional, neighbouring
 elements of one kind become a repeated group, and differing texts become a text slot. Slots in menus, headers,
 adverts and the like are left out, and so are texts that stand on nearly every page although the rest
-changes. What a page has in the remaining slots is its main text.
+changes. What a page has in the remaining slots is its main text; if some of it stands in an article or main
+element, only that.
 
 Wrappers are built in the tasks that read the pages, which leaves a few for each host; merging two wrappers
 gives the wrapper of all their pages, so a host with most of the pages needs no task of its own.
@@ -184,11 +185,9 @@ def main_slots(root: list, pages: int) -> list[str]:
             walk(child, (*path, child[0]), inside)
 
     walk(root, (), False)
-    if any(inside for inside, _ in slots.values()):
-        slots = {p: s for p, s in slots.items() if s[0]}
-    if not all(fixed for _, fixed in slots.values()):
-        slots = {p: s for p, s in slots.items() if not s[1]}
-    return sorted(slots)
+    # Articles that are the same on all pages stay, whatever changes around them.
+    all_fixed, articles_fixed = all(fixed for _, fixed in slots.values()), all(fixed for inside, fixed in slots.values() if inside)
+    return sorted(p for p, (inside, fixed) in slots.items() if not fixed or (articles_fixed if inside else all_fixed))
 
 
 def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -245,5 +244,7 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         out = []
         for page, slots in zip(batch.column("html"), batch.column("slots")):
             wanted = set(slots.as_py())
-            out.append("\n\n".join(text for path, text in parse(page.as_py())[1] if " ".join(path) in wanted))
+            found = [(not MAIN.isdisjoint(path), text) for path, text in parse(page.as_py())[1] if " ".join(path) in wanted]
+            articles = any(inside for inside, _ in found)
+            out.append("\n\n".join(text for inside, text in found if inside or not articles))
         yield pa.record_batch([batch.column("id"), batch.column("url"), pa.array(out, pa.string())], names=["id", "url", "text"])

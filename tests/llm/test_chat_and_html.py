@@ -84,3 +84,8 @@ def test_only_text_of_nearly_all_pages_is_template(spark):
     assert main_texts(spark, pages) == [f"Text {k}" + ("\n\nSaid once" if k == 7 else "") for k in range(40)]
     # Equal pages, whose wrappers are equal too, count one by one.
     assert main_texts(spark, ["<body><h1>All news</h1><p>Same</p></body>"] * 36 + ["<body><h1>All news</h1><p>Other</p></body>"]) == ["Same"] * 36 + ["Other"]
+
+
+def test_pages_without_article_keep_their_text(spark):
+    pages = [f"<body><div>Around {k}</div><article><p>Text {k}</p></article></body>" if k % 2 else f"<body><div>Plain {k}</div></body>" for k in range(30)]
+    assert main_texts(spark, pages) == [f"Text {k}" if k % 2 else f"Plain {k}" for k in range(30)]
