@@ -35,22 +35,25 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 RAW = {"script", "style", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "audio", "video", "title", "textarea", "select"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
-# Elements and words in an element's class, id or role that mark what isn't main text.
+# Elements, and names or first words of names in an element's class, id or role, that mark what isn't main text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                "notices", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 MAIN = {"article", "main"}
+# The names of these elements tell what else the page has, such as "has-sidebar".
+UNNAMED = {"html", "body", *MAIN}
 # An opening tag that ends an open element of the same or a like kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "nav", "aside", "footer", "header", "blockquote", "form"}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_FIRST_WORD = re.compile(r"[a-z]*")
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Node:
-    """An element: its kind (tag and class words), child elements and the blocks of text directly in it."""
+    """An element: its kind (tag and words that mark it as not main text), child elements and the blocks of text directly in it."""
 
     __slots__ = ("kind", "children", "texts")
 
@@ -62,7 +65,7 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[str, ...], str]]]:
     """The element tree of a page, and its blocks of text in order, each with the kinds of the elements around it."""
     root = Node("")
     open_nodes, tags = [root], [""]
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[tuple[list[Node], str]] = []
     line: list[str] = []
     at, end = 0, len(page)
 
@@ -71,7 +74,7 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[str, ...], str]]]:
         line.clear()
         if text:
             open_nodes[-1].texts.append(text)
-            blocks.append((tuple(n.kind for n in open_nodes[1:]), text))
+            blocks.append((open_nodes[1:], text))
 
     while at < end:
         found = _TOKEN.search(page, at)
@@ -106,13 +109,17 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[str, ...], str]]]:
                 if tags[k] in HOLDERS:
                     break
             if tag not in VOID:
-                words = sorted({w for m in _NAMES.findall(found[3]) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w} & ASIDE_WORDS)
-                node = Node(".".join([tag, *words]))
+                names = [] if tag in UNNAMED else "".join(f" {''.join(m)}" for m in _NAMES.findall(found[3])).lower().split()
+                node = Node(".".join([tag, *sorted({_FIRST_WORD.match(n)[0] for n in names} & ASIDE_WORDS)]))
+                # What holds the main text isn't beside it. An article within an article is a comment on it.
+                if tag == "main" or tag == "article" and tag not in tags:
+                    for around in open_nodes:
+                        around.kind = around.kind.split(".")[0]
                 open_nodes[-1].children.append(node)
                 open_nodes.append(node)
                 tags.append(tag)
     finish()
-    return root, blocks
+    return root, [(tuple(n.kind for n in nodes), text) for nodes, text in blocks]
 
 
 def wrapper(node: Node) -> list:

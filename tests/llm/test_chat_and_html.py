@@ -89,3 +89,12 @@ def test_only_text_of_nearly_all_pages_is_template(spark):
 def test_pages_without_article_keep_their_text(spark):
     pages = [f"<body><div>Around {k}</div><article><p>Text {k}</p></article></body>" if k % 2 else f"<body><div>Plain {k}</div></body>" for k in range(30)]
     assert main_texts(spark, pages) == [f"Text {k}" if k % 2 else f"Plain {k}" for k in range(30)]
+
+
+def test_names_that_only_mention_a_sidebar_drop_nothing():
+    def kinds(page):
+        return [" ".join(path) for path, _ in parse(page)[1]]
+    assert kinds("<body class=has-sidebar><div class='content-with-sidebar'><p>x") == ["body div p"]
+    assert kinds("<body><div class='widget area'><article class='post comments-closed'><p>x</article>y") == ["body div article p", "body div"]
+    assert kinds("<div class='wide sidebar-left'>x</div><div id=ad_1>y</div><div role=navigation>z") == ["div.sidebar", "div.ad", "div.navigation"]
+    assert kinds("<article>x<div id=comments><article>y") == ["article", "article div.comments article"]
