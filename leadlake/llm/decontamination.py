@@ -3,7 +3,8 @@
 A window of a document as long as an item is compared with the items of that length in two steps. First by
 SimHash: fingerprints at most RADIUS bits apart differ in at most RADIUS / 8 bits in one of their eight
 bytes, so a table for each byte gives all items within the radius. Then exactly: the weighted similarity of
-the five-word shingles, which is the number they share over the number that either has, repeats counted.
+the five-word shingles, which is the number they share over the number that either has, repeats counted. A document that
+is shorter than an item is one window, compared with all items that it can be similar to.
 
 Only windows that share enough shingles with some item can reach the similarity; the others get no
 fingerprint. The items are sent to the tasks in blocks of bounded size, and each document is read where it
@@ -122,6 +123,9 @@ class Items:
             if len(places) < need:
                 continue
             low, high = int(part.words[d]), int(part.words[d + 1]) - self.shingle + 1 - size
+            if high < low:
+                windows.add((d, low, high + size - low))
+                continue
             # Windows that hold enough shingles of the item start at most its tolerated rest before or after one.
             rest = size - need
             starts = np.unique(np.concatenate([places + k for k in range(-rest, 1)]))
@@ -131,23 +135,28 @@ class Items:
         found: dict[tuple[int, int], list] = {}
         for d, start, size in sorted(windows):
             own = keys[start:start + size]
-            for i in self.within(simhash(own), size):
+            whole = size + self.shingle - 1 == part.words[d + 1] - part.words[d]
+            for i in self.within(simhash(own), size, whole):
                 shared = sum((Counter(own.tolist()) & self.counts[i]).values())
-                if (alike := shared / (2 * size - shared)) >= self.similarity:
+                if (alike := shared / (size + int(self.size[i]) - shared)) >= self.similarity:
                     found.setdefault((d, i), []).append((-alike, start))
         out = []
         for (d, i), places in sorted(found.items()):
-            words, taken = int(self.size[i]) + self.shingle - 1, []
+            words, taken = min(int(self.size[i]) + self.shingle - 1, int(part.words[d + 1] - part.words[d])), []
             for alike, start in sorted(places):
                 if all(abs(start - other) >= words for other in taken):
                     taken.append(start)
                     out.append((d, (self.ids[i], start - int(part.words[d]), words, -alike)))
         return out
 
-    def within(self, fingerprint: np.uint64, size: int) -> np.ndarray:
-        """The items with ``size`` shingles whose fingerprints are at most RADIUS bits from this one."""
+    def within(self, fingerprint: np.uint64, size: int, whole: bool) -> np.ndarray:
+        """The items with ``size`` shingles whose fingerprints are at most RADIUS bits from this one.
+
+        For a whole document also longer items, as far as they can reach the similarity.
+        """
         own = np.array([fingerprint], dtype=np.uint64).view(np.uint8)
-        some = np.flatnonzero(self.near[np.arange(8), own].any(axis=0) & (self.size == size))
+        fits = (self.size >= size) & (self.similarity * self.size <= size + 1e-9) if whole else self.size == size
+        some = np.flatnonzero(self.near[np.arange(8), own].any(axis=0) & fits)
         return some[np.bitwise_count(self.prints[some] ^ fingerprint) <= RADIUS]
 
 

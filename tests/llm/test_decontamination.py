@@ -12,13 +12,13 @@ from leadlake.llm.decontamination import with_benchmark_matches
 
 
 def similar_items(text, items):
-    """Items with a window of weighted shingle similarity 0.8 in the text, by trying all windows."""
+    """Items with a window of weighted shingle similarity 0.8 in the text, by trying all windows; a shorter text is one."""
     grams = lambda w: [tuple(w[i:i + 5]) for i in range(len(w) - 4)]
     words, out = (text or "").lower().split(), set()
     for i, item in items:
         item = (item or "").lower().split()
         want = Counter(grams(item))
-        for s in range(len(words) - len(item) + 1) if len(item) >= 5 else ():
+        for s in range(max(1, len(words) - len(item) + 1)) if len(item) >= 5 else ():
             own = Counter(grams(words[s:s + len(item)]))
             if sum((own & want).values()) >= 0.8 * sum((own | want).values()):
                 out.add(i)
@@ -39,6 +39,9 @@ def test_all_windows(spark, monkeypatch):
             copy = rnd.choice([copy[:k] + copy[k + 1:], copy[:k] + [word()] + copy[k:], copy[:k] + [word()] + copy[k + 1:],
                                copy[rnd.randrange(3):], copy])
         texts.append("\n".join([word() for _ in range(rnd.randrange(50))] + copy + [word() for _ in range(rnd.randrange(50))]))
+    for _, item in items[:30]:  # parts of items, some of them long enough to match
+        cut = item.split()
+        texts += [" ".join(cut[:-k]) for k in range(1, 10)] + [" ".join(cut[1:-1]), " ".join([*cut[:len(cut) // 2], word(), *cut[len(cut) // 2 + 1:-1]])]
     docs = spark.createDataFrame([(i, t, 0, 1) for i, t in enumerate(texts)], "doc_id long, text string, matches int, matches_0 int")
     bench = spark.createDataFrame(items, "item_id long, text string")
     rows = with_benchmark_matches(docs, bench).collect()
