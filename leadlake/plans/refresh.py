@@ -120,6 +120,11 @@ class Marts:
     passages: DataFrame        # by id_crm_cliente
     outcomes: DataFrame        # by id_lance_grupo
     sales: DataFrame           # by id_processo
+    leads: DataFrame           # by id_crm_cliente
+    first_exit: DataFrame      # by id_crm_cliente
+    disputes: DataFrame        # by id_lead
+    attributed: DataFrame      # by telefone1
+    overdue: DataFrame         # one row
 
 
 def changed_keys(log_new: DataFrame, bids_new: DataFrame, listings_new: DataFrame, auctions_new: DataFrame,
@@ -156,30 +161,66 @@ def replace_keys(previous: DataFrame, recomputed: DataFrame, keys: DataFrame, ke
     return kept.unionByName(recomputed.select(*previous.columns))
 
 
+def touched_phones(previous: Marts, now: dict[str, DataFrame], leads: DataFrame, keys: dict[str, DataFrame],
+                   customers: DataFrame, customers_new: DataFrame) -> DataFrame:
+    """Phones whose attributed sales may differ, from the touched leads, auctions, cases and customers.
+
+    A sale is credited on the time line of one phone. What left a phone is known from the previous marts,
+    what came to it from the recomputed rows in ``now`` and the current ``leads`` and ``customers``.
+    """
+    auctioned = previous.outcomes.join(keys["auctions"], "id_lance_grupo", "left_semi").select("id_crm").unionByName(
+        now["outcomes"].select("id_crm")).select(F.col("id_crm").alias("id_crm_cliente"))
+    lead_ids = keys["leads"].unionByName(keys["lead_rows"]).unionByName(auctioned).distinct()
+    buyers = now["sales"].select("id_cliente").unionByName(customers_new.select(F.col("id").alias("id_cliente"))).distinct()
+    credited = previous.attributed
+    phones = [
+        previous.leads.join(lead_ids, "id_crm_cliente", "left_semi"), leads.join(lead_ids, "id_crm_cliente", "left_semi"),
+        customers.join(buyers, F.col("id") == F.col("id_cliente"), "left_semi"),
+        credited.join(keys["cases"], "id_processo", "left_semi"), credited.join(buyers, "id_cliente", "left_semi"),
+    ]
+    return reduce(lambda a, b: a.unionByName(b), [df.select("telefone1") for df in phones]).distinct()
+
+
 def incremental_refresh(previous: Marts, raw: RawTables, changes: dict[str, DataFrame],
-                        rules: list[tuple[int, str, str]]) -> Marts:
+                        rules: list[tuple[int, str, str]], as_of: dt.date) -> Marts:
     """Refresh the marts by recomputing only the keys touched by the changed raw rows.
 
     ``changes`` holds the raw rows changed since the previous run (``tb_crm_log_clientes``,
     ``tb_bol_lances_cli``, ``tb_bol_lances``, ``tb_bol_lances_grupo``, ``tb_transacoes``,
-    ``tb_processos``). Each mart is recomputed from the current raw tables restricted to the touched keys
-    (semi-joins push the restriction before the heavy work) and merged by key with the previous version.
+    ``tb_processos``, ``tb_crm_clientes``, ``tb_clientes``). Each mart is recomputed from the current raw
+    tables restricted to the touched keys (semi-joins push the restriction before the heavy work) and merged
+    by key with the previous version, in no order. The recomputed rows are written as they are made, so that
+    no plan holds several marts. The overdue cases are counted anew, since deadlines pass
+    without any changed row.
     """
     bundles = staging.stg_case_bundles(raw.tb_processos_agrupados)
     keys = changed_keys(changes["tb_crm_log_clientes"], changes["tb_bol_lances_cli"], changes["tb_bol_lances"],
                         changes["tb_bol_lances_grupo"], changes["tb_transacoes"], changes["tb_processos"], bundles,
                         raw.tb_processos_tipopgto)
+    keys["lead_rows"] = changes["tb_crm_clientes"].select(F.col("id").alias("id_crm_cliente")).distinct()
+    keys = {name: materialize(k) for name, k in keys.items()}  # each restricts several marts
     lead_keys = keys["leads"]
     log = raw.tb_crm_log_clientes.join(lead_keys, F.col("id_cliente").eqNullSafe(F.col("id_crm_cliente")), "left_semi")
-    passages = funnel.lead_passages(staging.stg_lead_log(log, rules))
+    actions = materialize(funnel.funnel_actions(log, rules))
+    first_exit = replace_keys(previous.first_exit, materialize(funnel.lead_passages_first_exit(actions)), lead_keys, "id_crm_cliente")
+
+    lead_rows = raw.tb_crm_clientes.join(keys["lead_rows"], F.col("id") == F.col("id_crm_cliente"), "left_semi")
+    leads = replace_keys(previous.leads, staging.lead_dimension(staging.stg_leads(lead_rows)), keys["lead_rows"], "id_crm_cliente")
+
+    disputed = lead_keys.unionByName(keys["lead_rows"]).distinct().withColumnRenamed("id_crm_cliente", "id_lead")
+    disputes_now = materialize(disputes.disputed_leads(
+        raw.tb_crm_clientes.join(disputed, F.col("id") == F.col("id_lead"), "left_semi"), raw.tb_usuarios, raw.tb_funcao, raw.tb_sedes,
+        staging.distinct_rows(raw.tb_crm_log_clientes.join(disputed, F.col("id_cliente") == F.col("id_lead"), "left_semi")),
+        raw.tb_crm_resultado_lead if raw.has("tb_crm_resultado_lead") else None))
 
     auction_keys = keys["auctions"]
     a = raw.tb_bol_lances_grupo.join(auction_keys, F.col("id") == F.col("id_lance_grupo"), "left_semi")
     listings = raw.tb_bol_lances.join(auction_keys, "id_lance_grupo", "left_semi")
     bids = raw.tb_bol_lances_cli.join(auction_keys, F.col("id_lance") == F.col("id_lance_grupo"), "left_semi")
-    outcomes = auctions.auction_outcomes(
+    outcomes_now = materialize(auctions.auction_outcomes(
         staging.stg_auctions(a), staging.stg_listings(listings), staging.stg_bids(bids), raw.tb_usuarios,
-        raw.tb_funcao)
+        raw.tb_funcao))
+    outcomes = replace_keys(previous.outcomes, outcomes_now, auction_keys, "id_lance_grupo")
 
     case_keys = keys["cases"]
     p = raw.tb_processos.join(case_keys, F.col("id") == F.col("id_processo"), "left_semi")
@@ -188,9 +229,24 @@ def incremental_refresh(previous: Marts, raw: RawTables, changes: dict[str, Data
     recomputed_cases = cases.stg_cases(p, values, raw.tb_usuarios, raw.tb_funcao)
     # The semi-join is pushed below the grouping, so only the touched cases' payments are aggregated.
     paid = cases.first_paid_transaction(raw.tb_transacoes, bundles).join(case_keys, "id_processo", "left_semi")
-    sales_now = sales.recognized_sales(recomputed_cases, staging.stg_branches(raw.tb_sedes), paid)
+    sales_now = materialize(sales.recognized_sales(recomputed_cases, staging.stg_branches(raw.tb_sedes), paid))
+    sold = replace_keys(previous.sales, sales_now, case_keys, "id_processo")
+
+    phones = materialize(touched_phones(previous, {"outcomes": outcomes_now, "sales": sales_now}, leads, keys,
+                                        raw.tb_clientes, changes["tb_clientes"]))
+    attributed = materialize(sales.attributed_sales(
+        outcomes, leads.join(phones, "telefone1", "left_semi"), first_exit.select("id_crm_cliente"),
+        raw.tb_clientes.join(phones, "telefone1", "left_semi"), sold))
+
+    all_values = cases.chosen_case_value(cases.case_value_candidates(raw.tb_processos_tipopgto, bundles, raw.tb_transacoes))
     return Marts(
-        passages=replace_keys(previous.passages, passages, lead_keys, "id_crm_cliente"),
-        outcomes=replace_keys(previous.outcomes, outcomes, auction_keys, "id_lance_grupo"),
-        sales=replace_keys(previous.sales, sales_now, case_keys, "id_processo"),
+        passages=replace_keys(previous.passages, materialize(funnel.lead_passages(actions)), lead_keys, "id_crm_cliente"),
+        outcomes=outcomes,
+        sales=sold,
+        leads=leads,
+        first_exit=first_exit,
+        disputes=replace_keys(previous.disputes, disputes_now, disputed, "id_lead"),
+        attributed=replace_keys(previous.attributed, attributed, phones, "telefone1"),
+        overdue=materialize(cases.overdue_cases(cases.stg_cases(raw.tb_processos, all_values, raw.tb_usuarios, raw.tb_funcao),
+                                                cases.stg_case_events(raw.tb_processos_eventos), as_of)),
     )
