@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.llm.chat import rotate_perspectives
 from leadlake.llm.decontamination import with_benchmark_matches
 from leadlake.llm.embedding_dedup import near_duplicate_vectors
 from leadlake.llm.html_text import with_main_text
+from leadlake.llm.license_scan import with_licenses
 from leadlake.llm.line_dedup import remove_repeated_lines
 from leadlake.llm.packing import pack
+from leadlake.llm.periodic_runs import with_runs
 from leadlake.llm.quality import score, train
 from leadlake.llm.simhash_dedup import near_duplicates
 from leadlake.llm.substring_dedup import remove_repeated_passages
 from leadlake.llm.warc import read_captures, write_archives, write_index
+from leadlake.llm.whitening import whiten
 from leadlake.session import work_dir
 
 
@@ -88,3 +91,39 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all pages."""
     return with_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or whose notices it holds."""
+    found = with_licenses(_table(spark, folder, "documents"))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    said, held = F.col("phrases.label"), F.col("blocks.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"), joined(said).alias("base_labels"), joined(F.concat(said, held)).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"))
+
+
+def whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on the first 16 principal components, each scaled to variance one.
+
+    Distances that don't fit a 64-bit number are null.
+    """
+    return whiten(_table(spark, folder, "embeddings"), components=16).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: their number, the one with the most periods, and checksums.
+
+    The first checksum covers all runs, the second the text without their repetitions.
+    """
+    def more(best: Column, run: Column) -> Column:
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    found = with_runs(docs).withColumn("top", F.reduce("runs", none, more))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.*", F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept_text", 256).alias("collapsed_sha256"))

@@ -21,6 +21,8 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+# For words of letters and digits alone: these in ASCII, and all bytes of other characters.
+ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -81,8 +83,8 @@ class Texts:
         return Prefix(data.astype(np.uint64) + np.uint64(1), _BYTE_BASE).hash(self.start, self.end)
 
 
-def texts(column: pa.Array) -> Iterator[Texts]:
-    """The slices of a string column; null is the empty text."""
+def texts(column: pa.Array, inside: np.ndarray = _IS_WORD) -> Iterator[Texts]:
+    """The slices of a string column; null is the empty text. ``inside`` marks the bytes that words consist of."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -95,13 +97,13 @@ def texts(column: pa.Array) -> Iterator[Texts]:
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield _slice(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+        yield _slice(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], inside)
         first = last
 
 
-def _slice(first: int, data: np.ndarray, offsets: np.ndarray) -> Texts:
+def _slice(first: int, data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Texts:
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = is_word[data]
     before, after = inside[:-2].copy(), inside[2:].copy()
     edges = offsets[1:-1]
     edges = edges[edges < len(data)]
