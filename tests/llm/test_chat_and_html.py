@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
+
+import pytest
 
 from leadlake.llm.chat import rotate_perspectives
-from leadlake.llm.html_text import merge, parse, with_main_text, wrapper
+from leadlake.llm.html_text import Page, host_wrappers, main_text, with_main_text
 
 
 def test_dialogues(spark):
@@ -57,19 +60,19 @@ def test_main_text(spark):
              (103, "http://d.example.com/x", "<div>a<div>b</div>c</div><p>d<!-- x"), (None, "http://d.example.com/x", "<div>a</div>")]
     table = spark.createDataFrame([(*r, "h", "s") for r in rows], "page_id long, url string, html string, host string, slots string")
     got = {r.page_id: r.text for r in with_main_text(table.repartition(4)).collect()}
-    # The repeated last line belongs to the template: it is a paragraph like the others, so it stays.
     for k, (_, want) in enumerate(made):
-        lines = want.split("\n\n") + ["Always the same line"]
-        assert sorted(got[k].split("\n\n")) == sorted(lines)
+        assert got[k] == f"{want}\n\nAlways the same line"
     assert (got[100], got[101], got[102], got[103], got[None]) == ("", "", "no <tags> at <all", "a\n\nb\n\nc\n\nd", "a")
     assert with_main_text(table.limit(0)).count() == 0
 
 
-def test_alignment_gives_optional_and_repeated_elements():
-    a = wrapper(parse("<body><h1>a</h1><p>x</p></body>")[0])
-    b = wrapper(parse("<body><p>x</p><p>y</p><table><tr><td>1</table></body>")[0])
-    body = merge(a, b)[4][0]
-    assert [(kind, optional, repeated) for kind, optional, repeated, *_ in body[4]] == [("h1", 1, 0), ("p", 0, 1), ("table", 1, 0)]
+def test_alignment_gives_optional_and_repeated_elements(spark):
+    pages = ["<body><h1>a</h1><p>x</p></body>", "<body><p>x</p><p>y</p><table><tr><td>1</table></body>", "<body><h1>a</h1><p>x</p></body>"]
+    found = host_wrappers(spark.createDataFrame([("a.example.com", p) for p in pages], "host string, html string").repartition(3)).collect()
+    kinds = {r.place: r.kind for r in found}
+    rows = {r.kind: (kinds[r.parent], r.pages < r.host_pages, r.repeated, r.texts, r.text is None) for r in found if r.place}
+    assert rows == {"body": ("", False, False, 0, True), "h1": ("body", True, False, 2, False), "p": ("body", False, True, 3, True),
+                    "table": ("body", True, False, 0, True), "tr": ("table", True, False, 0, True), "td": ("tr", True, False, 1, False)}
 
 
 def main_texts(spark, pages):
@@ -78,12 +81,19 @@ def main_texts(spark, pages):
     return [r.text for r in sorted(with_main_text(table.repartition(4)).collect(), key=lambda r: r.page_id)]
 
 
-def test_only_text_of_nearly_all_pages_is_template(spark):
-    pages = [f"<body><article><h1>All news</h1><p>Text {k}</p></article></body>" for k in range(40)]
-    pages[7] = "<body><article><h1>All news</h1><p>Text 7</p><blockquote>Said once</blockquote></article></body>"
-    assert main_texts(spark, pages) == [f"Text {k}" + ("\n\nSaid once" if k == 7 else "") for k in range(40)]
-    # Equal pages, whose wrappers are equal too, count one by one.
-    assert main_texts(spark, ["<body><h1>All news</h1><p>Same</p></body>"] * 36 + ["<body><h1>All news</h1><p>Other</p></body>"]) == ["Same"] * 36 + ["Other"]
+@pytest.mark.parametrize("count", [1, 19, 20, 200])
+def test_articles_stay_whole_on_hosts_of_any_size(spark, count):
+    pages = [f"<body><div>Around</div><article><h3>Summary</h3><p>Text {k}</p><blockquote>Always said</blockquote></article></body>" for k in range(count)]
+    assert main_texts(spark, pages) == [f"Summary\n\nText {k}\n\nAlways said" for k in range(count)]
+
+
+@pytest.mark.parametrize("count", [2, 40])
+def test_only_text_of_nearly_all_pages_is_template(spark, count):
+    pages = [f"<body><h1>All news</h1><p>Text {k}</p></body>" for k in range(count - 1)]
+    pages.append("<body><h1>All news</h1><p>Last text</p><blockquote>Said once</blockquote></body>")
+    assert main_texts(spark, pages) == [*(f"Text {k}" for k in range(count - 1)), "Last text\n\nSaid once"]
+    # A host whose pages are all equal has no template to tell.
+    assert main_texts(spark, ["<body><h1>All news</h1><p>Same</p></body>"] * count) == ["All news\n\nSame"] * count
 
 
 def test_pages_without_article_keep_their_text(spark):
@@ -93,8 +103,32 @@ def test_pages_without_article_keep_their_text(spark):
 
 def test_names_that_only_mention_a_sidebar_drop_nothing():
     def kinds(page):
-        return [" ".join(path) for path, _ in parse(page)[1]]
-    assert kinds("<body class=has-sidebar><div class='content-with-sidebar'><p>x") == ["body div p"]
-    assert kinds("<body><div class='widget area'><article class='post comments-closed'><p>x</article>y") == ["body div article p", "body div"]
+        found = Page(page)
+        return [found.kind[node] for node, _ in found.blocks]
+    assert kinds("<body class=has-sidebar><div class='content-with-sidebar'><p>x") == ["p"]
+    assert main_text("<body class=has-sidebar><div class='content-with-sidebar'><h2 class=share-price>x", set()) == "x"
+    assert main_text("<body><div class='widget area'><article class='post comments-closed'><p>x</article>y", set()) == "x"
     assert kinds("<div class='wide sidebar-left'>x</div><div id=ad_1>y</div><div role=navigation>z") == ["div.sidebar", "div.ad", "div.navigation"]
-    assert kinds("<article>x<div id=comments><article>y") == ["article", "article div.comments article"]
+    assert main_text("<article>x<div id=comments><article>y", set()) == "x"
+    assert main_text("<form id=page><main>x<form>y</form></main></form>", set()) == "x"
+
+
+def test_adverts_within_a_line_go():
+    assert main_text("<p>One <a class='ad advert'>Buy <a>this</a> now</a> two <span class=advertisement>Buy</span>three", set()) == "One two three"
+    assert main_text("<p>One <a class=ad>Buy</p><p>two</p>", set()) == "One\n\ntwo"
+    assert main_text("<p>One <a class=ad>Buy<p>two", set()) == "One\n\ntwo"
+
+
+def test_broken_markup():
+    """Made-up pages that no browser would like either."""
+    assert main_text("<p title=don't>Hello world</p><p>it's me</p>", set()) == "Hello world\n\nit's me"
+    assert main_text("<p title = 'a > b' data-x=\">\">x</p>", set()) == "x"
+    assert main_text("a <svg>b <p>c</svg>e", set()) == "a e"
+    assert main_text("a <svg>b <p>c", set()) == "a b\n\nc"
+    n = 1 << 18
+    begin = time.monotonic()
+    for page in ["<a " * n, "<a x=\">\" " * n, "<p x='" * n, "<svg>" * n, "</x>" * n, "<div>a" * 10_000, "<li><b></li>" * n, "<!" * n,
+                 "<body>" + "<i1>x</i1><i2>y</i2>" * 50_000, "<x>" * 10_000 + "</y><li></li>" * 50_000, "=" * n + "<b =" * n]:
+        main_text(page, set())
+    assert time.monotonic() - begin < 60
+    assert main_text("<div>" * 10_000 + "deep", set()) == "deep"
