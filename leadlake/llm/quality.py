@@ -4,8 +4,8 @@ Every line is good or bad. What a line looks like, what its neighbours look like
 together; forward-backward gives each line its chance of being good, and the mean of these chances, weighted
 by line length, is the quality of the document, mapped to a probability at the end.
 
-The model is fitted on a bounded sample of labelled documents whose lines take the label of their document.
-Scoring covers whole texts.
+The model is fitted on a bounded number of labelled documents, whose lines take the label of their document.
+Fitting and scoring cover whole texts.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from leadlake.llm.words import Prefix, texts
 
-# Bounds of the training sample: documents of each label, and lines of each of them.
+# Documents of each label to train on, about.
 SAMPLE_DOCS = 1_500
-SAMPLE_LINES = 100
+# Longer documents are several chains in training, so that no step has to follow a whole one.
+CHAIN_LINES = 128
 
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b".,;:'\"-()?", b"!", b"|<>{}[]=/\\_",
             b"#$%&*+@^~`", bytes(range(0x80, 0x100))]
+FEATURES = len(_CLASSES) + 7
 _LOOKUP = np.zeros((len(_CLASSES), 256), dtype=bool)
 for _row, _members in zip(_LOOKUP, _CLASSES):
     _row[list(_members)] = True
@@ -103,8 +105,7 @@ def line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         features.append(padded)
         sizes.append(weight)
         counts.append(count)
-    width = len(_CLASSES) + 7
-    return (np.concatenate(features) if features else np.zeros((0, width)), np.concatenate(sizes) if sizes else np.zeros(0),
+    return (np.concatenate(features) if features else np.zeros((0, FEATURES)), np.concatenate(sizes) if sizes else np.zeros(0),
             np.concatenate(counts) if counts else np.zeros(0, dtype=np.int64))
 
 
@@ -161,14 +162,17 @@ def fit(features: np.ndarray, size: np.ndarray, count: np.ndarray, label: np.nda
     """Fit on documents with labels 0 and 1; ``share`` is how many documents each one stands for.
 
     The likelihood of the line labels is climbed with Adam steps; then a logistic curve maps the mean
-    chance of a document's lines to the chance of label 1.
+    chance of a document's lines to the chance of label 1. All lines count, in chains of up to ``CHAIN_LINES``.
     """
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
     x = _with_neighbours((features - mean) / scale, count)
     y = np.repeat(label, count).astype(float)
     weight = np.repeat(1 / count, count)  # a document counts once, however long
     theta = np.zeros(x.shape[1] + 4)
-    first = np.cumsum(count) - count
+    parts = -(-count // CHAIN_LINES)
+    chain = np.full(parts.sum(), CHAIN_LINES)
+    chain[np.cumsum(parts) - 1] = count - CHAIN_LINES * (parts - 1)
+    first = np.cumsum(chain) - chain
     inner = np.ones(len(y), dtype=bool)
     inner[first] = False
     stay = np.array([[np.sum(inner & (y == 0)), 0], [0, np.sum(inner & (y == 1))]], dtype=float)
@@ -177,7 +181,7 @@ def fit(features: np.ndarray, size: np.ndarray, count: np.ndarray, label: np.nda
     for k in range(1, steps + 1):
         pairs = np.zeros((2, 2))
         chance = np.empty(len(y))
-        for where, p in _chances(x @ theta[:-4], count, theta[-4:].reshape(2, 2), pairs):
+        for where, p in _chances(x @ theta[:-4], chain, theta[-4:].reshape(2, 2), pairs):
             chance[where] = p
         slope = np.concatenate([x.T @ ((y - chance) * weight) / len(count), (stay - pairs).ravel() / total]) - 1e-2 * theta
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
@@ -195,10 +199,10 @@ def fit(features: np.ndarray, size: np.ndarray, count: np.ndarray, label: np.nda
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-          sample_docs: int = SAMPLE_DOCS, sample_lines: int = SAMPLE_LINES) -> Model:
+          sample_docs: int = SAMPLE_DOCS) -> Model:
     """Fit a model on about ``sample_docs`` documents of each label (0 and 1), picked by the hash of their id.
 
-    Of each at most ``sample_lines`` lines are used. Rows of ``labels`` without an id or label are ignored;
+    The features of their lines are computed in the tasks; only these are fetched. Rows of ``labels`` without an id or label are ignored;
     an id with several labels takes the least. Without documents of both labels, every text scores the
     share of label 1.
     """
@@ -210,17 +214,27 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = known.where(F.shiftrightunsigned(F.xxhash64("id"), 1) <= picked)
     # At most a few thousand rows.
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id").select(
-        "label", F.substring_index("text", "\n", sample_lines).alias("text")).toArrow()
-    label = sample.column("label").to_numpy().astype(int)
-    features, weight, count = line_features(sample.column("text"))
+        "label", "text").mapInArrow(_feature_batches, "label int, lines int, size binary, features binary").toArrow()
+    label, count = (sample.column(c).to_numpy().astype(int) for c in ("label", "lines"))
+    weight, features = (np.frombuffer(b"".join(sample.column(c).to_pylist()), dtype=np.float32).astype(float) for c in ("size", "features"))
+    features = features.reshape(len(weight), FEATURES)
     if len(set(label.tolist())) < 2:
-        width = features.shape[1]
         ones = (size.get(1, 0) + 0.5) / (sum(size.values()) + 1)
-        return Model(np.zeros(width), np.ones(width), np.zeros(3 * width + 1), np.zeros((2, 2)), 0.0, float(_logit(np.array(ones))))
+        return Model(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(3 * FEATURES + 1), np.zeros((2, 2)), 0.0, float(_logit(np.array(ones))))
     share = np.array([size[k] / (label == k).sum() for k in (0, 1)])[label]
     return fit(features, weight, count, label, share / share.mean())
 
 
+def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number, weights and features of the lines of each text."""
+    for batch in batches:
+        features, size, count = line_features(batch.column("text"))
+        ends = np.cumsum(count)
+        sizes, rows = ([part.astype(np.float32).tobytes() for part in np.split(x, ends[:-1])] if len(count) else [] for x in (size, features))
+        yield pa.record_batch([batch.column("label"), pa.array(count.astype(np.int32)), pa.array(sizes, pa.binary()), pa.array(rows, pa.binary())],
+                              names=["label", "lines", "size", "features"])
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", keep: bool = False,
           name: str = "score") -> DataFrame:
     """The score (0 to 1) of every document in column ``name``, next to its id; with ``keep``, next to all columns.

@@ -46,6 +46,16 @@ def made_up(rnd, good):
     return "\n".join(line() if good or k == 0 else rnd.choice(bad)() for k in range(rnd.randrange(2, 9)))
 
 
+def test_training_reads_long_documents_to_their_end(spark):
+    """Made-up documents of 300 good lines, half of them with as many bad ones after these."""
+    rnd = random.Random(2)
+    good = ["\n".join(made_up(rnd, True) for _ in range(60)) for _ in range(40)]
+    rows = [(k, t + ("" if k % 2 else "\n" + t.upper().replace(" ", "$$ ")), k % 2) for k, t in enumerate(good)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = score(docs, train(docs, docs.where("doc_id < 20")), keep=True).where("doc_id >= 20").collect()
+    assert all((r.score >= 0.5) == (r.quality == 1) for r in found)
+
+
 def test_unseen_documents(spark):
     rnd = random.Random(9)
     rows = [(i, made_up(rnd, i % 4 > 0), int(i % 4 > 0), "x") for i in range(400)]
