@@ -2,7 +2,7 @@
 
 A document of n tokens is cut like n is written in binary: as many full sequences as fit, then one piece for
 every set bit of the rest. Each piece is a sequence of its own, so no sequence crosses documents and none
-needs padding; a trainer draws its batches from pieces of one length.
+needs padding. Pieces are kept in buckets of one length, from which a trainer draws its batches.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm.words import groups
+from leadlake.session import work_dir
 
 # How the vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,9 +46,14 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
                               ).withColumnRenamed("id", id_col)
 
 
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write the pieces as Parquet with one folder for each length."""
+def bucketed(pieces: DataFrame, path: str | None = None) -> DataFrame:
+    """The pieces, written as Parquet with one folder for each length and read from there.
+
+    Reading one length touches only its folder. Without ``path`` they go to the session's shared folder.
+    """
+    path = path or work_dir(pieces.sparkSession, "buckets")
     pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(pieces.columns)
 
 
 def encoding(vocabulary: str) -> tiktoken.Encoding:
@@ -64,18 +71,39 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of texts.
+
+    The fast encoder gives up on very long runs of one kind of character, such as a million blanks; such a text
+    takes its ids from the slower library that the vocabulary was made for.
+    """
+
+    def __init__(self, vocabulary: str):
+        self._vocabulary, self._fast, self._sure = vocabulary, encoding(vocabulary), None
+        self._special = sorted(self._fast.special_tokens_set)
+
+    def __call__(self, text: str) -> list[int]:
+        try:
+            if any(s in text for s in self._special):
+                return self._fast.encode(text, allowed_special="all")
+            return self._fast.encode_ordinary(text)
+        except ValueError:
+            pass
+        except BaseException as problem:  # without special tokens, what the encoder raises is no Exception
+            if type(problem).__name__ != "PanicException":
+                raise
+        self._sure = self._sure or tokenizers.Tokenizer.from_str(self._vocabulary)
+        return self._sure.encode(text, add_special_tokens=False).ids
+
+
 def _piece_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int) -> Iterator[pa.RecordBatch]:
-    encoder = encoding(vocabulary)
-    special = sorted(encoder.special_tokens_set)
+    encode = Encoder(vocabulary)
     for batch in batches:
         ids = batch.column("id")
         for first in range(0, len(batch), 256):
             encoded = []
             for text in batch.column("text").slice(first, 256).to_pylist():
-                plain = not any(s in text for s in special)
-                tokens = encoder.encode_ordinary(text) if plain else encoder.encode(text, allowed_special="all")
-                tokens.append(END_OF_TEXT)
-                encoded.append(np.array(tokens, dtype="<u4"))
+                encoded.append(np.array([*encode(text), END_OF_TEXT], dtype="<u4"))
             total = np.array([len(x) for x in encoded])
             doc, start, size = cut(total, length)
             data = np.concatenate(encoded)

@@ -13,7 +13,7 @@ from leadlake.llm.embedding_dedup import near_duplicate_vectors
 from leadlake.llm.html_text import with_main_text
 from leadlake.llm.license_scan import with_licenses
 from leadlake.llm.line_dedup import remove_repeated_lines
-from leadlake.llm.packing import pack
+from leadlake.llm.packing import bucketed, pack
 from leadlake.llm.periodic_runs import with_runs
 from leadlake.llm.quality import score, train
 from leadlake.llm.simhash_dedup import near_duplicates
@@ -43,7 +43,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of at most 1024 tokens, one row for each piece."""
-    pieces = pack(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = bucketed(pack(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from leadlake.llm.line_dedup import remove_repeated_lines
-from leadlake.llm.packing import pack
+from leadlake.llm.packing import bucketed, pack
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -37,6 +37,27 @@ def test_pieces_give_back_the_documents(spark):
     assert pack(docs.limit(0), FILE).count() == 0
 
 
+def test_very_long_runs(spark):
+    """Made-up texts that the fast encoder gives up on, next to one with a special token."""
+    texts = ["x" + " " * 1_000_000 + "y", "\n" * 1_000_000, "a <|endoftext|>" + "\t" * 1_000_000, "!" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    tokenizer = Tokenizer.from_file(FILE)
+    found = defaultdict(bytes)
+    for r in sorted(pack(docs, FILE).collect(), key=lambda r: (r.doc_id, r.start)):
+        found[r.doc_id] += r.ids
+    for k, text in enumerate(texts):
+        assert np.frombuffer(found[k], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
+def test_buckets_hold_pieces_of_one_length(spark, tmp_path):
+    docs = spark.createDataFrame([(k, "word " * k) for k in range(60)], "doc_id long, text string")
+    pieces = pack(docs, FILE, length=32)
+    got = bucketed(pieces, f"{tmp_path}/buckets")
+    assert got.columns == pieces.columns and sorted(got.collect()) == sorted(pieces.collect())
+    assert sorted(p.name for p in (tmp_path / "buckets").glob("length=*")) == sorted(f"length={1 << k}" for k in range(6))
+    assert bucketed(pieces.limit(0)).count() == 0
+
+
 def test_later_line_windows_go(spark):
     rnd = random.Random(4)
     line = lambda: f"line {rnd.randrange(400)}"
