@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlake.llm.decontamination import with_benchmark_matches
 from leadlake.llm.line_dedup import remove_repeated_lines
-from leadlake.llm.packing import pack
+from leadlake.llm.packing import bucketed, pack
 from leadlake.llm.quality import score, train
 from leadlake.llm.simhash_dedup import near_duplicates
 from leadlake.llm.storage import unused
@@ -56,8 +56,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences of at most 1024 tokens."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token sequences of at most 1024 tokens, in buckets of one length."""
+    return bucketed(pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 STAGES = [
