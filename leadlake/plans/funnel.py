@@ -34,13 +34,17 @@ def funnel_actions(log: DataFrame, action_rules: list[tuple[int, str, str]], rul
     so the free text never reaches a shuffle. Repeated rows give identical tuples and are dropped with a
     map-side partial aggregation first, so even a row copied many times is reduced before it moves.
     """
+    return dated_actions(log, action_rules, rules).dropDuplicates()
+
+
+def dated_actions(log: DataFrame, action_rules: list[tuple[int, str, str]], rules: Business = BUSINESS) -> DataFrame:
+    """The same actions with repeated rows still in them; also of a stream."""
     wanted = set(rules.entry_actions) | {rid for rid, _ in rules.exit_labels}
     funnel_rules = [r for r in action_rules if r[0] in wanted]
     dated = log.where(F.col("data").isNotNull()).select("id", "id_cliente", "data", "acao")
     classified = classify_by_patterns(dated, "acao", funnel_rules, keep_unmatched=False)
-    tuples = classified.where(F.col("id_acao").isin(*wanted)).select(
+    return classified.where(F.col("id_acao").isin(*wanted)).select(
         F.col("id_cliente").alias("id_crm_cliente"), "id", "data", "id_acao", "descricao_acao")
-    return tuples.dropDuplicates()
 
 
 def funnel_entries(classified: DataFrame, rules: Business = BUSINESS) -> DataFrame:

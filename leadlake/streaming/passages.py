@@ -2,56 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from leadlake.constants import BUSINESS, Business
-from leadlake.plans.funnel import PASSAGE_COLUMNS, lead_passages
-from leadlake.plans.staging import stg_lead_log
-from leadlake.streaming.common import BATCH_COL, file_stream, latest_rows, run_available, write_batch_version
+from leadlake.plans.funnel import PASSAGE_COLUMNS, dated_actions, lead_passages
+from leadlake.streaming.common import file_stream, latest_rows, rocksdb_state, run_available, write_batch_version
 
-BUCKET_COL = "lead_bucket"
 PASSAGE_SCHEMA = ("id_crm_cliente bigint, acao_entrada string, data_entrada timestamp_ntz, data_saida timestamp_ntz, "
                   "ordem_passagem int, status string, chave_unica string")
+ACTION_SCHEMA = "id bigint, data timestamp_ntz, id_acao int, descricao_acao string"
+
+
+class LeadActions(StatefulProcessor):
+    """Keeps the funnel actions of every lead as state and gives them all out again when one is added.
+
+    Rows that repeat a known action change nothing and give nothing.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._actions = handle.getListState("actions", ACTION_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        known = {(a[0], a[2]): tuple(a) for a in self._actions.get()}
+        new = {}
+        for r in rows:
+            if (r.id, r.id_acao) not in known:
+                new[r.id, r.id_acao] = (r.id, r.data, r.id_acao, r.descricao_acao)
+        if new:
+            self._actions.appendList(list(new.values()))
+            for action in (*known.values(), *new.values()):
+                yield Row(id_crm_cliente=key[0], id=action[0], data=action[1], id_acao=action[2], descricao_acao=action[3])
+
+    def close(self) -> None:
+        pass
 
 
 def stream_lead_passages(spark: SparkSession, source: str, schema: str, rules: list[tuple[int, str, str]],
                          out_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                         business: Business = BUSINESS, lead_buckets: int = 64) -> DataFrame:
+                         business: Business = BUSINESS) -> DataFrame:
     """Keep ``lead_passages`` current: every micro-batch restates the passages of the leads it touches.
 
-    Each batch first lands its rows in a log store (its own partition, so a replay overwrites rather
-    than duplicates), then recomputes the passages of the touched leads from all their landed rows. The
-    store is partitioned by a hash bucket of the lead, so a batch reads only the buckets it touched. A
-    late row can renumber or re-close earlier passages of its lead, and the restated rows replace the
-    lead's previous version in the change log.
+    A late row can renumber or re-close earlier passages of its lead, so a lead's funnel actions are kept as
+    state, a few dozen bytes each. A batch reads its new files and the state of its leads, never older files,
+    however long the history is. The restated passages go to a change log, from which a reader takes the newest
+    version of each lead. State and progress lie in the checkpoint, so the stream goes on after a stop anywhere;
+    a batch that runs again overwrites its own part of the change log.
+
+    One task handles the actions that a lead has, which are far fewer than the pairs of entries and exits that
+    make its passages.
     """
-    store = f"{out_root}/log"
     changes = f"{out_root}/passages"
-    bucket = F.pmod(F.xxhash64("id_cliente"), F.lit(lead_buckets)).cast("int")
-
-    def restate(batch: DataFrame, batch_id: int) -> None:
-        write_batch_version(batch.withColumn(BUCKET_COL, bucket), store, batch_id, (BUCKET_COL,))
-        touched = batch.select(F.col("id_cliente").alias("id_crm_cliente"), bucket.alias("_b")).distinct()
-        landed = spark.read.schema(f"{schema}, {BATCH_COL} bigint, {BUCKET_COL} int").parquet(store)
-        # Joining on the bucket as well lets dynamic partition pruning read only the touched buckets.
-        relevant = landed.join(
-            touched, (landed[BUCKET_COL] == touched["_b"]) & landed["id_cliente"].eqNullSafe(touched["id_crm_cliente"]),
-            "left_semi").drop(BATCH_COL, BUCKET_COL)
-        passages = lead_passages(stg_lead_log(relevant, rules), business)
-        # Touched leads that still have no passage get a marker row so older versions stop counting.
-        have = passages.select(F.col("id_crm_cliente").alias("_have")).distinct()
-        marker = touched.join(have, touched["id_crm_cliente"].eqNullSafe(have["_have"]), "left_anti").select(
-            "id_crm_cliente", *[F.lit(None).cast(t).alias(c) for c, t in
-                                [("acao_entrada", "string"), ("data_entrada", "timestamp_ntz"),
-                                 ("data_saida", "timestamp_ntz"), ("ordem_passagem", "int"), ("status", "string"),
-                                 ("chave_unica", "string")]])
-        write_batch_version(passages.unionByName(marker), changes, batch_id)
-
-    stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(restate)
-         .trigger(availableNow=True).start())
-    run_available(q)
-    return latest_rows(spark, changes, ["id_crm_cliente"], PASSAGE_COLUMNS, StructType.fromDDL(PASSAGE_SCHEMA)).where(
-        F.col("ordem_passagem").isNotNull())
+
+    def restate(actions: DataFrame, batch_id: int) -> None:
+        write_batch_version(lead_passages(actions, business), changes, batch_id)
+
+    stream = dated_actions(file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger), rules, business)
+    actions = stream.groupBy("id_crm_cliente").transformWithState(
+        LeadActions(), f"id_crm_cliente bigint, {ACTION_SCHEMA}", outputMode="append", timeMode="None")
+    with rocksdb_state(spark):
+        run_available(actions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(restate).trigger(availableNow=True).start())
+    return latest_rows(spark, changes, ["id_crm_cliente"], PASSAGE_COLUMNS, StructType.fromDDL(PASSAGE_SCHEMA))
