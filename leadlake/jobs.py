@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators import quality
+from leadlake.operators.inclusion import find_relationships as _find_relationships
 from leadlake.operators.patterns import classify_by_patterns
-from leadlake.plans import auctions, cases, disputes, funnel, identity, propensity, refresh, reports, sales, source_tests, staging
+from leadlake.plans import (activity, auctions, cases, credit, customers, disputes, funnel, identity, payloads, propensity, refresh, reports, sales,
+                            source_tests, staging, survival)
 from leadlake.schemas import raw_schema
-from leadlake.session import work_dir
+from leadlake.session import materialize, work_dir
 from leadlake.sources import publish
 from leadlake.sources.raw import RawTables, raw_path
 from leadlake.sources.seeds import action_rules, load_action_rules as _load_action_rules
@@ -367,13 +369,73 @@ def stg_conversions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return staging.stg_conversions(RawTables(spark, raw_dir).tb_qualificacao_rds)
 
 
+def _lead_dimension(raw: RawTables) -> DataFrame:
+    return staging.lead_dimension(staging.stg_leads(raw.tb_crm_clientes))
+
+
 def attributed_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sales credited to auctioned leads."""
     raw = RawTables(spark, raw_dir)
     actions = funnel.funnel_actions(raw.tb_crm_log_clientes, action_rules(spark))
-    return sales.attributed_sales(
-        _auction_outcomes(raw), staging.lead_dimension(staging.stg_leads(raw.tb_crm_clientes)),
-        funnel.leads_with_passages(actions), raw.tb_clientes, _recognized_sales(raw))
+    return sales.attributed_sales(_auction_outcomes(raw), _lead_dimension(raw), funnel.leads_with_passages(actions), raw.tb_clientes,
+                                  _recognized_sales(raw))
+
+
+def shared_sale_credit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The value of each sale shared among all auction listings before it."""
+    raw = RawTables(spark, raw_dir)
+    actions = funnel.funnel_actions(raw.tb_crm_log_clientes, action_rules(spark))
+    outcomes = _auction_outcomes(raw)
+    matched = materialize(credit.listings_before_sales(outcomes, _lead_dimension(raw), funnel.leads_with_passages(actions), raw.tb_clientes,
+                                                       _recognized_sales(raw)))
+    return credit.shared_sale_credit(matched, credit.listings(outcomes))
+
+
+def lead_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish everything known about each lead in one row and read it back."""
+    raw = RawTables(spark, raw_dir)
+    return _published(customers.lead_overview(
+        _lead_dimension(raw), _auction_outcomes(raw), _first_exit_passages(spark, raw_dir), _disputed_leads(raw), attributed_sales(spark, raw_dir)),
+        "lead_overview")
+
+
+def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Returning customers and their spending by month of first purchase."""
+    return customers.customer_cohorts(_recognized_sales(RawTables(spark, raw_dir)))
+
+
+# The time up to which the raw tables are complete, for reports on what is still open.
+PRESENT = dt.datetime(2026, 1, 1)
+
+
+def outcome_curves(spark: SparkSession, raw_dir: str, present: dt.datetime = PRESENT) -> DataFrame:
+    """Chances of each outcome of a funnel passage within any number of days, as known at ``present``."""
+    until = F.lit(present).cast("timestamp_ntz")
+    log = RawTables(spark, raw_dir).tb_crm_log_clientes.where((F.col("data") < until) & F.col("id_cliente").isNotNull())
+    return survival.outcome_curves(funnel.lead_passages_first_exit(funnel.funnel_actions(log, action_rules(spark))), until)
+
+
+def activity_any_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish a summary of each day, and answer from these for the week, month, quarter and year before every day."""
+    raw = RawTables(spark, raw_dir)
+    days = _published(activity.daily_summaries(raw.tb_crm_log_clientes, staging.distinct_rows(raw.tb_bol_lances_cli)), "daily_activity")
+    return activity.activity_in_spans(days, [7, 30, 90, 365])
+
+
+def payload_fields(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All fields in the marketing tool's webhook bodies, with their types."""
+    return payloads.payload_fields(RawTables(spark, raw_dir).tb_qualificacao_rds)
+
+
+LINKED_TABLES = ["tb_processos", "tb_processos_tipopgto", "tb_processos_agrupados", "tb_transacoes", "tb_usuarios", "tb_funcao", "tb_sedes",
+                 "tb_bol_lances_grupo", "tb_bol_lances", "tb_bol_lances_cli", "tb_crm_clientes", "tb_crm_log_clientes", "tb_clientes",
+                 "tb_processos_eventos", "tb_qualificacao_rds", "tb_crm_resultado_lead"]
+
+
+def find_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which id columns of the raw tables refer to which others."""
+    raw = RawTables(spark, raw_dir)
+    return _find_relationships({t: raw[t] for t in LINKED_TABLES})
 
 
 def attribution_rate_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:

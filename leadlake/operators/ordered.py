@@ -25,17 +25,30 @@ def nearest_before(rows: DataFrame, key: str, order: list[Column], value: Column
                    slices: int | None = None) -> DataFrame:
     """``rows`` with the ``value`` of the nearest row before each one in its key that has a value.
 
-    ``order`` should tell the rows of a key apart. Windows run within (key, slice); the last value of each
-    slice is carried on to the later slices of its key. Rows with a null key are left out.
+    ``order`` should tell the rows of a key apart. Rows with a null key are left out.
     """
-    cut = in_slices(rows.where(F.col(key).isNotNull()).withColumn("_value", value), [F.col(key), *order], slices)
-    local = Window.partitionBy(key, SLICE).orderBy(*order)
-    seen = cut.withColumns({
-        "_near": F.last("_value", ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, -1)),
+    cut = in_slices(rows.where(F.col(key).isNotNull()), [F.col(key), *order], slices)
+    return carried(cut, key, order, {name: value}).select(*rows.columns, name)
+
+
+def carried(cut: DataFrame, key: str, order: list[Column], values: dict[str, Column], backwards: bool = False) -> DataFrame:
+    """``cut`` with a column for each of ``values``: that of the nearest row before each one in its key that has it.
+
+    ``cut`` comes from :func:`in_slices` along the key and ``order``, and has no null keys. With ``backwards`` the rows
+    after each one count. Windows run within (key, slice); the last value of each slice is carried on to the later
+    slices of its key.
+    """
+    local_order = [c.desc() for c in order] if backwards else order
+    slice_order = F.col("_at").desc() if backwards else F.col("_at")
+    local = Window.partitionBy(key, SLICE).orderBy(*local_order)
+    own = {f"_value{i}": v for i, v in enumerate(values.values())}
+    rows = cut.withColumns(own)
+    seen = rows.withColumns({
+        **{f"_near{i}": F.last(v, ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, -1)) for i, v in enumerate(own)},
         "_place": F.row_number().over(local)})
     ends = seen.groupBy(F.col(key).alias("_key"), F.col(SLICE).alias("_at")).agg(
-        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_place"))).alias("_end"))
-    earlier = Window.partitionBy("_key").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select("_key", "_at", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
-    return seen.join(carried, (F.col(key) == F.col("_key")) & (F.col(SLICE) == F.col("_at"))).select(
-        *rows.columns, F.coalesce("_near", "_carried").alias(name))
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_place"))).alias(f"_end{i}") for i, v in enumerate(own)])
+    earlier = Window.partitionBy("_key").orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select("_key", "_at", *[F.last(f"_end{i}", ignorenulls=True).over(earlier).alias(f"_carried{i}") for i in range(len(own))])
+    return seen.join(carry, (F.col(key) == F.col("_key")) & (F.col(SLICE) == F.col("_at"))).select(
+        *cut.columns, *[F.coalesce(f"_near{i}", f"_carried{i}").alias(name) for i, name in enumerate(values)])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
 }
 
+# Streams keep their state in RocksDB, on disk.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 def local_session(app: str = "leadlake", cores: int = 8, shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -59,6 +65,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Queries started in here run with the session setting ``name`` at ``value``."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
     """Shuffle and scan sizing for a cluster run over ``input_bytes`` of raw data.
 
@@ -73,8 +93,7 @@ def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int
         "spark.sql.files.maxPartitionBytes": str(int(split)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_partition_bytes)),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(int(4 * target_partition_bytes)),
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        **STATE_ON_DISK,
     }
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,21 +26,6 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-@contextmanager
-def rocksdb_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started in here keep their state in RocksDB, on disk, whatever the session's own setting is."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def write_batch_version(df: DataFrame, root: str, batch_id: int, extra_partitions: tuple = ()) -> None:
     """Write one micro-batch's rows as its own partition of a change log (idempotent on replay)."""
     df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from leadlake.constants import BUSINESS, Business
 from leadlake.plans.funnel import PASSAGE_COLUMNS, dated_actions, lead_passages
-from leadlake.streaming.common import file_stream, latest_rows, rocksdb_state, run_available, write_batch_version
+from leadlake.session import STATE_ON_DISK, setting
+from leadlake.streaming.common import file_stream, latest_rows, run_available, write_batch_version
 
 PASSAGE_SCHEMA = ("id_crm_cliente bigint, acao_entrada string, data_entrada timestamp_ntz, data_saida timestamp_ntz, "
                   "ordem_passagem int, status string, chave_unica string")
@@ -63,6 +64,6 @@ def stream_lead_passages(spark: SparkSession, source: str, schema: str, rules: l
     stream = dated_actions(file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger), rules, business)
     actions = stream.groupBy("id_crm_cliente").transformWithState(
         LeadActions(), f"id_crm_cliente bigint, {ACTION_SCHEMA}", outputMode="append", timeMode="None")
-    with rocksdb_state(spark):
+    with setting(spark, *next(iter(STATE_ON_DISK.items()))):
         run_available(actions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(restate).trigger(availableNow=True).start())
     return latest_rows(spark, changes, ["id_crm_cliente"], PASSAGE_COLUMNS, StructType.fromDDL(PASSAGE_SCHEMA))
