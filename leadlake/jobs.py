@@ -17,7 +17,7 @@ from leadlake.operators import quality
 from leadlake.operators.inclusion import find_relationships as _find_relationships
 from leadlake.operators.patterns import classify_by_patterns
 from leadlake.plans import (activity, auctions, cases, credit, customers, disputes, funnel, identity, payloads, propensity, refresh, reports, sales,
-                            source_tests, staging, survival)
+                            source_tests, staging, survival, templates)
 from leadlake.schemas import raw_schema
 from leadlake.session import materialize, work_dir
 from leadlake.sources import publish
@@ -427,6 +427,11 @@ def payload_fields(spark: SparkSession, raw_dir: str) -> DataFrame:
     return payloads.payload_fields(RawTables(spark, raw_dir).tb_qualificacao_rds)
 
 
+def log_templates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The recurring sentence forms of the activity log, with the rule that most of their rows match."""
+    return templates.log_templates(_log(RawTables(spark, raw_dir)), action_rules(spark))
+
+
 LINKED_TABLES = ["tb_processos", "tb_processos_tipopgto", "tb_processos_agrupados", "tb_transacoes", "tb_usuarios", "tb_funcao", "tb_sedes",
                  "tb_bol_lances_grupo", "tb_bol_lances", "tb_bol_lances_cli", "tb_crm_clientes", "tb_crm_log_clientes", "tb_clientes",
                  "tb_processos_eventos", "tb_qualificacao_rds", "tb_crm_resultado_lead"]
