@@ -26,9 +26,13 @@ from leadlake.sources.seeds import action_rules, load_action_rules as _load_acti
 from leadlake.streaming import landing, log_counts, passages, payments
 
 
-def _published(mart: DataFrame, name: str) -> DataFrame:
+# Marts that are joined on a lead or case are laid out by it, all in the same number of buckets.
+BUCKETS = 16
+
+
+def _published(mart: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Replace the mart's table in the session's warehouse folder and read it back."""
-    return publish.publish_table(mart, name, layer="mart")
+    return publish.publish_table(mart, name, layer="mart", buckets=(by, BUCKETS) if by else None)
 
 
 # ---- staging views ---------------------------------------------------------------------------------
@@ -51,7 +55,7 @@ def stg_leads(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lead_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the lead dimension and read it back."""
-    return _published(staging.lead_dimension(stg_leads(spark, raw_dir)), "dim_crm_leads")
+    return _published(staging.lead_dimension(stg_leads(spark, raw_dir)), "dim_crm_leads", by="id_crm_cliente")
 
 
 def stg_branches(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -133,7 +137,7 @@ def _recognized_sales(raw: RawTables) -> DataFrame:
 
 def recognized_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the recognised sales and read them back."""
-    return _published(_recognized_sales(RawTables(spark, raw_dir)), "fact_vendas")
+    return _published(_recognized_sales(RawTables(spark, raw_dir)), "fact_vendas", by="id_processo")
 
 
 def monthly_sales_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -152,7 +156,7 @@ def _funnel_actions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lead_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the funnel passages and read them back."""
-    return _published(funnel.lead_passages(_funnel_actions(spark, raw_dir)), "fact_crm_leads")
+    return _published(funnel.lead_passages(_funnel_actions(spark, raw_dir)), "fact_crm_leads", by="id_crm_cliente")
 
 
 def _first_exit_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -161,7 +165,7 @@ def _first_exit_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lead_passages_first_exit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the funnel passages with one row per entry and read them back."""
-    return _published(_first_exit_passages(spark, raw_dir), "fact_crm_leads_first_exit")
+    return _published(_first_exit_passages(spark, raw_dir), "fact_crm_leads_first_exit", by="id_crm_cliente")
 
 
 def branch_funnel_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -236,7 +240,7 @@ def _disputed_leads(raw: RawTables, pt_br: bool = False) -> DataFrame:
 
 def disputed_leads(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the disputed leads, newest dispute first, and read them back."""
-    return _published(_disputed_leads(RawTables(spark, raw_dir)), "fact_leads_contestados")
+    return publish.in_written_order(_published(_disputed_leads(RawTables(spark, raw_dir)), "fact_leads_contestados"))
 
 
 def disputes_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -396,7 +400,7 @@ def lead_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     return _published(customers.lead_overview(
         _lead_dimension(raw), _auction_outcomes(raw), _first_exit_passages(spark, raw_dir), _disputed_leads(raw), attributed_sales(spark, raw_dir)),
-        "lead_overview")
+        "lead_overview", by="id_crm_cliente")
 
 
 def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -39,10 +39,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star contraction: each step hangs a node's neighbours on the least
     node it knows, so every component shrinks to a star around its least member in about log(n) rounds,
     whatever the shape of the graph; long chains take no more rounds than compact groups. The loop ends
-    when a round changes nothing. A round is two joins of the edges with one least neighbour per node,
-    so a node linked to a large share of the graph is reduced by map-side minimums and its edges are
-    split by the adaptive skew join. Every round is written to the shared checkpoint folder and the
-    round before it removed.
+    when a round changes nothing. A round is two joins of the edges with one least neighbour per node.
+    These are found with map-side minimums and written first: Spark splits the edges of a node that is linked
+    to a large share of the graph only where both sides of a join come straight from a shuffle. Every round is
+    written to the shared checkpoint folder and the round before it removed.
     """
     spark = edges.sparkSession
     root = work_dir(spark, "components")
@@ -55,22 +55,30 @@ def component_labels(edges: DataFrame) -> DataFrame:
         if state == before:
             return current.select(F.col("u").alias("id"), F.col("v").alias("label")).unionByName(
                 current.select(F.col("v").alias("id"), F.col("v").alias("label")).distinct())
-        _small_star(_large_star(current)).write.parquet(f"{root}/{n + 1}")
+        round_root = f"{root}/steps-{n}"
+        linked = _written(_large_star(current, f"{round_root}/least"), f"{round_root}/large")
+        _small_star(linked, f"{round_root}/next").write.parquet(f"{root}/{n + 1}")
+        remove_own(spark, round_root)
         if n:
             remove_own(spark, f"{root}/{n}")
         before, n = state, n + 1
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
     """Link every larger neighbour of a node to the least of the node and its neighbours."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy(F.col("u").alias("c")).agg(F.min("v").alias("_n")).select("c", F.least("c", "_n").alias("m"))
     # The edge (u, v), u > v, seen from its smaller end v.
-    return edges.join(least, F.col("v") == F.col("c")).select("u", F.col("m").alias("v")).distinct()
+    return edges.join(_written(least, path), F.col("v") == F.col("c")).select("u", F.col("m").alias("v")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, path: str) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
-    least = edges.groupBy(F.col("u").alias("c")).agg(F.min("v").alias("m"))
+    least = _written(edges.groupBy(F.col("u").alias("c")).agg(F.min("v").alias("m")), path)
     moved = edges.join(least, F.col("u") == F.col("c")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.where("u <> v").unionByName(least.select(F.col("c").alias("u"), F.col("m").alias("v"))).distinct()

@@ -36,38 +36,59 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def publish_table(df: DataFrame, name: str, layer: str | None = None, root: str | None = None) -> DataFrame:
+def publish_table(df: DataFrame, name: str, layer: str | None = None, root: str | None = None,
+                  buckets: tuple[str, int] | None = None) -> DataFrame:
     """Replace the table ``<layer lower-cased>.<name>`` (or ``name`` in the default schema) with ``df``.
 
     The rows are first written as a new version folder; only then does the catalog entry switch to it,
     so a failed write leaves the previous version readable. Earlier versions are left for a retention
     job to remove.
+
+    ``buckets`` names a column and a number: the table is laid out by the hash of that column, and tables with equal
+    buckets are joined on it, or grouped by it, without moving rows.
     """
     spark = df.sparkSession
     db = layer.lower() if layer else None
     root = root or spark.conf.get("spark.sql.warehouse.dir")
-    path = write_version(df, f"{root.rstrip('/')}/{db or 'default'}", name)
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
-    full = f"{_quote(db)}.{_quote(name)}" if db else _quote(name)
-    if spark.catalog.tableExists(f"{_quote(db)}.{_quote(name)}" if db else _quote(name)):
-        current = spark.table(full).schema
-        new = spark.read.parquet(path).schema
-        if current.simpleString() == new.simpleString():
-            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {full}")
-            return spark.table(full)
-        # Other columns: the new table is there under a passing name before the old one goes.
-        passing = f"{_quote(db)}.{_quote(name + '_new')}" if db else _quote(name + "_new")
-        spark.sql(f"DROP TABLE IF EXISTS {passing}")
+    full, passing = (f"{_quote(db)}.{_quote(n)}" if db else _quote(n) for n in (name, f"{name}_new"))
+    spark.sql(f"DROP TABLE IF EXISTS {passing}")
+    folder = f"{root.rstrip('/')}/{db or 'default'}"
+    if buckets:
+        column, number = buckets
+        path = f"{folder}/{name}/v-{uuid.uuid4().hex}"
+        # Rows of one bucket meet in one task, but for buckets too large for that.
+        df.hint("rebalance", number, column).write.bucketBy(number, column).sortBy(column).option("path", path).saveAsTable(passing)
+    else:
+        path = write_version(df, folder, name)
         spark.sql(f"CREATE TABLE {passing} USING parquet LOCATION '{path}'")
-        spark.sql(f"DROP TABLE {full}")
+    # Both tables only point to their files.
+    if spark.catalog.tableExists(full) and _layout(spark, full) == _layout(spark, passing):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {full}")
+        spark.sql(f"DROP TABLE {passing}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
         spark.sql(f"ALTER TABLE {passing} RENAME TO {full}")
-        return spark.table(full)
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
     return spark.table(full)
 
 
+def in_written_order(table: DataFrame) -> DataFrame:
+    """A table's rows in the order in which they were written.
+
+    Spark reads large files first, so a sorted result doesn't come back sorted by itself.
+    """
+    place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    return table.select("*", *[c.alias(name) for name, c in place.items()]).orderBy(*place).drop(*place)
+
+
+def _layout(spark: SparkSession, table: str) -> tuple:
+    """Columns and buckets of a table."""
+    told = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    return spark.table(table).schema.simpleString(), told.get("Num Buckets"), told.get("Bucket Columns")
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                  column_types: dict | None = None, connections: int | None = None, split_col: str | None = None) -> DataFrame:
     """Replace a warehouse table over JDBC with ``df`` and return the table read back with ``df``'s types.

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from support import data_dir, frame
 from leadlake import jobs
 from leadlake.schemas import raw_schema, raw_struct
-from leadlake.session import work_dir
+from leadlake.session import setting, work_dir
 from leadlake.sources.changes import apply_changes, upsert_by_key
 from leadlake.sources.ingest import ingest_files, ingest_jdbc
 from leadlake.sources.jdbc import read_in_parts
-from leadlake.sources.publish import publish_file_view, publish_jdbc, publish_table, publish_view
+from leadlake.sources.publish import in_written_order, publish_file_view, publish_jdbc, publish_table, publish_view
 from leadlake.sources.raw import RawTables
 from leadlake.sources.seeds import action_rules, load_action_rules
 
@@ -51,6 +51,43 @@ def test_publish_table_with_other_columns(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(0, "x"), (1, "x")] == sorted(tuple(r) for r in spark.table(f"mart.{name}").collect())
 
 
+def test_tables_in_equal_buckets_join_without_moving_rows(spark):
+    root = tempfile.mkdtemp(prefix="publish-")
+    names = [f"b_{uuid.uuid4().hex[:6]}" for _ in range(2)]
+    rows = spark.range(5000).select((F.col("id") % 700).alias("k"), "id").unionByName(spark.range(3000).select(F.lit(None).cast("long").alias("k"), "id"))
+    for _ in range(2):  # the second time replaces the first
+        a, b = (publish_table(rows, n, layer="mart", root=root, buckets=("k", 4)) for n in names)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = a.join(b.groupBy("k").count(), "k")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 5000
+    assert a.exceptAll(rows).count() == rows.exceptAll(spark.table(f"mart.{names[0]}")).count() == 0
+    plain = publish_table(rows.limit(7), names[0], layer="mart", root=root)
+    assert plain.count() == spark.table(f"mart.{names[0]}").count() == 7
+
+
+def test_marts_join_on_leads_without_moving_rows(spark):
+    leads, passages = jobs.lead_dimension(spark, data_dir("sf0.001")), jobs.lead_passages_first_exit(spark, data_dir("sf0.001"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert "Exchange" not in leads.join(passages, "id_crm_cliente")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sorted_tables_are_read_in_order(spark):
+    """Several files, of which the last is the largest and would be read first."""
+    name = f"o_{uuid.uuid4().hex[:6]}"
+    sizes = F.repeat(F.lit("x"), F.when(F.col("id") > 900, 2000).otherwise(1))
+    rows = spark.range(1000).repartition(5).select("id", F.concat(sizes, F.rand(1).cast("string")).alias("text")).orderBy("id")
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "90"):
+        table = publish_table(rows, name, layer="mart", root=tempfile.mkdtemp(prefix="publish-"))
+    assert len(table.inputFiles()) > 1
+    assert [r.id for r in in_written_order(table).collect()] == list(range(1000))
+
+
+def test_disputes_come_newest_first(spark):
+    newest = {r.id_crm_cliente: r.id for r in jobs.latest_dispute_per_lead(spark, data_dir("sf0.01")).collect()}
+    ids = [newest[r.id_lead] for r in jobs.disputed_leads(spark, data_dir("sf0.01")).collect()]
+    assert ids == sorted(ids, reverse=True) and len(set(ids)) > 10
+
+
 def test_mart_jobs_replace_their_tables(spark):
     for job, table in [("lead_dimension", "dim_crm_leads"), ("recognized_sales", "fact_vendas"), ("auction_outcomes", "fact_leads_leiloados"),
                        ("disputed_leads", "fact_leads_contestados"), ("lead_passages", "fact_crm_leads")]:
