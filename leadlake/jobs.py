@@ -26,13 +26,9 @@ from leadlake.sources.seeds import action_rules, load_action_rules as _load_acti
 from leadlake.streaming import landing, log_counts, passages, payments
 
 
-# Marts that are joined on a lead or case are laid out by it, all in the same number of buckets.
-BUCKETS = 16
-
-
-def _published(mart: DataFrame, name: str, by: str | None = None) -> DataFrame:
+def _published(mart: DataFrame, name: str) -> DataFrame:
     """Replace the mart's table in the session's warehouse folder and read it back."""
-    return publish.publish_table(mart, name, layer="mart", buckets=(by, BUCKETS) if by else None)
+    return publish.publish_table(mart, name, layer="mart", buckets=refresh.LAYOUT.get(name))
 
 
 # ---- staging views ---------------------------------------------------------------------------------
@@ -55,7 +51,7 @@ def stg_leads(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lead_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the lead dimension and read it back."""
-    return _published(staging.lead_dimension(stg_leads(spark, raw_dir)), "dim_crm_leads", by="id_crm_cliente")
+    return _published(staging.lead_dimension(stg_leads(spark, raw_dir)), "dim_crm_leads")
 
 
 def stg_branches(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -137,7 +133,7 @@ def _recognized_sales(raw: RawTables) -> DataFrame:
 
 def recognized_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the recognised sales and read them back."""
-    return _published(_recognized_sales(RawTables(spark, raw_dir)), "fact_vendas", by="id_processo")
+    return _published(_recognized_sales(RawTables(spark, raw_dir)), "fact_vendas")
 
 
 def monthly_sales_by_branch(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -156,7 +152,7 @@ def _funnel_actions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lead_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the funnel passages and read them back."""
-    return _published(funnel.lead_passages(_funnel_actions(spark, raw_dir)), "fact_crm_leads", by="id_crm_cliente")
+    return _published(funnel.lead_passages(_funnel_actions(spark, raw_dir)), "fact_crm_leads")
 
 
 def _first_exit_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -165,7 +161,7 @@ def _first_exit_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lead_passages_first_exit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the funnel passages with one row per entry and read them back."""
-    return _published(_first_exit_passages(spark, raw_dir), "fact_crm_leads_first_exit", by="id_crm_cliente")
+    return _published(_first_exit_passages(spark, raw_dir), "fact_crm_leads_first_exit")
 
 
 def branch_funnel_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -400,7 +396,7 @@ def lead_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     return _published(customers.lead_overview(
         _lead_dimension(raw), _auction_outcomes(raw), _first_exit_passages(spark, raw_dir), _disputed_leads(raw), attributed_sales(spark, raw_dir)),
-        "lead_overview", by="id_crm_cliente")
+        "lead_overview")
 
 
 def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -486,6 +482,9 @@ def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---- refresh -----------------------------------------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Scheduled full refresh of the warehouse; one row per raw table, test, staging view and mart."""
-    return refresh.refresh_warehouse(spark, raw_dir, action_rules(spark), spark.conf.get("spark.sql.warehouse.dir"),
+    """Scheduled full refresh of the warehouse; one row per raw table, test, staging view and mart.
+
+    Tables come from the configured source databases; without these, from the exports in ``raw_dir``.
+    """
+    return refresh.refresh_warehouse(spark, refresh.configured_sources(spark, raw_dir), action_rules(spark), spark.conf.get("spark.sql.warehouse.dir"),
                                      as_of=DEFAULT_AS_OF)

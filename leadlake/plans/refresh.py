@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from leadlake.plans import auctions, cases, disputes, funnel, sales, source_tests, staging
 from leadlake.session import materialize
+from leadlake.sources.ingest import Source, land_source
 from leadlake.sources.publish import publish_table, publish_view
-from leadlake.sources.raw import RawTables
+from leadlake.sources.raw import LandedTables, RawTables
 
 # The raw tables of the three syncs: production database, lead exchange and finance.
 SOURCES = {
@@ -23,6 +24,11 @@ SOURCES = {
     "bolsa": ["tb_bol_lances_grupo", "tb_bol_lances", "tb_bol_lances_cli"],
     "nibo": ["niboreceipts"],
 }
+# Marts that are joined on a lead or case are laid out by it, all in the same number of buckets.
+BUCKETS = 16
+LAYOUT = {"dim_crm_leads": ("id_crm_cliente", BUCKETS), "fact_crm_leads": ("id_crm_cliente", BUCKETS),
+          "fact_crm_leads_first_exit": ("id_crm_cliente", BUCKETS), "fact_vendas": ("id_processo", BUCKETS),
+          "lead_overview": ("id_crm_cliente", BUCKETS)}
 REPORT = "step string, name string, state string, rows bigint"
 
 
@@ -56,17 +62,23 @@ def staging_views(raw: RawTables, landed: set[str], rules: list[tuple[int, str,
     return {name: build() if landed.issuperset(tables) else None for name, (build, tables) in views.items()}
 
 
-def refresh_warehouse(spark: SparkSession, raw_dir: str, rules: list[tuple[int, str, str]], root: str,
+def configured_sources(spark: SparkSession, folder: str) -> list[Source]:
+    """The three sources: databases named by ``spark.leadlake.source.<name>.url``, else exported files in ``folder``."""
+    return [Source(name, tuple(tables), url=spark.conf.get(f"spark.leadlake.source.{name}.url", None), folder=folder)
+            for name, tables in SOURCES.items()]
+
+
+def refresh_warehouse(spark: SparkSession, sources: list[Source], rules: list[tuple[int, str, str]], root: str,
                       as_of: dt.date) -> DataFrame:
-    """Full refresh: find what the syncs have landed, test it, rebuild every staging view, publish the marts.
+    """Full refresh: land the sources, test what has landed, rebuild every staging view, publish the marts.
 
     Returns one row per raw table (landed or missing), declared test (passed, failed or not run, with its
     failures), staging view (registered or skipped) and mart (published, with its rows, or skipped). Views and
     marts are skipped if a raw table that they need is missing. Failed tests are reported and stop nothing.
     """
-    raw = RawTables(spark, raw_dir)
-    landed = {t for tables in SOURCES.values() for t in tables if raw.has(t)}
-    report = [("source", f"{source}.{t}", "landed" if t in landed else "missing", None) for source, tables in SOURCES.items() for t in tables]
+    tables = {t: df for source in sources for t, df in land_source(spark, source, root).items()}
+    raw, landed = LandedTables(spark, tables), set(tables)
+    report = [("source", f"{source.name}.{t}", "landed" if t in landed else "missing", None) for source in sources for t in source.tables]
 
     tests = source_tests.source_quality_report(raw).unionByName(source_tests.other_source_tests(raw))
     tests = materialize(tests.select(  # run now, before anything is published
@@ -106,7 +118,7 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, rules: list[tuple[int,
     }
     for name, (build, needs) in marts.items():
         if all(n in landed or n in done or views.get(n) is not None for n in needs):
-            done[name] = publish_table(build(), name, layer="mart", root=root)
+            done[name] = publish_table(build(), name, layer="mart", root=root, buckets=LAYOUT.get(name))
         else:
             report.append(("mart", name, "skipped", None))
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(

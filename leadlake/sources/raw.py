@@ -48,3 +48,14 @@ class RawTables:
         if table not in self._cache:
             self._cache[table] = read_source(self.spark, self.raw_dir, table)
         return self._cache[table]
+
+
+class LandedTables(RawTables):
+    """Raw tables that a run has landed, by name."""
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self._cache = tables
+
+    def has(self, table: str) -> bool:
+        return table in self._cache
