@@ -139,31 +139,40 @@ class Marts:
     overdue: DataFrame         # one row
 
 
-def changed_keys(log_new: DataFrame, bids_new: DataFrame, listings_new: DataFrame, auctions_new: DataFrame,
-                 tx_new: DataFrame, cases_new: DataFrame, bundles: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+def changed_keys(raw: RawTables, changes: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Keys whose mart rows must be recomputed, from the raw rows changed since the previous run.
 
-    A new log row restates its lead's passages; a new bid, listing or auction restates that auction; a
-    new or changed transaction restates the case it pays, directly, through its payment line or through
-    a bundle listing it; a new or changed case row restates that case.
+    A log row restates its lead's passages; a bid, listing or auction restates that auction; a transaction restates
+    the case it pays, directly, through its payment line or through a bundle listing it; a payment line, bundle or case
+    row restates its cases. A changed user, or one whose role or branch changed, restates the auctions they won, the
+    cases they registered and the disputes of their leads (``owned``).
     """
-    leads = log_new.select(F.col("id_cliente").alias("id_crm_cliente")).distinct()
-    auction_ids = (
-        bids_new.select(F.col("id_lance").alias("id_lance_grupo"))
-        .unionByName(listings_new.select("id_lance_grupo"))
-        .unionByName(auctions_new.select(F.col("id").alias("id_lance_grupo")))
-        .where(F.col("id_lance_grupo").isNotNull()).distinct()
-    )
-    via_bundle = tx_new.where(F.col("id_agrupamento").isNotNull()).join(
-        bundles.select(F.col("id").alias("id_agrupamento"), F.col("id_processo").alias("_c")), "id_agrupamento"
-    ).select(F.col("_c").alias("id_processo"))
-    via_line = tx_new.select(F.col("id_processo_tipopgto").alias("id")).join(
-        lines.select("id", "id_processo"), "id").select("id_processo")
-    case_ids = (
-        tx_new.select("id_processo").unionByName(via_bundle).unionByName(via_line).unionByName(cases_new.select(F.col("id").alias("id_processo")))
-        .where(F.col("id_processo").isNotNull()).distinct()
-    )
-    return {"leads": leads, "auctions": auction_ids, "cases": case_ids}
+    def new(table: str) -> DataFrame:
+        return changes[table] if table in changes else raw[table].limit(0)
+
+    def one_column(name: str, *parts: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, [p.toDF(name) for p in parts]).where(F.col(name).isNotNull()).distinct()
+
+    roles = one_column("id_grupo", new("tb_funcao").select("id"), raw.tb_funcao.join(
+        new("tb_sedes").select(F.col("id").alias("id_sede")), "id_sede", "left_semi").select("id"))
+    users = materialize(one_column("_user", new("tb_usuarios").select("id"), raw.tb_usuarios.join(roles, "id_grupo", "left_semi").select("id")))
+    of_users = lambda table, user: raw[table].join(users, F.col(user) == F.col("_user"), "left_semi")
+
+    bundles, tx = staging.stg_case_bundles(raw.tb_processos_agrupados), new("tb_transacoes")
+    via_bundle = tx.join(bundles.select(F.col("id").alias("id_agrupamento"), F.col("id_processo").alias("_c")), "id_agrupamento").select("_c")
+    via_line = tx.select(F.col("id_processo_tipopgto").alias("id")).join(
+        raw.tb_processos_tipopgto.select("id", F.col("id_processo").alias("_c")), "id").select("_c")
+    return {
+        "leads": new("tb_crm_log_clientes").select(F.col("id_cliente").alias("id_crm_cliente")).distinct(),
+        "lead_rows": one_column("id_crm_cliente", new("tb_crm_clientes").select("id")),
+        "owned": one_column("id_crm_cliente", of_users("tb_crm_clientes", "id_usuario").select("id")),
+        "auctions": one_column("id_lance_grupo", new("tb_bol_lances_cli").select("id_lance"), new("tb_bol_lances").select("id_lance_grupo"),
+                               new("tb_bol_lances_grupo").select("id"), of_users("tb_bol_lances_cli", "id_usuario").select("id_lance")),
+        "cases": one_column("id_processo", tx.select("id_processo"), via_bundle, via_line, new("tb_processos").select("id"),
+                            new("tb_processos_tipopgto").select("id_processo"),
+                            staging.stg_case_bundles(new("tb_processos_agrupados")).select("id_processo"),
+                            of_users("tb_processos", "id_usuario_cadastro").select("id")),
+    }
 
 
 def replace_keys(previous: DataFrame, recomputed: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -197,20 +206,15 @@ def incremental_refresh(previous: Marts, raw: RawTables, changes: dict[str, Data
                         rules: list[tuple[int, str, str]], as_of: dt.date) -> Marts:
     """Refresh the marts by recomputing only the keys touched by the changed raw rows.
 
-    ``changes`` holds the raw rows changed since the previous run (``tb_crm_log_clientes``,
-    ``tb_bol_lances_cli``, ``tb_bol_lances``, ``tb_bol_lances_grupo``, ``tb_transacoes``,
-    ``tb_processos``, ``tb_crm_clientes``, ``tb_clientes``). Each mart is recomputed from the current raw
+    ``changes`` holds the raw rows changed since the previous run, by table; tables without changes may be left out.
+    A payment line or bundle that may have moved between cases comes in its old and its new version. Each mart is recomputed from the current raw
     tables restricted to the touched keys (semi-joins push the restriction before the heavy work) and merged
     by key with the previous version, in no order. The recomputed rows are written as they are made, so that
     no plan holds several marts. The overdue cases are counted anew, since deadlines pass
     without any changed row.
     """
     bundles = staging.stg_case_bundles(raw.tb_processos_agrupados)
-    keys = changed_keys(changes["tb_crm_log_clientes"], changes["tb_bol_lances_cli"], changes["tb_bol_lances"],
-                        changes["tb_bol_lances_grupo"], changes["tb_transacoes"], changes["tb_processos"], bundles,
-                        raw.tb_processos_tipopgto)
-    keys["lead_rows"] = changes["tb_crm_clientes"].select(F.col("id").alias("id_crm_cliente")).distinct()
-    keys = {name: materialize(k) for name, k in keys.items()}  # each restricts several marts
+    keys = {name: materialize(k) for name, k in changed_keys(raw, changes).items()}  # each restricts several marts
     lead_keys = keys["leads"]
     log = raw.tb_crm_log_clientes.join(lead_keys, F.col("id_cliente").eqNullSafe(F.col("id_crm_cliente")), "left_semi")
     actions = materialize(funnel.funnel_actions(log, rules))
@@ -219,7 +223,7 @@ def incremental_refresh(previous: Marts, raw: RawTables, changes: dict[str, Data
     lead_rows = raw.tb_crm_clientes.join(keys["lead_rows"], F.col("id") == F.col("id_crm_cliente"), "left_semi")
     leads = replace_keys(previous.leads, staging.lead_dimension(staging.stg_leads(lead_rows)), keys["lead_rows"], "id_crm_cliente")
 
-    disputed = lead_keys.unionByName(keys["lead_rows"]).distinct().withColumnRenamed("id_crm_cliente", "id_lead")
+    disputed = lead_keys.unionByName(keys["lead_rows"]).unionByName(keys["owned"]).distinct().withColumnRenamed("id_crm_cliente", "id_lead")
     disputes_now = materialize(disputes.disputed_leads(
         raw.tb_crm_clientes.join(disputed, F.col("id") == F.col("id_lead"), "left_semi"), raw.tb_usuarios, raw.tb_funcao, raw.tb_sedes,
         staging.distinct_rows(raw.tb_crm_log_clientes.join(disputed, F.col("id_cliente") == F.col("id_lead"), "left_semi")),
@@ -245,7 +249,7 @@ def incremental_refresh(previous: Marts, raw: RawTables, changes: dict[str, Data
     sold = replace_keys(previous.sales, sales_now, case_keys, "id_processo")
 
     phones = materialize(touched_phones(previous, {"outcomes": outcomes_now, "sales": sales_now}, leads, keys,
-                                        raw.tb_clientes, changes["tb_clientes"]))
+                                        raw.tb_clientes, changes.get("tb_clientes", raw.tb_clientes.limit(0))))
     attributed = materialize(sales.attributed_sales(
         outcomes, leads.join(phones, "telefone1", "left_semi"), first_exit.select("id_crm_cliente"),
         raw.tb_clientes.join(phones, "telefone1", "left_semi"), sold))
