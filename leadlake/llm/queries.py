@@ -18,7 +18,7 @@ from leadlake.llm.periodic_runs import with_runs
 from leadlake.llm.quality import score, train
 from leadlake.llm.simhash_dedup import near_duplicates
 from leadlake.llm.substring_dedup import remove_repeated_passages
-from leadlake.llm.warc import read_captures, write_archives, write_index
+from leadlake.llm.warc import find_captures, write_archives, write_index
 from leadlake.llm.whitening import whiten
 from leadlake.session import work_dir
 
@@ -74,11 +74,11 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page written to web archives and read back through their capture index."""
-    root = work_dir(spark, "web-archive")
-    write_archives(_table(spark, folder, "pages"), f"{root}/archives", revisit_bytes=0)
+    """Every page written to web archives, looked up by its URL in their capture index and read back."""
+    root, pages = work_dir(spark, "web-archive"), _table(spark, folder, "pages")
+    write_archives(pages, f"{root}/archives", revisit_bytes=0)
     write_index(spark, f"{root}/archives", f"{root}/index")
-    captures = read_captures(spark, f"{root}/index")
+    captures = find_captures(spark, f"{root}/index", pages)
     return captures.select(F.col("record").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
                            F.col("kind").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
 

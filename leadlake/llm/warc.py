@@ -3,23 +3,24 @@
 Pages are written as WARC records, each a gzip member of its own. Between records stands one empty gzip
 member: any WARC reader skips it, and here it marks where records start. The index sorts captures by
 their URL with the host reversed ("com,example)/path") and packs them into compressed blocks; a sparse
-directory holds the first and last key of each block. A lookup filters the directory, searches the block by
-bisection and reads only the bytes of the captures it wants.
+directory holds the first and last key of each block. A lookup sorts the wanted keys, finds their blocks in the
+directory, searches these by bisection and reads only the bytes of the captures it wants, in one task per archive.
 """
 
 from __future__ import annotations
 
 import base64
-import bisect
 import gzip
 import hashlib
 import json
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.fs as fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ from leadlake.llm.storage import stored
 SEPARATOR = bytes.fromhex("1f8b08000000000000ff0300") + bytes(8)  # an empty gzip member
 BLOCK_CAPTURES = 3_000
 ARCHIVE_RECORDS = 5_000
+READ_BYTES = 4 * 1024 * 1024
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-_ENTRY = "key string, record string, path string, offset long, length long"
+_ENTRY = "key string, path string, offset long, length long"
 _CAPTURE = ("record string, url string, kind string, refers_to string, digest string, payload_bytes long, payload string")
 
 
@@ -109,39 +111,56 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + slash + rest
 
 
-def write_index(spark: SparkSession, archives: str, path: str) -> None:
+def write_index(spark: SparkSession, archives: str, path: str, block_captures: int = BLOCK_CAPTURES) -> None:
     """Index all records of the archives: compressed blocks in ``path``/blocks, their keys in ``path``/directory."""
-    entries = _files(spark, archives).mapInArrow(_entry_batches, _ENTRY)
+    # Only names: the tasks read the archives piece by piece.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archives).select("path")
+    entries = files.mapInArrow(_entry_batches, _ENTRY)
     # The place ends the order, so that captures of one URL can fill several partitions.
     order = ["key", "path", "offset"]
     blocks = entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _block_batches, "first string, last string, captures long, block binary")
+        lambda batches: _block_batches(batches, block_captures), "first string, last string, captures long, block binary")
+    # Blocks are numbered in the order of their keys.
     blocks.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks")
     spark.read.parquet(f"{path}/blocks").select("first", "last", "id").write.parquet(f"{path}/directory")
 
 
-def _files(spark: SparkSession, archives: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archives).select("path", "content")
+def _open(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path if ":" in path else f"file:{path}"))
+
+
+def _records(path: str, read_bytes: int = READ_BYTES) -> Iterator[tuple[int, bytes]]:
+    """Where each compressed record of an archive starts, and its bytes."""
+    store, name = _open(path)
+    with store.open_input_stream(name) as archive:
+        offset, rest = 0, b""
+        while piece := archive.read(read_bytes):
+            # Only the end of what was there before can hold part of a separator.
+            seen = max(0, len(rest) - len(SEPARATOR) + 1)
+            rest += piece
+            begin, end = 0, rest.find(SEPARATOR, seen)
+            while end >= 0:
+                yield offset + begin, rest[begin:end]
+                begin = end + len(SEPARATOR)
+                end = rest.find(SEPARATOR, begin)
+            offset, rest = offset + begin, rest[begin:]
 
 
 def _entry_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("key", pa.string()), ("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
     for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            rows, offset = [], 0
-            for data in content.as_py().split(SEPARATOR)[:-1]:
+        for path in batch.column("path").to_pylist():
+            rows = []
+            for offset, data in _records(path):
                 head = zlib.decompressobj(31).decompress(data, 4096).split(b"\r\n\r\n")[0]
                 url = re.search(rb"\r\nWARC-Target-URI: (.*?)(\r\n|$)", head)
                 if url is None or not url[2]:  # a very long address
-                    head = gzip.decompress(data)
-                    url = re.search(rb"\r\nWARC-Target-URI: (.*?)\r\n", head)
-                record = re.search(rb"\r\nWARC-Record-ID: <urn:page:(.*?)>", head)[1].decode()
-                rows.append({"key": url_key(unquote(url[1].decode())), "record": record, "path": path, "offset": offset, "length": len(data)})
-                offset += len(data) + len(SEPARATOR)
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.string()), ("record", pa.string()), ("path", pa.string()),
-                                                              ("offset", pa.int64()), ("length", pa.int64())]))
+                    url = re.search(rb"\r\nWARC-Target-URI: (.*?)\r\n", gzip.decompress(data))
+                rows.append({"key": url_key(unquote(url[1].decode())), "path": path, "offset": offset, "length": len(data)})
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_batches(batches: Iterator[pa.RecordBatch], captures: int) -> Iterator[pa.RecordBatch]:
     rows: list[list] = []
 
     def block() -> pa.RecordBatch:
@@ -150,66 +169,76 @@ def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for batch in batches:
         for row in batch.to_pylist():
-            rows.append([row["key"], row["record"], row["path"], row["offset"], row["length"]])
-            if len(rows) == BLOCK_CAPTURES:
+            rows.append([row["key"], row["path"], row["offset"], row["length"]])
+            if len(rows) == captures:
                 yield block()
                 rows = []
     if rows:
         yield block()
 
 
-def read_captures(spark: SparkSession, index: str) -> DataFrame:
-    """Every capture that the index lists, read from its byte range.
+def find_captures(spark: SparkSession, index: str, urls: DataFrame, url_col: str = "url") -> DataFrame:
+    """Every capture of the given URLs, once, read from its byte range. A null URL is an empty one.
 
-    The tasks open the archives themselves, so the archives have to lie where pyarrow can open them: a
-    shared folder, HDFS or an object store.
+    The tasks open the directory and the archives themselves, so these have to lie where pyarrow can open them: a
+    shared folder, HDFS or an object store. Each reads only the part of the directory that its own keys fall in.
     """
-    entries = spark.read.parquet(f"{index}/blocks").select("block").mapInArrow(_unpacked, _ENTRY)
-    # An archive has at most ARCHIVE_RECORDS captures.
-    ranges = entries.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges"))
-    return ranges.mapInArrow(_range_batches, _CAPTURE)
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["key", "record", "path", "offset", "length"]
+    @F.arrow_udf("string")
+    def key(column: pa.Array) -> pa.Array:
+        return pa.array([url_key(u or "") for u in column.to_pylist()], pa.string())
+    keys = urls.select(key(url_col).alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
+    wanted = keys.mapInArrow(lambda batches: _directory_batches(batches, f"{index}/directory"), "id long, key string")
+    blocks = spark.read.parquet(f"{index}/blocks").select("id", "block")
+    found = stored(blocks.join(wanted.groupBy("id").agg(F.sort_array(F.collect_list("key")).alias("keys")), "id").mapInArrow(
+        _bisected, "path string, offset long, length long"), "captures")
+    # Archives have at most ARCHIVE_RECORDS captures. A fixed number of tasks, since their work isn't seen in the size of the ranges.
+    archives = max(1, found.select("path").distinct().count())
+    return found.repartition(archives, "path").sortWithinPartitions("path", "offset").mapInArrow(_range_batches, _CAPTURE)
+
+
+def _directory_batches(batches: Iterator[pa.RecordBatch], directory: str) -> Iterator[pa.RecordBatch]:
+    """The blocks that can hold each of the sorted keys."""
+    store, name = _open(directory)
+    part = ds.dataset(name, filesystem=store, format="parquet")
+    for batch in batches:
+        keys = batch.column("key").to_pylist()
+        if not keys:
+            continue
+        near = part.to_table(filter=(ds.field("first") <= keys[-1]) & (ds.field("last") >= keys[0])).sort_by("id")
+        first, last, ids = (near.column(c).to_pylist() for c in ("first", "last", "id"))
+        for k in keys:  # a key with very many captures fills several blocks
+            held = ids[bisect_left(last, k):bisect_right(first, k)]
+            if held:
+                yield pa.record_batch([pa.array(held, pa.int64()), pa.array([k] * len(held))], names=["id", "key"])
+
+
+def _bisected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of the wanted keys in each block."""
     for batch in batches:
-        for block in batch.column("block"):
-            columns = zip(*map(json.loads, zlib.decompress(block.as_py()).split(b"\n")))
-            yield pa.record_batch([pa.array(c) for c in columns], names=names)
+        for block, keys in zip(batch.column("block"), batch.column("keys").to_pylist()):
+            rows = [json.loads(line) for line in zlib.decompress(block.as_py()).split(b"\n")]
+            at, found = 0, []
+            for k in keys:
+                at = bisect_left(rows, k, lo=at, key=lambda r: r[0])
+                while at < len(rows) and rows[at][0] == k:
+                    found.append(rows[at][1:])
+                    at += 1
+            if found:
+                yield pa.record_batch([pa.array(c) for c in zip(*found)], names=["path", "offset", "length"])
 
 
 def _range_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in _CAPTURE.split(", ")]
     schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.string()) for n in names])
+    known, archive = None, None
     for batch in batches:
-        for path, ranges in zip(batch.column("path").to_pylist(), batch.column("ranges").to_pylist()):
-            store, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-            with store.open_input_file(name) as archive:
-                for first in range(0, len(ranges), 500):
-                    yield pa.RecordBatch.from_pylist([parse_record(archive.read_at(r["length"], r["offset"]))
-                                                      for r in ranges[first:first + 500]], schema)
-
-
-def find_captures(spark: SparkSession, index: str, url: str) -> list[dict]:
-    """The captures of one URL: directory, block, bisection, then a read of each capture's byte range."""
-    key = url_key(url)
-    near = spark.read.parquet(f"{index}/directory").where((F.col("first") <= key) & (F.col("last") >= key))
-    ids = [r.id for r in near.select("id").collect()]
-    found = []
-    for row in spark.read.parquet(f"{index}/blocks").where(F.col("id").isin(ids)).select("block").toLocalIterator() if ids else ():
-        rows = [json.loads(line) for line in zlib.decompress(row.block).split(b"\n")]
-        at = bisect.bisect_left(rows, key, key=lambda r: r[0])
-        while at < len(rows) and rows[at][0] == key:
-            found.append(parse_record(_read_range(spark, *rows[at][2:])))
-            at += 1
-    return found
-
-
-def _read_range(spark: SparkSession, path: str, offset: int, length: int) -> bytes:
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
-    try:
-        stream.seek(offset)
-        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream, length))
-    finally:
-        stream.close()
+        rows = []
+        for path, offset, length in zip(*(batch.column(c).to_pylist() for c in ("path", "offset", "length"))):
+            if path != known:
+                store, name = _open(path)
+                known, archive = path, store.open_input_file(name)
+            rows.append(parse_record(archive.read_at(length, offset)))
+            if len(rows) == 500:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows = []
+        yield pa.RecordBatch.from_pylist(rows, schema)
