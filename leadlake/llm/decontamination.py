@@ -13,6 +13,7 @@ lies: nothing is shuffled.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -144,8 +145,9 @@ class Items:
         for (d, i), places in sorted(found.items()):
             words, taken = min(int(self.size[i]) + self.shingle - 1, int(part.words[d + 1] - part.words[d])), []
             for alike, start in sorted(places):
-                if all(abs(start - other) >= words for other in taken):
-                    taken.append(start)
+                k = bisect_left(taken, start)  # only the nearest accepted matches can overlap
+                if (k == 0 or start - taken[k - 1] >= words) and (k == len(taken) or taken[k] - start >= words):
+                    taken.insert(k, start)
                     out.append((d, (self.ids[i], start - int(part.words[d]), words, -alike)))
         return out
 

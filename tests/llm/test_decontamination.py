@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -56,3 +57,11 @@ def test_all_windows(spark, monkeypatch):
     assert found > 60
     assert with_benchmark_matches(docs, bench.limit(0)).where(F.size("matches") > 0).count() == 0
     assert with_benchmark_matches(docs.limit(0), bench).count() == 0
+
+
+def test_one_word_repeated(spark):
+    """A made-up text of one word, with an item like it everywhere."""
+    begin = time.monotonic()
+    docs = spark.createDataFrame([(1, "x " * 200_000)], "doc_id long, text string")
+    row = with_benchmark_matches(docs, spark.createDataFrame([(1, "x " * 40)], "item_id long, text string")).first()
+    assert [m.start for m in row.matches] == list(range(0, 200_000, 40)) and time.monotonic() - begin < 60
