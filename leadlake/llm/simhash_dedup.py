@@ -29,9 +29,9 @@ from leadlake.llm.words import LOWER, Texts, joined, texts
 from leadlake.operators.graph import component_labels
 
 SEED = 42
-# The trees are fitted on this share of the fingerprints, or about this many if that is less; a group should
-# hold LEAF_ROWS.
-TREE_SHARE = 1 / 8
+# The trees are fitted on this share of the fingerprints, or about this many if that is less, but at least on the
+# lowest share, so that leaves don't grow with the table; a group should hold LEAF_ROWS.
+TREE_SHARE, LOWEST_SHARE = 1 / 8, 1 / 500
 TREE_SAMPLE = 100_000
 LEAF_ROWS = 8_192
 _LANES = np.uint64(0x0101010101010101)
@@ -74,8 +74,9 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     total = prints.count()
     # Picked by hash.
-    picked = prints.where(F.shiftrightunsigned(F.xxhash64("fingerprint"), 1) <= 2.0 ** 63 * min(TREE_SHARE, TREE_SAMPLE / max(1, total)))
-    sample = np.array([r[0] for r in picked.collect()], dtype=np.int64).view(np.uint64)
+    share = min(TREE_SHARE, max(TREE_SAMPLE / max(1, total), LOWEST_SHARE))
+    picked = prints.where(F.shiftrightunsigned(F.xxhash64("fingerprint"), 1) <= 2.0 ** 63 * share)
+    sample = picked.select("fingerprint").toArrow().column(0).to_numpy().view(np.uint64)  # eight bytes each
     trees = [Tree.fit((sample >> np.uint64(32 * half)) & np.uint64(0xFFFFFFFF), total, max_bits // 2) for half in (0, 1)]
     placed = prints.select("fingerprint").mapInArrow(lambda batches: _place_batches(batches, trees),
                                                      "fingerprint long, leaf long, home boolean")
