@@ -64,7 +64,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str
 
 def _joined(nodes: DataFrame, cosine: float) -> DataFrame:
     """For every linked vector of every pair of blocks: its number of links, and a root that connects its group."""
-    epsilon = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9
+    epsilon = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-7  # with room for rounding
     total = nodes.count()
     axes = _principal_axes(nodes.where(F.shiftrightunsigned(F.xxhash64("node"), 1) <= 2.0 ** 63 * min(1, SAMPLE / max(1, total))))
     cells = [f"cell{k}" for k in range(DIMENSIONS)]
@@ -88,10 +88,10 @@ def _joined(nodes: DataFrame, cosine: float) -> DataFrame:
 def _close_boxes(boxes: DataFrame, near: list[str], epsilon: float) -> DataFrame:
     """Pairs of blocks (each with itself, too) of one group whose boxes are at most epsilon apart.
 
-    Boxes meet in the strips of width epsilon that they reach in the first dimension; a pair counts in the
-    first strip that both reach.
+    Boxes meet in the strips that they reach in the first dimension, which are as wide as epsilon, but no less than a
+    thousandth of the whole; a pair counts in the first strip that both reach.
     """
-    strip = lambda c: F.floor(F.col(c) / epsilon)
+    strip = lambda c: F.floor(F.col(c) / max(epsilon, 2e-3))
     boxes = boxes.withColumns({"from": strip(f"low_{near[0]}"), "to": strip(f"high_{near[0]}") + 1})
     reached = boxes.withColumn("strip", F.explode(F.sequence("from", "to")))
     a = reached.select([F.col(c).alias(f"a_{c}") for c in reached.columns])

@@ -47,3 +47,12 @@ def test_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
     assert sum(n for n, _ in want.values()) > 500
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_only_parallel_vectors(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.normal(size=8)], 0) for i in range(300)]
+    rows += [(300 + i, [4 * x for x in rows[i][1]], 0) for i in range(100)]
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cosine=1 - 1e-15).collect()}
+    assert all((r.n_links, r.component_id) == ((1, i % 300) if i % 300 < 100 else (0, i)) for i, r in got.items())
+    assert near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cosine=1.0).count() == 400
