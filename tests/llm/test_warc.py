@@ -42,7 +42,7 @@ def test_round_trip(spark, monkeypatch):
 
 
 def test_archives_are_read_in_pieces(tmp_path):
-    records = [b"a" * n + bytes([n]) for n in (1, 30, 2, 17, 300)]
+    records = [b"a" * n + b"z" for n in (1, 30, 2, 17, 300)]
     (tmp_path / "part-0").write_bytes(b"".join(r + warc.SEPARATOR for r in records))
     for piece in (1, 5, 19, 21, 64, 10_000):
         found = list(warc._records(f"{tmp_path}/part-0", piece))
