@@ -52,3 +52,20 @@ def carried(cut: DataFrame, key: str, order: list[Column], values: dict[str, Col
     carry = ends.select("_key", "_at", *[F.last(f"_end{i}", ignorenulls=True).over(earlier).alias(f"_carried{i}") for i in range(len(own))])
     return seen.join(carry, (F.col(key) == F.col("_key")) & (F.col(SLICE) == F.col("_at"))).select(
         *cut.columns, *[F.coalesce(f"_near{i}", f"_carried{i}").alias(name) for i, name in enumerate(values)])
+
+
+def running(cut: DataFrame, key: str, order: list[Column], sums: dict[str, Column], maxima: dict[str, Column]) -> DataFrame:
+    """``cut`` with running sums and maxima over the rows of each key up to each one, in new columns.
+
+    ``cut`` comes from :func:`in_slices` along the key and ``order``; null keys are one key. As in :func:`carried`, windows
+    run within slices, and the totals of earlier slices are added. Nulls don't count; without other values the result is null.
+    """
+    so_far = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("_key").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    each = {**{n: (F.sum, c) for n, c in sums.items()}, **{n: (F.max, c) for n, c in maxima.items()}}
+    ends = cut.groupBy(F.col(key).alias("_key"), F.col(SLICE).alias("_at")).agg(*[f(c).alias(f"_carry_{n}") for n, (f, c) in each.items()])
+    carry = ends.select("_key", "_at", *[f(f"_carry_{n}").over(earlier).alias(f"_carry_{n}") for n, (f, _) in each.items()])
+    local = cut.select("*", *[f(c).over(so_far).alias(n) for n, (f, c) in each.items()])
+    joined = local.join(carry, F.col(key).eqNullSafe(F.col("_key")) & (F.col(SLICE) == F.col("_at")))
+    total = lambda n: F.coalesce(F.col(n) + F.col(f"_carry_{n}"), n, f"_carry_{n}") if n in sums else F.greatest(n, f"_carry_{n}")
+    return joined.select(*cut.columns, *[total(n).alias(n) for n in each])

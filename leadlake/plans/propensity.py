@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.dates import hours_between
+from leadlake.operators.ordered import in_slices, running
 from leadlake.session import materialize
 
 WON, LOST, OPEN = "Conquistado", "Perdido", "Aberto"
@@ -28,7 +29,7 @@ def passage_features(passages: DataFrame, classified: DataFrame, leads: DataFram
 
     Entries, actions and auctions of a lead form one timeline, read once with running counts: an entry sees
     the actions before it and the auctions closed by then. The work grows with the events, not with entries
-    times events.
+    times events, and a lead with very many of them is spread over several tasks.
     """
     lead = leads.select(
         F.col("id").alias("id_crm_cliente"), F.upper(F.trim("uf")).alias("uf"), F.col("creatAt").alias("_created"),
@@ -42,12 +43,11 @@ def passage_features(passages: DataFrame, classified: DataFrame, leads: DataFram
     auction = auctions.select("id_crm_cliente", F.col("timeout").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_auction"),
                               F.col("valor").cast("double").alias("_value"), F.lower(F.trim("score")).alias("_score")).where(known)
     timeline = entry.unionByName(action, allowMissingColumns=True).unionByName(auction, allowMissingColumns=True)
-    so_far = Window.partitionBy("id_crm_cliente").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = timeline.select(
-        "id_crm_cliente", "_entry", F.sum("_action").over(so_far).alias("actions_before"),
-        F.sum("_activity").over(so_far).alias("activities_before"), F.sum("_auction").over(so_far).alias("auctions"),
-        F.max("_value").over(so_far).alias("max_auction_value"), F.max("_score").over(so_far).alias("score"))
-    f = seen.where(F.col("_entry").isNotNull()).select("*", "_entry.*").join(lead, "id_crm_cliente", "left")
+    order = [F.col("_t"), F.col("_kind")]
+    seen = running(in_slices(timeline, [F.col("id_crm_cliente"), *order]), "id_crm_cliente", order,
+                   {"actions_before": F.col("_action"), "activities_before": F.col("_activity"), "auctions": F.col("_auction")},
+                   {"max_auction_value": F.col("_value"), "score": F.col("_score")})
+    f = seen.where(F.col("_entry").isNotNull()).select("*", "_entry.*").drop("_t", "_kind").join(lead, "id_crm_cliente", "left")
     return f.select(
         "id_crm_cliente", "ordem_passagem", "data_entrada", "status",
         F.coalesce("acao_entrada", F.lit("?")).alias("acao_entrada"),
