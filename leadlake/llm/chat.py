@@ -25,7 +25,8 @@ def rotate_perspectives(messages: DataFrame, conversation: str = "conv_id", turn
     ``dialogue``, ``spans`` (start and end, in characters, of what to train on) and ``messages``. A message
     reads ``<|assistant|>``, ``<|user|> name`` or ``<|system|>``, then a new line, the text and another one.
 
-    System messages belong to no participant. Messages without a speaker come from a user named "unknown",
+    System messages belong to no participant. Those of the first turn that has any begin every later part, too, since
+    they hold for the whole conversation. Messages without a speaker come from a user named "unknown",
     who gets no row of its own; without a turn they count as turn 0 and come first; a null text is empty.
     Messages of one turn follow by speaker, then text, and a repeated row is one message. Rows without a
     conversation are left out, and so is a conversation without participants. Other columns are ignored.
@@ -35,8 +36,12 @@ def rotate_perspectives(messages: DataFrame, conversation: str = "conv_id", turn
                            ).where("id is not null")
     people = stored(rows.where(F.col("speaker") != SYSTEM).select("id", F.col("speaker").alias("participant")).distinct(), "participants")
     part = F.floor(F.coalesce("turn", F.lit(0)) / part_turns)
-    parts = rows.groupBy("id", part.alias("part")).agg(
-        F.array_sort(F.collect_set(F.struct("turn", F.coalesce("speaker", F.lit(UNNAMED)).alias("speaker"), "text"))).alias("said"))
+    message = F.struct("turn", F.coalesce("speaker", F.lit(UNNAMED)).alias("speaker"), "text")
+    parts = rows.groupBy("id", part.alias("part")).agg(F.array_sort(F.collect_set(message)).alias("said"))
+    rules = rows.where(F.col("speaker") == SYSTEM).groupBy("id", F.coalesce("turn", F.lit(0)).alias("at")).agg(
+        F.array_sort(F.collect_set(message)).alias("rules")).groupBy("id").agg(F.min(F.struct("at", "rules")).alias("first"))
+    later = F.col("part") > F.floor(F.col("first.at") / part_turns)
+    parts = parts.join(rules, "id", "left").select("id", "part", F.when(later, F.concat("first.rules", "said")).otherwise(F.col("said")).alias("said"))
     seen = parts.join(people, "id").withColumn("said", F.transform("said", _message))
     dialogue = F.array_join(F.transform("said", lambda m: F.concat(m.head, m.text, F.lit("\n"))), "")
     spans = F.aggregate("said", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")), _add_span)

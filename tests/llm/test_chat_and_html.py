@@ -22,9 +22,13 @@ def test_dialogues(spark):
     want = {}
     for c in {r[0] for r in rows} - {None}:
         said = {(t, s or "unknown", x or "") for cc, t, s, x in rows if cc == c}
+        ruled = min(((m[0] or 0) for m in said if m[1] == "system"), default=None)
         for who in {r[2] for r in rows if r[0] == c} - {None, "system"}:
             for part in {(t or 0) // 5 for t, _, _ in said}:
                 text, spans = "", []
+                if ruled is not None and part > ruled // 5:
+                    text = "".join(f"<|system|>\n{x}\n" for t, s, x in sorted(
+                        (m for m in said if m[1] == "system" and (m[0] or 0) == ruled), key=lambda m: (-1 if m[0] is None else m[0], *m[1:])))
                 for t, s, x in sorted((m for m in said if (m[0] or 0) // 5 == part), key=lambda m: (-1 if m[0] is None else m[0], *m[1:])):
                     text += "<|assistant|>\n" if s == who else "<|system|>\n" if s == "system" else f"<|user|> {s}\n"
                     if s == who:
