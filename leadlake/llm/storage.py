@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
-from leadlake.session import work_dir
+from leadlake.session import remove_own, work_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,7 +16,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` wrote in this run and that no later step reads."""
+    for table in tables:
+        remove_own(table.sparkSession, _paths.pop(table))
 
 
 def unused(df: DataFrame, name: str) -> str:

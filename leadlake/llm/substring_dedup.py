@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.llm.storage import stored
+from leadlake.llm.storage import discard, stored
 from leadlake.llm.words import Prefix, Texts, groups, joined, mix, sliding_min, texts
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -46,8 +46,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         "t", F.xxhash64("text"))
     runs = rows.select("t", "text").mapInArrow(
         lambda batches: _run_batches(batches, window), "t long, short long, half long, run long, lo int, n int")
-    repeated = stored(_keep_repeated(runs, "short").drop("short"), "repeated-short")
-    repeated = stored(_keep_repeated(repeated, "half"), "repeated-half")
+    short = _keep_repeated(runs, "short", ["t", "half", "run", "lo", "n"])
+    repeated = _keep_repeated(short, "half", short.columns)
+    discard(short)
 
     kinds = stored(repeated.groupBy("half").agg((F.min("run") == F.max("run")).alias("whole")), "kinds")
     known = repeated.join(kinds, "half")
@@ -60,9 +61,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     place = F.struct("run", "at")
     again = windows.groupBy("full").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("full")
     every = F.lit(-1).cast("long")
-    masks = windows.join(stored(again, "repeated-full"), "full").select("run", F.expr("shiftleft(1L, at)").alias("mask")).unionByName(
+    again = stored(again, "repeated-full")
+    masks = windows.join(again, "full").select("run", F.expr("shiftleft(1L, at)").alias("mask")).unionByName(
         one_copy.where("copies > 1").select("run", every.alias("mask"))).groupBy("run").agg(F.bit_or("mask").alias("mask"))
     masks = stored(masks, "masks")
+    discard(one_copy, windows, again)
 
     marks = known.where("whole").select("t", "lo", "n", every.alias("mask")).unionByName(
         mixed.join(masks, "run").select("t", "lo", "n", "mask"))
@@ -73,13 +76,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         f"id {id_type}, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
 
 
-def _keep_repeated(runs: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once.
+def _keep_repeated(runs: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """These columns of the rows whose key occurs more than once.
 
     The keys are written first: Spark splits a hot key only where both sides of a join come straight from
     a shuffle.
     """
-    return runs.join(stored(runs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key), key), key)
+    keys = stored(runs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key), key)
+    repeated = stored(runs.join(keys, key).select(columns), f"repeated-{key}")
+    discard(keys)
+    return repeated
 
 
 def _run_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
