@@ -2,44 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlake.constants import BUSINESS, Business
 from leadlake.plans.funnel import PASSAGE_COLUMNS, dated_actions, lead_passages
-from leadlake.session import STATE_ON_DISK, setting
+from leadlake.session import STATE_ON_DISK, materialize, setting
 from leadlake.streaming.common import file_stream, latest_rows, run_available, write_batch_version
 
 PASSAGE_SCHEMA = ("id_crm_cliente bigint, acao_entrada string, data_entrada timestamp_ntz, data_saida timestamp_ntz, "
                   "ordem_passagem int, status string, chave_unica string")
-ACTION_SCHEMA = "id bigint, data timestamp_ntz, id_acao int, descricao_acao string"
-
-
-class LeadActions(StatefulProcessor):
-    """Keeps the funnel actions of every lead as state and gives them all out again when one is added.
-
-    Rows that repeat a known action change nothing and give nothing.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._actions = handle.getListState("actions", ACTION_SCHEMA)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        known = {(a[0], a[2]): tuple(a) for a in self._actions.get()}
-        new = {}
-        for r in rows:
-            if (r.id, r.id_acao) not in known:
-                new[r.id, r.id_acao] = (r.id, r.data, r.id_acao, r.descricao_acao)
-        if new:
-            self._actions.appendList(list(new.values()))
-            for action in (*known.values(), *new.values()):
-                yield Row(id_crm_cliente=key[0], id=action[0], data=action[1], id_acao=action[2], descricao_acao=action[3])
-
-    def close(self) -> None:
-        pass
 
 
 def stream_lead_passages(spark: SparkSession, source: str, schema: str, rules: list[tuple[int, str, str]],
@@ -53,17 +26,21 @@ def stream_lead_passages(spark: SparkSession, source: str, schema: str, rules: l
     version of each lead. State and progress lie in the checkpoint, so the stream goes on after a stop anywhere;
     a batch that runs again overwrites its own part of the change log.
 
-    One task handles the actions that a lead has, which are far fewer than the pairs of entries and exits that
-    make its passages.
+    The state is the set of a lead's actions, kept by a grouped aggregate, so that repeated rows add nothing to it. One
+    task handles the actions that a lead has, which are far fewer than the pairs of entries and exits that make its
+    passages.
     """
     changes = f"{out_root}/passages"
 
-    def restate(actions: DataFrame, batch_id: int) -> None:
+    def restate(touched: DataFrame, batch_id: int) -> None:
+        # The passages read their input twice: it is written first, so that the state is read and updated only once.
+        actions = materialize(touched.select("id_crm_cliente", F.inline("actions")).dropDuplicates())
         write_batch_version(lead_passages(actions, business), changes, batch_id)
 
     stream = dated_actions(file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger), rules, business)
-    actions = stream.groupBy("id_crm_cliente").transformWithState(
-        LeadActions(), f"id_crm_cliente bigint, {ACTION_SCHEMA}", outputMode="append", timeMode="None")
+    known = stream.groupBy("id_crm_cliente").agg(
+        F.collect_set(F.struct("id", "data", "id_acao", "descricao_acao")).alias("actions"))
     with setting(spark, *next(iter(STATE_ON_DISK.items()))):
-        run_available(actions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(restate).trigger(availableNow=True).start())
+        run_available(known.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                      .foreachBatch(restate).trigger(availableNow=True).start())
     return latest_rows(spark, changes, ["id_crm_cliente"], PASSAGE_COLUMNS, StructType.fromDDL(PASSAGE_SCHEMA))

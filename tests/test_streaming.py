@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
-from support import data_dir
+from support import data_dir, frame
 from leadlake import jobs
 from leadlake.plans import funnel, staging
 from leadlake.schemas import raw_schema
 from leadlake.sources.raw import RawTables
 from leadlake.sources.seeds import action_rules
+from leadlake.streaming import passages
+from leadlake.streaming.common import run_available
 from leadlake.streaming.landing import ingest_stream
 from leadlake.streaming.log_counts import stream_log_action_counts
 from leadlake.streaming.passages import stream_lead_passages
@@ -89,6 +92,17 @@ def test_passages_restated_by_late_rows(spark):
     assert bag(got) == bag(funnel.lead_passages(staging.stg_lead_log(log, rules)))
 
 
+def test_passages_touch_the_state_of_a_lead_once(spark, monkeypatch):
+    """The passages read their input twice, the state of the stream only once."""
+    queries, src, out = [], tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    monkeypatch.setattr(passages, "run_available", lambda query: queries.append(query) or run_available(query))
+    rows = [{"id": k, "id_cliente": k % 40, "data": dt.datetime(2025, 1, 1 + k // 40), "acao": "Lead arrematado por A"} for k in range(120)]
+    frame(spark, "tb_crm_log_clientes", rows).write.parquet(f"{src}/log")
+    got = stream_lead_passages(spark, f"{src}/log", raw_schema("tb_crm_log_clientes"), action_rules(spark), f"{out}/res", f"{out}/chk")
+    assert got.count() == 120
+    assert sum(op["numRowsUpdated"] for p in queries[0].recentProgress for op in p["stateOperators"]) == 40
+
+
 def test_registered_jobs_resume(spark):
     """Called again with the same state folder, a job adds the files that arrived in between."""
     raw, state = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="state-")
