@@ -203,10 +203,11 @@ def touched_phones(previous: Marts, now: dict[str, DataFrame], leads: DataFrame,
 
 
 def incremental_refresh(previous: Marts, raw: RawTables, changes: dict[str, DataFrame],
-                        rules: list[tuple[int, str, str]], as_of: dt.date) -> Marts:
+                        rules: list[tuple[int, str, str]], as_of: dt.date, keys: dict[str, DataFrame] | None = None) -> Marts:
     """Refresh the marts by recomputing only the keys touched by the changed raw rows.
 
     ``changes`` holds the raw rows changed since the previous run, by table; tables without changes may be left out.
+    ``keys`` are their :func:`changed_keys`, if the caller has written them already.
     A payment line or bundle that may have moved between cases comes in its old and its new version. Each mart is recomputed from the current raw
     tables restricted to the touched keys (semi-joins push the restriction before the heavy work) and merged
     by key with the previous version, in no order. The recomputed rows are written as they are made, so that
@@ -214,7 +215,7 @@ def incremental_refresh(previous: Marts, raw: RawTables, changes: dict[str, Data
     without any changed row.
     """
     bundles = staging.stg_case_bundles(raw.tb_processos_agrupados)
-    keys = {name: materialize(k) for name, k in changed_keys(raw, changes).items()}  # each restricts several marts
+    keys = keys or {name: materialize(k) for name, k in changed_keys(raw, changes).items()}  # each restricts several marts
     lead_keys = keys["leads"]
     log = raw.tb_crm_log_clientes.join(lead_keys, F.col("id_cliente").eqNullSafe(F.col("id_crm_cliente")), "left_semi")
     actions = materialize(funnel.funnel_actions(log, rules))
