@@ -6,6 +6,8 @@ closed by a later exit action (lost, won, disputed).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ PASSAGE_COLUMNS = ["id_crm_cliente", "acao_entrada", "data_entrada", "data_saida
 
 OPEN_STATUS = "Aberto"
 
+# Leads with more actions than this are cut into slices; the others are each worked on in one go.
+LONG_LEAD = 1000
+
 
 def _exit_label(rule: Column, rules: Business) -> Column:
     label = None
@@ -86,34 +91,40 @@ def _action_stream(classified: DataFrame, rules: Business) -> DataFrame:
         F.when(is_entry_rule, F.col("descricao_acao")).otherwise(_exit_label(F.col("id_acao"), rules)).alias("label"))
 
 
-def _annotate(stream: DataFrame, slices: int | None) -> DataFrame:
-    """Annotate a newest-first stream of entries (kind 0) and exits (kind 1) with, per row, aggregates
-    over all rows before it in its lead (the later actions) and lead totals.
+def _by_length(stream: DataFrame, slices: int | None, short_plan: Callable[[DataFrame], DataFrame],
+               long_plan: Callable[[DataFrame, int | None], DataFrame]) -> DataFrame:
+    """``short_plan`` of the short leads' actions and ``long_plan`` of the long ones'. With ``slices`` all leads are long."""
+    if slices is not None:
+        return long_plan(stream, slices)
+    stream = materialize(stream)
+    lengths = stream.groupBy(F.col("id_crm_cliente").alias("_long")).count()
+    long = materialize(lengths.where(F.col("count") > LONG_LEAD).select("_long"))
+    if long.isEmpty():
+        return short_plan(stream)
+    # There is at most one long lead for every LONG_LEAD actions, so their ids can go to every task.
+    is_long = F.col("id_crm_cliente").eqNullSafe(F.col("_long"))
+    return short_plan(stream.join(F.broadcast(long), is_long, "left_anti")).unionByName(
+        long_plan(stream.join(F.broadcast(long), is_long, "left_semi"), None))
 
-    This is a two-level scan so that no lead has to fit in one task: the stream is cut along its order into
-    slices of equal size and processed in windows per (lead, slice), each of these is summarised in one
-    small row, a per-lead window over the summaries gives each slice the carry of all later actions, and
-    the carries are joined back.
 
-    Columns added: ``n_after`` (exits after), ``first_exit`` (earliest later exit as (t, eid, rule,
-    label)), ``label_after`` (least later exit label), ``suf_label`` (least label from this exit on),
-    ``exits_from_end``, ``entries_from_end`` (counts up to and including this row, newest first),
-    ``n_exits``, ``n_entries``, ``next_entry`` (next entry in time order with its ``first_exit`` and
-    ``label_after``) and ``pairs_before`` (pairwise passages of earlier entries).
-    """
-    key = "id_crm_cliente"
-    newest_first = [F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc()]
-    rows = in_slices(stream, [F.col(key), *newest_first], slices).withColumnRenamed(SLICE, "_b")
-    local = Window.partitionBy(key, "_b").orderBy(*newest_first)
+def _newest_first() -> list[Column]:
+    return [F.col("t").desc(), F.col("kind").asc(), F.col("eid").desc(), F.col("rule").desc()]
+
+
+def _exit_struct() -> Column:
+    return F.struct("t", "eid", "rule", "label")
+
+
+def _annotate_within(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` with aggregates over the later actions among those that are equal in ``by``, in columns named ``l_``."""
+    local = Window.partitionBy(*by).orderBy(*_newest_first())
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
-    exit_struct = F.struct(F.col("t").alias("t"), F.col("eid").alias("eid"), F.col("rule").alias("rule"),
-                           F.col("label").alias("label"))
     l1 = rows.select(
         "*",
         F.coalesce(F.sum(is_exit.cast("int")).over(before), F.lit(0)).alias("l_n_after"),
-        F.last(F.when(is_exit, exit_struct), ignorenulls=True).over(before).alias("l_first_exit"),
+        F.last(F.when(is_exit, _exit_struct()), ignorenulls=True).over(before).alias("l_first_exit"),
         F.min(F.when(is_exit, F.col("label"))).over(before).alias("l_label_after"),
         F.min(F.when(is_exit, F.col("label"))).over(upto).alias("l_suf_label"),
         F.sum(is_exit.cast("int")).over(upto).alias("l_exits_from_end"),
@@ -121,16 +132,51 @@ def _annotate(stream: DataFrame, slices: int | None) -> DataFrame:
     )
     entry_local = F.struct(F.col("t").alias("t"), F.col("l_first_exit").alias("first_exit"),
                            F.col("l_label_after").alias("label_after"))
-    l2 = l1.select(
+    return l1.select(
         "*",
         F.last(F.when(is_entry, entry_local), ignorenulls=True).over(before).alias("l_next_entry"),
         F.sum(F.when(is_entry, F.col("l_n_after"))).over(upto).alias("l_sum_n"),
         F.sum(F.when(is_entry & (F.col("l_n_after") == 0), 1)).over(upto).alias("l_zero"),
     )
+
+
+def _annotate_short(stream: DataFrame) -> DataFrame:
+    """The columns of :func:`_annotate` for leads that each fit in one task: one shuffle and one sort by lead."""
+    key = "id_crm_cliente"
+    lead = Window.partitionBy(key)
+    pairs = F.coalesce("l_sum_n", F.lit(0)) + F.coalesce("l_zero", F.lit(0))
+    return _annotate_within(stream, key).select(
+        key, "t", "kind", "eid", "rule", "label", F.col("l_n_after").alias("n_after"),
+        F.col("l_first_exit").alias("first_exit"), F.col("l_label_after").alias("label_after"),
+        F.col("l_suf_label").alias("suf_label"), F.col("l_exits_from_end").alias("exits_from_end"),
+        F.col("l_entries_from_end").alias("entries_from_end"),
+        F.max("l_exits_from_end").over(lead).alias("n_exits"), F.max("l_entries_from_end").over(lead).alias("n_entries"),
+        F.col("l_next_entry").alias("next_entry"), (F.max(pairs).over(lead) - pairs).alias("pairs_before"))
+
+
+def _annotate(stream: DataFrame, slices: int | None) -> DataFrame:
+    """Annotate a newest-first stream of entries (kind 0) and exits (kind 1) with, per row, aggregates
+    over all rows before it in its lead (the later actions) and lead totals.
+
+    This is a two-level scan so that no lead has to fit in one task: the stream is cut along its order into
+    slices of equal size and processed in windows per (lead, slice), each of these is summarised in one
+    small row, a per-lead window over the summaries gives each slice the carry of all later actions, and
+    the carries are joined back.
+
+    Columns added: ``n_after`` (exits after), ``first_exit`` (earliest later exit as (t, eid, rule,
+    label)), ``label_after`` (least later exit label), ``suf_label`` (least label from this exit on),
+    ``exits_from_end``, ``entries_from_end`` (counts up to and including this row, newest first),
+    ``n_exits``, ``n_entries``, ``next_entry`` (next entry in time order with its ``first_exit`` and
+    ``label_after``) and ``pairs_before`` (pairwise passages of earlier entries).
+    """
+    key = "id_crm_cliente"
+    rows = in_slices(stream, [F.col(key), *_newest_first()], slices).withColumnRenamed(SLICE, "_b")
+    is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
+    local = _annotate_within(rows, key, "_b")
     # One summary row per (lead, slice).
-    summary = l1.groupBy(key, "_b").agg(
+    summary = local.groupBy(key, "_b").agg(
         F.sum(is_exit.cast("int")).alias("g_exits"), F.sum(is_entry.cast("int")).alias("g_entries"),
-        F.min(F.when(is_exit, exit_struct)).alias("g_min_exit"), F.min(F.when(is_exit, F.col("label"))).alias("g_min_label"),
+        F.min(F.when(is_exit, _exit_struct())).alias("g_min_exit"), F.min(F.when(is_exit, F.col("label"))).alias("g_min_label"),
         F.min(F.when(is_entry, F.struct(F.col("t").alias("t"), F.col("eid").alias("eid"), F.col("rule").alias("rule"),
                                         F.col("l_first_exit").alias("first_exit"),
                                         F.col("l_label_after").alias("label_after")))).alias("g_earliest"),
@@ -162,7 +208,7 @@ def _annotate(stream: DataFrame, slices: int | None) -> DataFrame:
         F.coalesce(F.sum("g_pairs").over(later), F.lit(0)).alias("c_pairs_later"),
         F.sum("g_pairs").over(all_slices).alias("c_pairs_total"),
     ).withColumnRenamed(key, "_c_lead").withColumnRenamed("_b", "_c_b")
-    joined = l2.join(c3, l2[key].eqNullSafe(c3["_c_lead"]) & (l2["_b"] == c3["_c_b"]), "inner")
+    joined = local.join(c3, local[key].eqNullSafe(c3["_c_lead"]) & (local["_b"] == c3["_c_b"]), "inner")
     carry = F.col("c_exits_later")
     local_next = F.when(F.col("l_next_entry").isNotNull(), F.struct(
         F.col("l_next_entry.t").alias("t"),
@@ -184,6 +230,34 @@ def _annotate(stream: DataFrame, slices: int | None) -> DataFrame:
     )
 
 
+def _entry_side() -> list[Column]:
+    return [F.col("id_crm_cliente"), F.col("t").alias("e_data"), F.col("label").alias("acao_entrada"), F.col("pairs_before"),
+            (F.col("n_exits") - F.col("n_after")).alias("exits_upto"), F.col("next_entry")]
+
+
+def _exit_side() -> list[Column]:
+    return [F.col("t").alias("x_data"), F.col("suf_label"), (F.col("n_exits") - F.col("exits_from_end") + 1).alias("exit_index")]
+
+
+def _pairs_of_short(stream: DataFrame) -> DataFrame:
+    """Entries with each of their later exits, which are gathered in the same order by lead: no rows move again."""
+    before = Window.partitionBy("id_crm_cliente").orderBy(*_newest_first()).rowsBetween(Window.unboundedPreceding, -1)
+    later = F.collect_list(F.when(F.col("kind") == 1, F.struct(*_exit_side()))).over(before)
+    entries = _annotate_short(stream).withColumn("_later", later).where(F.col("kind") == 0)
+    return entries.select(*_entry_side(), F.explode_outer("_later").alias("_exit")).select("*", "_exit.*").drop("_exit")
+
+
+def _pairs_of_long(stream: DataFrame, slices: int | None) -> DataFrame:
+    """The same pairs by an equi-join on the lead with a time condition, which adaptive execution can split when
+    one lead is heavily skewed."""
+    # Both sides of the fan-out come from the annotated stream: write it once.
+    annotated = materialize(_annotate(stream, slices))
+    entries = annotated.where(F.col("kind") == 0).select(*_entry_side())
+    exits = annotated.where(F.col("kind") == 1).select(F.col("id_crm_cliente").alias("x_lead"), *_exit_side())
+    return entries.join(
+        exits, (F.col("id_crm_cliente") == F.col("x_lead")) & (F.col("x_data") > F.col("e_data")), "left").drop("x_lead")
+
+
 def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str = "",
                   slices: int | None = None) -> DataFrame:
     """Every entry paired with every strictly later exit of its lead (or with none).
@@ -200,22 +274,9 @@ def lead_passages(classified: DataFrame, rules: Business = BUSINESS, sep: str =
       the next entry's time, so ``data_saida = least(exit time, first exit after the next entry)`` and
       ``status = least(least label from this exit on, least label after the next entry)``;
     * the ordinal is the pairs of earlier entries plus this exit's rank among the entry's exits.
-
-    The fan-out join is an equi-join on the lead with a time condition, which adaptive execution can
-    split when one lead is heavily skewed.
     """
-    # Both sides of the fan-out come from the annotated stream: write it once.
-    annotated = materialize(_annotate(_action_stream(classified, rules), slices))
-    is_entry, is_exit = F.col("kind") == 0, F.col("kind") == 1
-    entries = annotated.where(is_entry).select(
-        "id_crm_cliente", F.col("t").alias("e_data"), F.col("label").alias("acao_entrada"), "pairs_before",
-        (F.col("n_exits") - F.col("n_after")).alias("exits_upto"), "next_entry")
-    exits = annotated.where(is_exit).select(
-        F.col("id_crm_cliente").alias("x_lead"), F.col("t").alias("x_data"), "suf_label",
-        (F.col("n_exits") - F.col("exits_from_end") + 1).alias("exit_index"))
-    pairs = entries.join(
-        exits, (F.col("id_crm_cliente") == F.col("x_lead")) & (F.col("x_data") > F.col("e_data")), "left")
-    has_exit = F.col("x_lead").isNotNull()
+    pairs = _by_length(_action_stream(classified, rules), slices, _pairs_of_short, _pairs_of_long)
+    has_exit = F.col("x_data").isNotNull()
     ordinal = F.col("pairs_before") + F.when(has_exit, F.col("exit_index") - F.col("exits_upto")).otherwise(F.lit(1))
     out = pairs.select(
         "id_crm_cliente", "acao_entrada",
@@ -235,10 +296,10 @@ def lead_passages_first_exit(classified: DataFrame, rules: Business = BUSINESS,
 
     In the newest-first stream of a lead's entries and exits, the earliest exit after an entry is its
     first later exit (lowest id and rule on ties) and the nearest later entry is the next entry. The
-    stream is annotated with the same two-level scan as the pairwise passages, so it is linear and no
-    lead needs to fit in one task.
+    stream is annotated as for the pairwise passages, so it is linear and no long lead needs to fit in
+    one task.
     """
-    annotated = _annotate(_action_stream(classified, rules), slices).where(F.col("kind") == 0)
+    annotated = _by_length(_action_stream(classified, rules), slices, _annotate_short, _annotate).where(F.col("kind") == 0)
     out = annotated.select(
         "id_crm_cliente",
         F.col("label").alias("acao_entrada"),

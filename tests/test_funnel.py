@@ -130,3 +130,27 @@ def test_busy_lead_across_slices_matches_definition(spark, moments):
         got_first = by_ordinal((r.data_entrada, r.data_saida, r.ordem_passagem, r.status)
                                for r in funnel.lead_passages_first_exit(c, slices=slices).collect())
         assert got_first == want_first
+
+
+def test_long_and_short_leads_match_definition_together(spark, monkeypatch):
+    """Leads of one, few and many actions, and entries without a lead, give the same passages whether or not they are sliced."""
+    rows = [(lead, i, day(1) + dt.timedelta(minutes=(i * 7 + lead * 3) % 11), (3, 4, 9, 8, 15, 22)[(i * i + lead) % 6])
+            for lead, n in ((1, 1), (2, 4), (3, 6), (4, 30), (5, 5)) for i in range(n)]
+    rows += [(None, 100 + i, day(1) + dt.timedelta(minutes=i % 3), (3, 4, 9)[i % 3]) for i in range(9)]
+    actions = spark.createDataFrame([(*r, f"label {r[3]}") for r in rows],
+                                    "id_crm_cliente long, id long, data timestamp_ntz, id_acao int, descricao_acao string")
+    for plan in (funnel.lead_passages, funnel.lead_passages_first_exit):
+        sliced = sorted(map(str, plan(actions, slices=5).collect()))
+        for limit in (0, 5, 1000):
+            monkeypatch.setattr(funnel, "LONG_LEAD", limit)
+            assert sorted(map(str, plan(actions).collect())) == sliced
+
+
+def test_short_leads_move_once_and_texts_are_lowered_once(spark):
+    log = spark.createDataFrame([(1, 7, day(1), ENTRY_WON), (2, 7, day(2), LOST)],
+                                "id long, id_cliente long, data timestamp_ntz, acao string")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    actions = funnel.dated_actions(log, action_rules(spark))
+    assert plan(actions).count("lower(") == 1
+    passages = funnel.lead_passages(actions)
+    assert "Join" not in plan(passages) and passages.count() == 1
